@@ -1,0 +1,36 @@
+"""SQL text that reads numbers and network addresses at 0-based offsets of a binary column."""
+
+
+def unsigned_sql(data: str, offset: int, size: int) -> str:
+    """A big-endian unsigned integer of one to three bytes."""
+    return f"int(conv(hex(substr({data}, {offset + 1}, {size})), 16, 10))"
+
+
+def mac_sql(data: str, offset: int) -> str:
+    """Six bytes in lower-case hex, joined by colons."""
+    pairs = ", ".join(f"hex(substr({data}, {offset + index + 1}, 1))" for index in range(6))
+    return f"lower(concat_ws(':', {pairs}))"
+
+
+def ipv4_sql(data: str, offset: int) -> str:
+    """Four bytes in dotted decimal."""
+    parts = (f"conv(hex(substr({data}, {offset + index + 1}, 1)), 16, 10)" for index in range(4))
+    return f"concat_ws('.', {', '.join(parts)})"
+
+
+def ipv6_sql(data: str, offset: int) -> str:
+    """Sixteen bytes as RFC 5952 text.
+
+    Leading zeros go, the first of the longest runs of two or more zero groups becomes ``::``, and
+    an IPv4-mapped address ends in dotted decimal.
+    """
+    groups = (f"conv(hex(substr({data}, {offset + at + 1}, 2)), 16, 16)" for at in range(0, 16, 2))
+    full = f"lower(concat(':', concat_ws(':', {', '.join(groups)}), ':'))"
+    # The first whole run of zero groups that no longer run follows.
+    longest_run = r"^(.*?):((?:0:){2,}+)(?!.*:\2[0]:)"
+    shortened = f"regexp_replace({full}, r'{longest_run}', '$1::')"
+    mapped = f"substr({data}, {offset + 1}, 12) = X'00000000000000000000FFFF'"
+    return (
+        f"IF({mapped}, concat('::ffff:', {ipv4_sql(data, offset + 12)}),"
+        f" regexp_replace({shortened}, '^:(?!:)|(?<!:):$', ''))"
+    )
