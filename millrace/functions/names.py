@@ -13,4 +13,4 @@ def quoted(name: str) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """The top-level column with exactly this name; a ``Column`` passes through."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value

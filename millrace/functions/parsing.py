@@ -53,11 +53,13 @@ def parse_sql(text: str, data_type: str, date_formats: Sequence[str] = ALL_DATE_
     if data_type in INTEGER_TYPES:
         return f"CASE WHEN {matches_sql(text, INTEGER)} THEN {cast} END"
     if data_type in FLOATING_TYPES:
-        # A short plain number cannot overflow, which saves the usual value a second cast.
+        # A short plain number cannot overflow. The lambda in the rare branch also makes Spark
+        # compile the projection in small methods; fused into one, a wide layout is too long for
+        # the JIT compiler and runs at half the speed.
+        finite = f"get(filter(array({cast}), number -> abs(number) < double('inf')), 0)"
         return (
-            f"CASE WHEN {text} = '' THEN NULL"
-            f" WHEN {matches_sql(text, _SHORT_DECIMAL)}"
-            f" OR ({matches_sql(text, DECIMAL)} AND abs({cast}) < double('inf')) THEN {cast} END"
+            f"CASE WHEN {text} = '' THEN NULL WHEN {matches_sql(text, _SHORT_DECIMAL)} THEN {cast}"
+            f" WHEN {matches_sql(text, DECIMAL)} THEN {finite} END"
         )
     if data_type == "timestamp_ntz":
         return f"CASE WHEN {matches_sql(text, _TIMESTAMP)} THEN {cast} END"

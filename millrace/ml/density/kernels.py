@@ -20,6 +20,8 @@ _PAIRS_PER_RECHECK = 1 << 15
 
 
 class _Tile:
+    """The points of one task. Two points with the same entry in ``groups`` are not compared."""
+
     def __init__(self, table: pa.Table, width: int):
         table = table.sort_by([("second", "ascending"), ("cell", "ascending")])
         self.ids, self.weights, self.cells, self.stepped, self.second = (
@@ -27,6 +29,7 @@ class _Tile:
         )
         self.vectors = as_matrix(table["vector"], width)
         self.size = len(table)
+        self.groups = np.arange(self.size)
         self.two_sided = table["low_block"][0] != table["high_block"][0]
 
     def near_pairs(self, radii: Sequence[float]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -82,6 +85,7 @@ class _Tile:
         positions = np.arange(self.size)
         return (
             (positions[rows, None] < positions[columns])
+            & (self.groups[rows, None] != self.groups[columns])
             & (self.cells[rows, None] == self.cells[columns])
             & ((self.stepped[rows, None] & self.stepped[columns]) == 0)
         )
@@ -127,6 +131,8 @@ def find_links(table: pa.Table, width: int, radii: Sequence[float], min_samples:
         for linker, radius in zip(linkers, radii):
             near = squared <= radius**2
             linker.add(left[near], right[near])
+        # Core points that are linked at the smallest radius have nothing more to tell each other.
+        tile.groups = linkers[0].roots
     return pa.Table.from_batches([linker.links(graph) for graph, linker in enumerate(linkers)])
 
 

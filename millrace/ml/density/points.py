@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import ColumnOrName, column
+from millrace.operators.joins import lookup
 from millrace.storage.scratch import materialize_counted
 
 FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
@@ -57,4 +58,5 @@ class PointSet:
 
     def spread_to_rows(self, per_point: DataFrame) -> DataFrame:
         """The rows with the columns of ``per_point``, which must include the fingerprint."""
-        return self.rows.join(per_point, list(FINGERPRINT)).drop(*FINGERPRINT)
+        counts = self.points.withColumnRenamed("weight", "key_rows")
+        return lookup(self.rows, per_point, FINGERPRINT, "left", counts).drop(*FINGERPRINT)

@@ -125,7 +125,7 @@ class RandomForest(TreeLearner):
     """Regression trees on bootstrap samples, with every feature eligible at every split."""
 
     trees: int = 40
-    depth: int = 10
+    depth: int = 8
     bins: int = 16
     seed: int = DEFAULT_SEED
 
@@ -145,7 +145,8 @@ class BoostedRegression(TreeLearner):
 
     ``learning_rate`` is the share of the remaining error that each tree after the first removes.
     ``min_loss_reduction`` is the summed squared error that a split of all sampled rows must save; a
-    split of fewer rows must save as much per row.
+    split of fewer rows must save as much per row. Spark does not shrink small leaves, so
+    ``min_leaf_rows`` is what keeps one extreme label from becoming the prediction for similar rows.
     """
 
     rounds: int = 10
@@ -153,6 +154,7 @@ class BoostedRegression(TreeLearner):
     learning_rate: float = 0.3
     row_sample: float = 0.6
     min_loss_reduction: float = 0.0
+    min_leaf_rows: int = 10
     bins: int = 64
     seed: int = DEFAULT_SEED
 
@@ -164,6 +166,7 @@ class BoostedRegression(TreeLearner):
             maxDepth=self.depth,
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_sample,
+            minInstancesPerNode=self.min_leaf_rows,
             minInfoGain=4 * self.min_loss_reduction / (row_count * self.row_sample),
             maxBins=self.bins,
             seed=self.seed,

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import join_summary
+from millrace.operators.joins import lookup
 from millrace.storage.scratch import materialize, materialize_counted
 
 FINISH_EDGES = 2_000_000
@@ -49,7 +49,7 @@ def connected_components(
     for step in reversed(steps):
         labels = materialize(_relabel(step, "component", labels))
     smallest = labels.groupBy("graph", "component").agg(F.min("node").alias("smallest"))
-    named = join_summary(labels, smallest, ["graph", "component"])
+    named = lookup(labels, smallest, ["graph", "component"])
     return materialize(named.select("graph", "node", F.col("smallest").alias("component")))
 
 

@@ -1,5 +1,7 @@
 """An identity for rows that have none, independent of row order and file layout."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,7 @@ from millrace.functions.names import column
 from millrace.storage.scratch import materialize_measured
 
 COPY_NO = "copy_no"
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
+MAX_ROWS_PER_PARTITION = 500_000
 _COPIES_PER_RUN = 1024
 
 
@@ -35,8 +36,13 @@ def number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
             "_run_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
         )
         .withColumn("_run", row_hash(*values, start))
-        .repartition(max(MIN_PARTITIONS, total // ROWS_PER_PARTITION), "_run")
+        .repartition(_partition_count(total), "_run")
         .sortWithinPartitions("_run")
     )
     copy_no = F.explode(F.sequence(start, F.least(start + (_COPIES_PER_RUN - 1), last)))
     return runs.select(*values, copy_no.alias(COPY_NO)), total
+
+
+def _partition_count(rows: int) -> int:
+    """Partitions first grow in both size and number, and then only in number."""
+    return max(math.isqrt(rows // 10_000), rows // MAX_ROWS_PER_PARTITION + 1)

@@ -1,12 +1,11 @@
 """Lookups that hold up when one key has a large share of the rows.
 
-No table is broadcast on trust. Spark broadcasts a side whose size it knows to be small. Otherwise
-both sides are shuffled, and adaptive execution splits the partition of a hot key over many tasks.
+No table is broadcast on trust: either Spark knows that it is small, or its size is measured.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
@@ -14,6 +13,11 @@ from millrace.storage.scratch import materialize_measured
 
 BROADCAST_BYTES = 64 << 20
 
+# The heaviest keys with at least this many rows are salted; adaptive execution sees to any others.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
+
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast only if their measured size allows it.
@@ -21,46 +25,84 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Use it for a small table derived from a large one. The planner would judge it by its source and
     start to shuffle the other side of the join before learning that it need not.
     """
-    stored, measured = materialize_measured(
-        rows, size=F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    )
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, measured = materialize_measured(rows, size=size)
     return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to an aggregate that was grouped by the join key.
+def sampled_key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys of a thin sample, each with ``key_rows``, its estimated number of rows."""
+    fraction = min(100 / HOT_KEY_ROWS, 1.0)
+    keys = rows.select(*map(column, on)).sample(fraction, seed=0)
+    return keys.groupBy(*map(column, on)).agg((F.count("*") / fraction).alias("key_rows"))
 
-    Spark splits a skewed partition only if both sides of the join come straight from a shuffle,
-    which an aggregate that is already partitioned by the key does not. Restating the key hides
-    that partitioning: the small side is shuffled once more, and a hot key of ``rows`` is split.
-    """
-    restated = {name: F.greatest(column(name), column(name)) for name in on}
-    return rows.join(summary.withColumns(restated), list(on), how)
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, without sending a hot key to one task.
 
-def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Left join on all shared column names, keeping the left table's column order."""
+    If neither side is small enough to broadcast, the rows of hot keys get a salt and their table
+    rows are repeated for every salt. Spark's own skew handling is not enough: it goes by compressed
+    bytes, and so overlooks a great many copies of one row. ``key_counts`` is a cheaper source of
+    :func:`sampled_key_counts`, if there is one; it affects speed and never the result.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
+    if rows.isStreaming or _is_small(table) or _is_small(rows):
+        return rows.join(table, list(on), how)
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(column(name).try_cast(types[name]) for name in on))
+    counts = sampled_key_counts(rows, on) if key_counts is None else key_counts
+    heaviest = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
+    if hot := [row[0] for row in heaviest.limit(MAX_HOT_KEYS).select(key).collect()]:
+        return _salted_join(rows, table, on, how, key.isin(hot))
+    return rows.join(table, list(on), how)
+
+
+def natural_left_join(
+    left: DataFrame, right: DataFrame, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` on all shared column names that keeps the left table's column order."""
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("the tables share no column to join on")
     added = [name for name in right.columns if name not in shared]
-    return left.join(right, shared, "left").select(*map(column, left.columns + added))
+    return lookup(left, right, shared, "left", key_counts).select(*map(column, left.columns + added))
 
 
 def lookup_replace(
-    rows: DataFrame, lookup: DataFrame, name: str, replacement: str, matched: str | None = None
+    rows: DataFrame, table: DataFrame, name: str, replacement: str, matched: str | None = None
 ) -> DataFrame:
-    """Replace column ``name`` by the ``replacement`` of its exact match in ``lookup``, else null.
+    """Replace column ``name`` by the ``replacement`` of its exact match in ``table``, else null.
 
-    ``lookup`` has one row per value of ``name``. ``matched`` names a further boolean column that
+    ``table`` has one row per value of ``name``. ``matched`` names a further boolean column that
     tells a missing entry from an entry whose replacement is null.
     """
-    entries = lookup.select(
-        column(name), F.struct(column(replacement).alias("value")).alias("_entry")
-    )
+    entry = F.struct(column(replacement).alias("value")).alias("_entry")
     results = {name: F.col("_entry.value")}
     if matched:
         results[matched] = F.col("_entry").isNotNull()
-    return natural_left_join(rows, entries).withColumns(results).drop("_entry")
+    joined = natural_left_join(rows, table.select(column(name), entry))
+    return joined.withColumns(results).drop("_entry")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column
+) -> DataFrame:
+    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    # The input partition tells copies apart and, unlike a random number, is the same on a retry.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    repeated = table.withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

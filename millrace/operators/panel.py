@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.calendar import month_index
+from millrace.operators.joins import lookup
 
 MONTH = "month_no"
 
@@ -61,4 +62,4 @@ def with_anchor_months(monthly: DataFrame, entity: str, horizon: int) -> DataFra
 def attach_by_month(rows: DataFrame, monthly: DataFrame, entity: str, period: str) -> DataFrame:
     """Give each row the values that ``monthly`` holds for its entity and calendar month."""
     keyed = rows.withColumn(MONTH, month_index(period))
-    return keyed.join(monthly, [entity, MONTH], "left").drop(MONTH)
+    return lookup(keyed, monthly, [entity, MONTH]).drop(MONTH)

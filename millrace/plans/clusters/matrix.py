@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.ml.density.dbscan import NOISE, Dbscan
 from millrace.ml.density.points import FINGERPRINT, PointSet
-from millrace.operators.joins import join_summary
+from millrace.operators.joins import lookup
 from millrace.operators.profile import RowCounter
 from millrace.sources.matrix import header_width, read_matrix
 from millrace.sources.text import Source, open_files
@@ -55,7 +55,7 @@ def run_matrix_clustering(
     points = PointSet.of(rows, "row_id", "features", width)
     labels = Dbscan(radius, min_samples).label_points(points)
     sizes = _clustered(labels).groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size"))
-    sized = join_summary(labels, sizes, ["cluster_id"]).fillna({"cluster_size": 0})
+    sized = lookup(labels, sizes, ["cluster_id"]).fillna({"cluster_size": 0})
     result = points.spread_to_rows(sized.select(*FINGERPRINT, "cluster_id", "cluster_size", "is_core"))
     return MatrixClustering(publish_table(result.drop("row_id"), output), count, lines.count - count)
 

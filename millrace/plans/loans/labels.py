@@ -9,7 +9,7 @@ from millrace.functions.calendar import first_day_of_index, month_of_index, year
 from millrace.functions.numbers import MISSING, flag, nan_to_null
 from millrace.operators import panel
 from millrace.operators.cleaning import fill_numbers
-from millrace.operators.joins import join_summary
+from millrace.operators.joins import lookup
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import (
     BALANCE,
@@ -113,7 +113,7 @@ def narrow_panel(performance: DataFrame) -> DataFrame:
         F.coalesce(STATUS, F.lit(MISSING)).alias("delinquency_12"),
         known_balance().alias("upb_12"),
     )
-    return join_summary(reports, summarize_loans(performance), [LOAN])
+    return lookup(reports, summarize_loans(performance), [LOAN])
 
 
 def with_labels(performance: DataFrame) -> DataFrame:

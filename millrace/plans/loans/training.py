@@ -10,7 +10,7 @@ from millrace.functions.calendar import month_index
 from millrace.functions.numbers import MISSING, flag
 from millrace.operators.cleaning import fill_numbers
 from millrace.operators.encoding import CategoryDictionary
-from millrace.operators.joins import lookup_replace
+from millrace.operators.joins import lookup, lookup_replace, sampled_key_counts
 from millrace.plans.loans.delinquency import LOAN, PERIOD, reports_of
 from millrace.plans.loans.labels import HORIZON, is_event, with_labels
 from millrace.sources.loans import read_acquisition, read_performance, read_seller_names
@@ -51,7 +51,8 @@ def with_acquisition(
     Missing numbers are -1 on both sides; a loan without an acquisition has nulls for its terms.
     """
     terms = fill_numbers(canonical_sellers(acquisition.dropna(subset=LOAN), seller_names))
-    return with_labels(performance).join(terms, LOAN, "left")
+    counts = sampled_key_counts(performance, [LOAN])
+    return lookup(with_labels(performance), terms, [LOAN], key_counts=counts)
 
 
 def build_training_table(
@@ -86,8 +87,8 @@ def build_training_table(
     loans = materialize(events.join(terms.select(names), LOAN, "left"))
     dictionary = dictionary or CategoryDictionary.fit(reports, loans)
     month = month_index(PERIOD)
-    label = flag(F.arrays_overlap("event_months", F.sequence(month, month + (HORIZON - 1))))
-    joined = dictionary.encode(reports.join(loans, LOAN))
+    label = flag(F.exists("event_months", lambda event: (event - month).between(0, HORIZON - 1)))
+    joined = lookup(dictionary.encode(reports), dictionary.encode(loans), [LOAN])
     features = [
         f"coalesce(nanvl(float({name}), NULL), float({MISSING})) AS {name}"
         for name in joined.columns

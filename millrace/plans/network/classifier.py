@@ -21,7 +21,7 @@ from millrace.plans.network.traffic import (
     device_hours,
     widen_bins,
 )
-from millrace.sources.network import read_device_labels, read_flow_logs
+from millrace.sources.network import open_device_labels, read_flow_logs
 from millrace.sources.text import Source, open_files
 from millrace.storage.scratch import materialize
 
@@ -77,8 +77,7 @@ def run_device_classification(
     learner: SoftmaxBoosting = SoftmaxBoosting(),
 ) -> DeviceClassification:
     """Train and test the classifier on connection logs; ``labels`` is a table or a CSV file."""
-    if not isinstance(labels, DataFrame):
-        labels = materialize(read_device_labels(open_files(spark, labels)))
+    labels = open_device_labels(spark, labels)
     flows = materialize(read_flow_logs(open_files(spark, data)).drop(*_UNUSED_LOG_COLUMNS))
     nulls = materialize(profile_endpoints(flows, labels))
     for row in nulls.collect():

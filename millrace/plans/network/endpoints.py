@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.cleaning import fill_constants
-from millrace.operators.joins import natural_left_join
+from millrace.operators.joins import lookup, natural_left_join, sampled_key_counts
 from millrace.operators.profile import aggregate_each, missing_tests
 from millrace.operators.reshape import explode_roles
 
@@ -33,9 +33,11 @@ def labels_for_side(labels: DataFrame, side: str) -> DataFrame:
 
 def label_both_ends(flows: DataFrame, labels: DataFrame) -> DataFrame:
     """Every flow with the ``orig_`` and ``resp_`` device, connection, category and category id."""
+    labelled = flows
     for side in SIDES:
-        flows = natural_left_join(flows, labels_for_side(labels, side))
-    return flows
+        counts = sampled_key_counts(flows, [f"{side}_l2_addr"])
+        labelled = natural_left_join(labelled, labels_for_side(labels, side), counts)
+    return labelled
 
 
 def ends_of(flows: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def ends_of(flows: DataFrame) -> DataFrame:
 
 def endpoint_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:
     """Both ends of every flow with their labels. Splitting first needs one join instead of two."""
-    return ends_of(flows).join(labels, "mac", "left").select("uid", "side", *ENDPOINT_COLUMNS)
+    return lookup(ends_of(flows), labels, ["mac"]).select("uid", "side", *ENDPOINT_COLUMNS)
 
 
 def known_endpoint_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def compare_bin_widths(
 ) -> DataFrame:
     """Connections, volume and duration per device and bin, averaged by width and category.
 
-    The flows are read once, at the finest granularity, and wider bins are rolled up from that.
+    The flows are read once, at the finest granularity. A device's fine bins are then brought
+    together in spans that every width divides, where all wider bins are summed without a shuffle.
     """
     finest, duration = math.gcd(*widths), finite_or_null("duration")
     timed = flows.withColumn("bin", time_bin("ts", finest)).where(F.col("bin").isNotNull())
@@ -76,9 +77,10 @@ def compare_bin_widths(
         )
         .join(categorized(labels), "mac")
     )
+    span = floor_divide("bin", math.lcm(*widths) // finest)
     return (
-        widen_bins(fine, "bin", finest, widths)
-        .groupBy("bin_seconds", CATEGORY, "mac", "bin")
+        widen_bins(fine.withColumn("span", span).repartition("mac", "span"), "bin", finest, widths)
+        .groupBy("mac", "span", CATEGORY, "bin_seconds", "bin")
         .agg(*counter_sums(("connections", "pkts", "ip_bytes", "seconds", "timed")).values())
         .groupBy("bin_seconds", CATEGORY)
         .agg(

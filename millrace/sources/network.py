@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import ISO_DATE_FORMAT
 from millrace.sources.delimited import column_names, header_layouts, read_by_layout, schema_by_rule
 from millrace.sources.text import TextFiles
+from millrace.storage.scratch import materialize
 
 # The columns of a connection log, and which of them are doubles and strings.
 FLOW_COLUMNS = (
@@ -75,5 +76,12 @@ def read_device_labels(files: TextFiles) -> DataFrame:
     )
 
 
+def open_device_labels(spark: SparkSession, labels: DataFrame | str) -> DataFrame:
+    """The device list from a table, or from the path of its comma-separated file."""
+    if isinstance(labels, DataFrame):
+        return labels
+    return materialize(read_device_labels(TextFiles.from_folder(spark, labels)))
+
+
 def _undotted(name: Column) -> Column:
     return F.translate(name, ".", "_")

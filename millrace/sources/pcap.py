@@ -1,20 +1,20 @@
 """Classic PCAP captures as a table of frames.
 
-Records are chained by their lengths, so a small Arrow function walks each file and cuts it into
-frames. The layers are then decoded by column expressions, of which Spark evaluates only those that
-a query uses.
+Files are spread over the tasks. Records are chained by their lengths, so each file is walked in
+order; the layers are then decoded for a batch of frames at a time with array operations.
 """
 
+import ipaddress
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from millrace.functions.wire import ipv4_sql, ipv6_sql, mac_sql, unsigned_sql
 from millrace.sources.text import relative_path
 from millrace.storage.folder import Folder
 
@@ -25,22 +25,21 @@ _MAGIC = {
     b"\xa1\xb2\x3c\x4d": (">", 1000),
     b"\x4d\x3c\xb2\xa1": ("<", 1000),
 }
-_FILE_HEADER, _ETHERNET_HEADER = 24, 14
 _ETHERNET_LINK, _IPV4, _IPV6, _TCP, _UDP = 1, 0x0800, 0x86DD, 6, 17
+_FILE_HEADER, _ETHERNET_HEADER = 24, 14
+_LONGEST_HEADERS = _ETHERNET_HEADER + 60 + 60
+_FRAMES_PER_BATCH = 4096
 
-_RECORD = pa.schema(
+_FRAMES = pa.schema(
     {
-        "capture_id": pa.int64(),
-        "frame_no": pa.int64(),
-        "ts_micros": pa.int64(),
-        "wire_length": pa.int64(),
-        "captured": pa.int32(),
-        "frame": pa.binary(),
-        "problem": pa.string(),
+        **dict.fromkeys(("capture_id", "frame_no", "ts_micros", "wire_length"), pa.int64()),
+        **dict.fromkeys(("src_mac", "dst_mac"), pa.string()),
+        "ether_type": pa.int32(),
+        **dict.fromkeys(("src_ip", "dst_ip"), pa.string()),
+        **dict.fromkeys(("ip_proto", "ip_bytes", "src_port", "dst_port"), pa.int32()),
+        "payload_bytes": pa.int32(),
     }
 )
-_RECORDS_PER_BATCH = 4096
-_LONGEST_HEADERS = _ETHERNET_HEADER + 60 + 60
 
 
 def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,118 +59,120 @@ def read_frames(captures: DataFrame, payload: bool = False) -> DataFrame:
     short or declares an impossible length gives nulls for its layer and the deeper ones.
     ``payload`` adds the captured bytes after the transport header.
     """
-    records = _records(captures, None if payload else _LONGEST_HEADERS).where("problem IS NULL")
-    frames = _transport_layer(_ip_layer(_ethernet_layer(records)))
-    start = f"{_ETHERNET_HEADER + 1} + ip_header + transport_header"
-    return frames.selectExpr(
-        "capture_id", "frame_no", "ts_micros", "wire_length",
-        "src_mac", "dst_mac", "ether_type",
-        "src_ip", "dst_ip", "ip_proto", "ip_bytes",
-        "src_port", "dst_port", "payload_bytes",
-        *([f"substr(frame, {start}, payload_bytes) AS payload"] if payload else []),
-    )
-
-
-def capture_problems(captures: DataFrame) -> DataFrame:
-    """The files that cannot be read to their end, with the ``problem`` and the usable frames."""
-    problems = _records(captures, 0).where("problem IS NOT NULL")
-    return problems.join(captures.select("capture_id", "file_path"), "capture_id").select(
-        "capture_id", "file_path", "problem", F.col("frame_no").alias("complete_frames")
-    )
+    schema = _FRAMES.append(pa.field("payload", pa.binary())) if payload else _FRAMES
 
-
-def _records(captures: DataFrame, keep_bytes: int | None) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            record
+            (capture_id, frame_no, *record)
             for batch in batches
             for capture_id, content in zip(batch["capture_id"].to_pylist(), batch["content"])
-            for record in _walk(capture_id, content.as_py() or b"", keep_bytes)
-        )
-        while rows := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*rows)), schema=_RECORD)
-
-    return captures.select("capture_id", "content").mapInArrow(cut, from_arrow_schema(_RECORD))
-
-
-def _walk(capture_id: int, content: bytes, keep_bytes: int | None) -> Iterator[tuple]:
-    """The complete records of one file, then a row naming the problem if it ends badly."""
-    frame_no, problem = 0, None
-    order, ticks = _MAGIC.get(content[:4], (None, None))
-    if order is None:
-        problem = "not_a_capture"
-    elif len(content) < _FILE_HEADER:
-        problem = "cut_short"
-    elif struct.unpack_from(order + "I", content, 20)[0] & 0xFFFF != _ETHERNET_LINK:
-        problem = "other_link_type"
-    else:
-        header, offset = struct.Struct(order + "IIII"), _FILE_HEADER
-        while (start := offset + header.size) <= len(content):
-            seconds, fraction, captured, wire_length = header.unpack_from(content, offset)
-            if start + captured > len(content):
-                break
-            frame_no, offset = frame_no + 1, start + captured
-            end = offset if keep_bytes is None else min(offset, start + keep_bytes)
-            micros = seconds * 1_000_000 + fraction // ticks
-            yield capture_id, frame_no, micros, wire_length, captured, content[start:end], None
-        if offset < len(content):
-            problem = "cut_short"
-    if problem:
-        yield capture_id, frame_no, None, None, None, None, problem
-
-
-def _ethernet_layer(records: DataFrame) -> DataFrame:
-    whole = f"captured >= {_ETHERNET_HEADER}"
-    return records.selectExpr(
-        "*",
-        f"IF({whole}, {mac_sql('frame', 6)}, NULL) AS src_mac",
-        f"IF({whole}, {mac_sql('frame', 0)}, NULL) AS dst_mac",
-        f"IF({whole}, {unsigned_sql('frame', 12, 2)}, NULL) AS ether_type",
-        f"substr(frame, {_ETHERNET_HEADER + 1}, {_LONGEST_HEADERS}) AS packet",
-        f"captured - {_ETHERNET_HEADER} AS packet_captured",
-    )
-
-
-def _ip_layer(frames: DataFrame) -> DataFrame:
-    def by_version(v4: str, v6: str, condition: str = "true") -> str:
-        return (
-            f"CASE WHEN {condition} THEN"
-            f" CASE ether_type WHEN {_IPV4} THEN {v4} WHEN {_IPV6} THEN {v6} END END"
+            for frame_no, record in enumerate(_Capture(content.as_py()), start=1)
         )
+        while chunk := list(islice(records, _FRAMES_PER_BATCH)):
+            *stamps, frames = zip(*chunk)
+            columns = dict(zip(schema.names, stamps)) | _layers(frames, payload)
+            yield pa.record_batch(columns, schema=schema)
+
+    return captures.select("capture_id", "content").mapInArrow(decode, from_arrow_schema(schema))
 
-    def field(offset: int, size: int) -> str:
-        return unsigned_sql("packet", offset, size)
-
-    whole = "ip_header BETWEEN 20 AND least(packet_captured, declared)"
-    return frames.selectExpr(
-        "*",
-        by_version(f"({field(0, 1)} & 15) * 4", "40") + " AS ip_header",
-        by_version(field(2, 2), f"{field(4, 2)} + 40") + " AS declared",
-    ).selectExpr(
-        "*",
-        by_version(ipv4_sql("packet", 12), ipv6_sql("packet", 8), whole) + " AS src_ip",
-        by_version(ipv4_sql("packet", 16), ipv6_sql("packet", 24), whole) + " AS dst_ip",
-        by_version(field(9, 1), field(6, 1), whole) + " AS ip_proto",
-        f"IF({whole}, declared, NULL) AS ip_bytes",
-        by_version(f"({field(6, 2)} & 8191) = 0", "true") + " AS first_fragment",
-        "least(packet_captured, declared) - ip_header AS segment_captured",
-        "substr(packet, ip_header + 1, 20) AS segment",
-    )
-
-
-def _transport_layer(frames: DataFrame) -> DataFrame:
-    tcp_header = f"shiftright({unsigned_sql('segment', 12, 1)}, 4) * 4"
-    udp_length = unsigned_sql("segment", 4, 2)
-    return frames.selectExpr(
-        "*",
-        "CASE WHEN NOT first_fragment THEN NULL"
-        f" WHEN ip_proto = {_TCP} AND {tcp_header} BETWEEN 20 AND segment_captured"
-        f" THEN {tcp_header}"
-        f" WHEN ip_proto = {_UDP} AND segment_captured >= 8 AND {udp_length} >= 8 THEN 8"
-        " END AS transport_header",
-    ).selectExpr(
-        "*",
-        f"IF(transport_header > 0, {unsigned_sql('segment', 0, 2)}, NULL) AS src_port",
-        f"IF(transport_header > 0, {unsigned_sql('segment', 2, 2)}, NULL) AS dst_port",
-        "segment_captured - transport_header AS payload_bytes",
-    )
+
+def capture_problems(captures: DataFrame) -> DataFrame:
+    """The files whose ``problem`` is ``not_a_capture``, ``other_link_type`` or ``cut_short``."""
+
+    def problems(contents: pa.Array) -> pa.Array:
+        return pa.array([_Capture(file.as_py()).check() for file in contents], pa.string())
+
+    # Marking it nondeterministic stops the filter from walking every file a second time.
+    problem = F.arrow_udf(problems, "string").asNondeterministic()("content").alias("problem")
+    return captures.select("capture_id", "file_path", problem).dropna(subset="problem")
+
+
+class _Capture:
+    """Iterates over the time, wire length and bytes of the complete records of one file."""
+
+    def __init__(self, content: bytes | None):
+        self._content, self._problem = content or b"", None
+
+    def check(self) -> str | None:
+        for _ in self:
+            pass
+        return self._problem
+
+    def __iter__(self) -> Iterator[tuple[int, int, bytes]]:
+        content = self._content
+        order, ticks = _MAGIC.get(content[:4], (None, None))
+        if order is None:
+            self._problem = "not_a_capture"
+        elif len(content) < _FILE_HEADER:
+            self._problem = "cut_short"
+        elif struct.unpack_from(order + "I", content, 20)[0] & 0xFFFF != _ETHERNET_LINK:
+            self._problem = "other_link_type"
+        else:
+            header, offset = struct.Struct(order + "IIII"), _FILE_HEADER
+            while (start := offset + header.size) <= len(content):
+                seconds, fraction, captured, wire_length = header.unpack_from(content, offset)
+                offset = start + captured
+                if offset <= len(content):
+                    yield seconds * 10**6 + fraction // ticks, wire_length, content[start:offset]
+            self._problem = None if offset == len(content) else "cut_short"
+
+
+class _Headers:
+    """The first bytes of many frames, padded with zeros, read at one offset or at one for each."""
+
+    def __init__(self, frames: tuple[bytes, ...]):
+        padded = np.array([frame[:_LONGEST_HEADERS] for frame in frames], f"S{_LONGEST_HEADERS}")
+        self._bytes = padded.view(np.uint8).reshape(len(frames), -1)
+        self._rows = np.arange(len(frames))
+
+    def number(self, offset: int | np.ndarray, size: int = 1) -> np.ndarray:
+        high = self._bytes[self._rows, offset].astype(np.int32)
+        return high if size == 1 else high << 8 | self.number(offset + 1)
+
+    def text(self, offset: int, size: int, known: np.ndarray, form: Callable) -> pa.Array:
+        """Addresses repeat, so each distinct one is formatted once."""
+        field = np.ascontiguousarray(self._bytes[:, offset : offset + size]).view(f"S{size}")
+        coded = pa.array(field.ravel(), pa.binary(size), mask=~known).dictionary_encode()
+        names = [str(form(address)) for address in coded.dictionary.to_pylist()]
+        return pa.array(names, pa.string()).take(coded.indices)
+
+
+def _layers(frames: tuple[bytes, ...], payload: bool) -> dict[str, pa.Array]:
+    read, captured = _Headers(frames), np.fromiter(map(len, frames), np.int32)
+    ip = _ETHERNET_HEADER
+
+    has_ethernet, ether_type = captured >= ip, read.number(12, 2)
+    v4, v6 = ether_type == _IPV4, ether_type == _IPV6
+    ip_bytes = np.where(v4, read.number(ip + 2, 2), read.number(ip + 4, 2) + 40)
+    protocol = np.where(v4, read.number(ip + 9), read.number(ip + 6))
+    transport = ip + np.where(v4, (read.number(ip) & 0x0F) * 4, 40)
+    end = np.minimum(captured, ip + ip_bytes)
+    has_ip = (v4 | v6) & (transport >= ip + 20) & (transport <= end)
+
+    tcp_header = (read.number(transport + 12) >> 4) * 4
+    tcp = (protocol == _TCP) & (tcp_header >= 20)
+    udp = (protocol == _UDP) & (read.number(transport + 4, 2) >= 8)
+    body = transport + np.where(tcp, tcp_header, 8)
+    first_fragment = v6 | (read.number(ip + 6, 2) & 0x1FFF == 0)
+    has_ports = has_ip & first_fragment & (tcp | udp) & (body <= end)
+
+    def address(v4_offset: int, v6_offset: int) -> pa.Array:
+        short = read.text(ip + v4_offset, 4, has_ip & v4, ipaddress.IPv4Address)
+        return short.fill_null(read.text(ip + v6_offset, 16, has_ip & v6, ipaddress.IPv6Address))
+
+    columns = {
+        "src_mac": read.text(6, 6, has_ethernet, lambda mac: mac.hex(":")),
+        "dst_mac": read.text(0, 6, has_ethernet, lambda mac: mac.hex(":")),
+        "ether_type": pa.array(ether_type, mask=~has_ethernet),
+        "src_ip": address(12, 8),
+        "dst_ip": address(16, 24),
+        "ip_proto": pa.array(protocol, mask=~has_ip),
+        "ip_bytes": pa.array(ip_bytes, mask=~has_ip),
+        "src_port": pa.array(read.number(transport, 2), mask=~has_ports),
+        "dst_port": pa.array(read.number(transport + 2, 2), mask=~has_ports),
+        "payload_bytes": pa.array(end - body, mask=~has_ports),
+    }
+    if payload:
+        bodies = [frame[a:b] for frame, a, b in zip(frames, body.tolist(), end.tolist())]
+        columns["payload"] = pa.array(bodies, pa.binary(), mask=~has_ports)
+    return columns

@@ -37,7 +37,8 @@ class TextFiles:
         """Files kept as rows of ``file_path``, ``line_no`` (from 1) and ``line_text``."""
         is_header = F.col("line_no") == 1 if header else F.lit(False)
         later = archive.where(~is_header).select("file_path", "line_text")
-        filled = F.col("line_text").rlike(r"\S")
+        # Nearly every line is settled by its first byte, which spares decoding it for the pattern.
+        filled = (F.col("line_text") >= "!") | F.col("line_text").rlike(r"\S")
         return cls(
             archive.select("file_path").distinct(),
             archive.where(is_header).select("file_path", F.col("line_text").alias("header")),
@@ -53,7 +54,7 @@ class TextFiles:
         listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
         text = spark.read.text(str(folder), recursiveFileLookup=True)
         lines = spark.read.load(str(folder), "csv", LINE_SCHEMA, header=header, **WHOLE_LINES)
-        filled = F.col("value").rlike(r"[^\x00-\x20]")
+        filled = (F.col("value") >= "!") | F.col("value").rlike(r"[^\x00-\x20]")
         headers = (
             text.where(F.lit(header) & filled & (F.col("_metadata.file_block_start") == 0))
             .select(file_path, "value", F.monotonically_increasing_id().alias("position"))

@@ -28,7 +28,7 @@ class ConformedTrips:
     accepted: DataFrame
     rejected: DataFrame
 
-    def log_rejected(self, most: int = 100) -> None:
+    def log_rejected(self, most: int = 20) -> None:
         """Warn about the first rejected files; ``rejected`` lists them all."""
         for file in self.rejected.orderBy("file_path").take(most):
             log.warning("rejected %s: lacks %s, repeats %s", *file)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.joins import join_summary
+from millrace.operators.joins import lookup
 from millrace.storage.commits import Commit, CommitLog, new_folder_name
 from millrace.storage.scratch import materialize_measured
 
@@ -62,9 +62,9 @@ class StoredTable:
             return self._scan(commit, commit.folders).drop(_SEGMENT)
         changed = self._scan(commit, upserts)
         newest = changed.groupBy(*self.key).agg(F.max(_SEGMENT).alias(_SEGMENT))
-        unchanged = join_summary(self._scan(commit, [base]), newest, self.key, "left_anti")
+        unchanged = lookup(self._scan(commit, [base]), newest, self.key, "left_anti")
         if len(upserts) > 1:
-            changed = join_summary(changed, newest, [*self.key, _SEGMENT], "left_semi")
+            changed = lookup(changed, newest, [*self.key, _SEGMENT], "left_semi")
         return unchanged.unionByName(changed).select(StructType.fromJson(commit.schema).names)
 
     def replace(self, rows: DataFrame) -> None:

@@ -35,7 +35,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected)
 
 
-def text_files(spark: SparkSession, files: Mapping[str, list[str | None]]) -> TextFiles:
+def text_files(
+    spark: SparkSession, files: Mapping[str, list[str | None]], header: bool = True
+) -> TextFiles:
     """Files from their lines; ``None`` stands for a line that is absent."""
     rows = [
         (path, number, line)
@@ -44,7 +46,7 @@ def text_files(spark: SparkSession, files: Mapping[str, list[str | None]]) -> Te
         if line is not None
     ]
     schema = "file_path string, line_no bigint, line_text string"
-    return TextFiles.from_lines(spark.createDataFrame(rows, schema))
+    return TextFiles.from_lines(spark.createDataFrame(rows, schema), header)
 
 
 def write_files(folder: Path, files: Mapping[str, list[str]], line_end: str = "\n") -> str:
