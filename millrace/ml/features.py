@@ -17,13 +17,14 @@ def feature_names(rows: DataFrame, exclude: Collection[str]) -> list[str]:
 
 def feature_value(name: str) -> Column:
     """The column as a double; null, NaN and the infinities become -1."""
-    value = f"double({quoted(name)})"
-    return F.expr(f"IF(abs({value}) < double('inf'), {value}, {MISSING}D)")
+    return F.expr(_filled(f"double({quoted(name)})"))
 
 
 def feature_array(names: Sequence[str]) -> Column:
     """An ``array<double>`` named ``features`` that carries the names in its metadata."""
-    values = F.array(*map(feature_value, names))
+    # One lambda keeps the generated code short; a test per feature would be too long to compile well.
+    doubles = ", ".join(f"double({quoted(name)})" for name in names)
+    values = F.expr(f"transform(array({doubles}), entry -> {_filled('entry')})")
     return values.alias("features", metadata={"feature_names": list(names)})
 
 
@@ -39,3 +40,7 @@ def assemble_features(
 def recorded_feature_names(assembled: DataFrame) -> list[str]:
     """The order of the entries of ``features``. It survives a round trip through Parquet."""
     return assembled.schema["features"].metadata["feature_names"]
+
+
+def _filled(value: str) -> str:
+    return f"IF(abs({value}) < double('inf'), {value}, {MISSING}D)"

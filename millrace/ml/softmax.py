@@ -46,11 +46,13 @@ class Trees:
 
     def route(self, bins: np.ndarray) -> np.ndarray:
         """The node below the last level that each cell reaches, by class and cell."""
-        nodes, cells = np.zeros((1, len(bins)), np.intp), np.arange(len(bins))
+        if not self.levels:
+            return np.zeros((1, len(bins)), np.intp)
+        roots = np.arange(self.levels[0].shape[1])[:, None]
+        nodes, row_starts = roots, np.arange(len(bins)) * bins.shape[1]
         for feature, last_left in self.levels:
-            tested = bins[cells, np.take_along_axis(feature, nodes, 1)]
-            nodes = 2 * nodes + (tested > np.take_along_axis(last_left, nodes, 1))
-        return nodes
+            nodes = 2 * nodes + (bins.take(row_starts + feature.take(nodes)) > last_left.take(nodes))
+        return nodes - (roots << len(self.levels))
 
     def scores(self, bins: np.ndarray) -> np.ndarray:
         """What the trees add to the scores, by cell and class."""
@@ -166,17 +168,19 @@ class SoftmaxBoosting:
 
         levels = []
         for _ in range(self.depth):
-            left = cells.histogram(Trees(levels)).cumsum(axis=-1)
-            bins = left.shape[-1]
-            left = left.reshape(*left.shape[:3], -1)
-            whole = left[..., -1:]
-            right = whole - left
-            gain = quality(left) + quality(right) - quality(whole)
+            histogram = cells.histogram(Trees(levels))
+            features, bins = histogram.shape[3:]
+            whole = histogram[..., 0, :].sum(axis=-1)
+            best, chosen = np.full(whole.shape[1:], bins - 1), whole.copy()
+            heavy = whole[1] >= 2 * self.min_child_weight
+            left = histogram[:, heavy].cumsum(axis=-1).reshape(2, -1, features * bins)
+            right = whole[:, heavy, None] - left
+            gain = quality(left) + quality(right) - quality(whole[:, heavy, None])
             gain[np.minimum(left[1], right[1]) < self.min_child_weight] = 0
-            best = np.where(gain.max(axis=-1) > 1e-6, gain.argmax(axis=-1), bins - 1)
+            best[heavy] = np.where(gain.max(axis=1) > 1e-6, gain.argmax(axis=1), bins - 1)
+            chosen[:, heavy] = left[:, np.arange(len(gain)), best[heavy]]
             levels.append(np.stack(np.divmod(best, bins)))
-        chosen = np.take_along_axis(left, best[None, :, :, None], axis=-1)
-        gradient, hessian = np.concatenate([chosen, whole - chosen], axis=-1)
+        gradient, hessian = np.stack([chosen, whole - chosen], axis=-1)
         steps = -self.learning_rate * gradient / (hessian + self.l2_penalty)
         return Trees(levels, steps.reshape(len(steps), -1))
 
@@ -197,22 +201,29 @@ class _Cells:
         self.bins = as_matrix(batch["bins"], features)
         self.counts = as_matrix(batch["counts"], classes)
         self.scores = as_matrix(batch["scores"], classes)
+        self._terms = None
 
     def add(self, trees: Trees) -> None:
-        self.scores = self.scores + trees.scores(self.bins)
+        self.scores, self._terms = self.scores + trees.scores(self.bins), None
 
     def histogram(self, growing: Trees) -> np.ndarray:
         """Gradient and hessian sums by class, node of the next level, feature and bin."""
+        if self._terms is None:
+            self._terms = self._derivatives()
+        classes, nodes, features = self.counts.shape[1], 2 ** len(growing.levels), self.bins.shape[1]
+        shape = classes, nodes, features, self.bin_count
+        node_starts = (np.arange(classes)[:, None] * nodes + growing.route(self.bins)) * np.prod(shape[2:])
+        slots = (node_starts[..., None] + (np.arange(features) * self.bin_count + self.bins)).ravel()
+        sums = [np.bincount(slots, term.repeat(features), np.prod(shape)) for term in self._terms]
+        return np.array(sums, float).reshape(2, *shape)
+
+    def _derivatives(self) -> np.ndarray:
+        """Gradient and hessian of the loss, summed over a cell's rows, by class and cell."""
         odds = np.exp(self.scores - self.scores.max(axis=1, keepdims=True))
         chance = odds / odds.sum(axis=1, keepdims=True)
         expected = chance * self.counts.sum(axis=1, keepdims=True)
-        terms = np.stack([(expected - self.counts).T, (2 * expected * (1 - chance)).T])
-        terms = np.rint(terms * _FIXED_POINT) / _FIXED_POINT
-        shape = self.counts.shape[1], 2 ** len(growing.levels), self.bin_count
-        nodes = np.arange(shape[0])[:, None] * shape[1] + growing.route(self.bins)
-        slots = [(nodes * self.bin_count + bins).ravel() for bins in self.bins.T]
-        sums = [[np.bincount(at, term.ravel(), np.prod(shape)) for at in slots] for term in terms]
-        return np.moveaxis(np.array(sums, float).reshape(2, len(slots), *shape), 1, 3)
+        terms = np.array([(expected - self.counts).T, (2 * expected * (1 - chance)).T])
+        return np.rint(terms * _FIXED_POINT) / _FIXED_POINT
 
 
 class _CellTable:

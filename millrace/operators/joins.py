@@ -1,6 +1,6 @@
 """Lookups that hold up when one key has a large share of the rows.
 
-No table is broadcast on trust: either Spark knows that it is small, or its size is measured.
+No table is broadcast on trust: either the files behind it are small, or its size is measured.
 """
 
 from collections.abc import Sequence
@@ -53,7 +53,11 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
-    if rows.isStreaming or _is_small(table) or _is_small(rows):
+    if _is_small(table):
+        return rows.join(table, list(on), how)
+    # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
+    table = table.hint("merge")
+    if rows.isStreaming or _is_small(rows):
         return rows.join(table, list(on), how)
     types = dict(rows.dtypes)
     key = F.xxhash64(*(column(name).try_cast(types[name]) for name in on))
@@ -103,6 +107,7 @@ def _salted_join(
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether all the input of ``rows`` together is within the session's broadcast threshold."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import column
 from millrace.operators.copies import COPY_NO, number_copies, row_hash
+from millrace.storage.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 DEFAULT_SEED = 42
@@ -63,7 +64,7 @@ def split_exact(
     """
     _check_fraction(fraction)
     if key is None:
-        numbered, _ = number_copies(rows)
+        numbered = materialize(number_copies(rows)[0])
         split = split_exact(numbered, numbered.columns, fraction, seed)
         return ExactSplit(split.rows.drop(COPY_NO), split.train_rows, split.test_rows)
     draw = row_hash(*map(column, key), seed=seed)

@@ -15,7 +15,7 @@ from millrace.plans.loans.delinquency import LOAN, PERIOD, reports_of
 from millrace.plans.loans.labels import HORIZON, is_event, with_labels
 from millrace.sources.loans import read_acquisition, read_performance, read_seller_names
 from millrace.sources.text import Source, open_files
-from millrace.storage.commits import published, publishing
+from millrace.storage.commits import publish_tables, published
 from millrace.storage.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
@@ -124,10 +124,8 @@ def run_loan_etl(
     table = build_training_table(
         reports, read_acquisition(files, year, quarter), seller_names, keep_seller
     )
-    with publishing(spark, output) as folder:
-        table.rows.drop(LOAN, PERIOD).write.parquet(f"{folder}/rows")
-        table.dictionary.entries.write.parquet(f"{folder}/dictionary")
-    return read_training_table(spark, output)
+    stored = publish_tables(output, rows=table.rows.drop(LOAN, PERIOD), dictionary=table.dictionary.entries)
+    return TrainingTable(stored["rows"], CategoryDictionary(stored["dictionary"]))
 
 
 def read_training_table(spark: SparkSession, output: str) -> TrainingTable:

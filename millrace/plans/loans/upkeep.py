@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.calendar import first_day_of_index, month_index
 from millrace.operators.cleaning import nans_to_null
+from millrace.operators.joins import lookup
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import LOAN, PERIOD, reports_of
 from millrace.plans.loans.labels import loan_months, outlook
@@ -35,12 +36,14 @@ class ReportTable:
     def merge(self, landed: DataFrame) -> MergeCounts:
         """Upsert a delivery in one commit. Only its own rows are written."""
         landed = materialize(self._prepared(landed, "landed"))
-        months = landed.select(LOAN, MONTH).distinct()
-        stored = self._table.read() if self._table.exists() else landed.limit(0)
-        stored_months = stored.select(LOAN, MONTH).distinct().withColumn("stored", F.lit(True))
+        months = landed.select(LOAN, MONTH, F.lit(True).alias("new"))
+        if self._table.exists():
+            months = months.union(self._table.read().select(LOAN, MONTH, F.lit(False)))
         total, replaced = (
-            months.join(stored_months, [LOAN, MONTH], "left")
-            .agg(F.count("*"), F.count("stored"))
+            months.groupBy(LOAN, MONTH)
+            .agg(F.max("new").alias("landed"), F.max(~F.col("new")).alias("stored"))
+            .where("landed")
+            .agg(F.count("*"), F.count_if("stored"))
             .first()
         )
         self._table.write(landed)
@@ -78,11 +81,8 @@ class LabelTable:
         labels = outlook()
         facts = F.struct("worst_status", "lowest_balance")
         new = materialize(loan_months(landed)).select(LOAN, MONTH, facts.alias("new"))
-        old = (
-            self._table.read()
-            .join(new, LOAN, "left_semi")
-            .select(LOAN, MONTH, facts.alias("old"), F.struct(*labels).alias("old_labels"))
-        )
+        affected = lookup(self._table.read(), new.select(LOAN).distinct(), [LOAN], "left_semi")
+        old = affected.select(LOAN, MONTH, facts.alias("old"), F.struct(*labels).alias("old_labels"))
         change_kind = (
             F.when(F.col("old").isNull(), "new")
             .when(F.struct(*labels) == F.col("old_labels"), "same")

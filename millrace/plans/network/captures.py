@@ -9,7 +9,7 @@ from millrace.functions.numbers import floor_divide
 from millrace.plans.network.endpoints import CATEGORY
 from millrace.plans.network.traffic import HOUR, categorized
 from millrace.sources.pcap import capture_problems, read_capture_folder, read_frames
-from millrace.storage.commits import publish_table
+from millrace.storage.commits import publish_tables
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -23,11 +23,13 @@ class PacketExport:
 
 
 def export_packets(spark: SparkSession, captures: DataFrame | str, output: str) -> PacketExport:
-    """Decode a table or a folder of capture files and publish the frames at ``output``."""
+    """Decode a table or a folder of capture files and publish frames and problems together."""
     if not isinstance(captures, DataFrame):
         captures = read_capture_folder(spark, captures)
-    packets = publish_table(read_frames(captures, payload=True), output)
-    return PacketExport(packets, capture_problems(captures))
+    stored = publish_tables(
+        output, packets=read_frames(captures, payload=True), problems=capture_problems(captures)
+    )
+    return PacketExport(**stored)
 
 
 def sender_hours(frames: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.ml import metrics
 from millrace.ml.softmax import SoftmaxBoosting, SoftmaxModel, distinct_classes
 from millrace.operators.split import TEST, TRAIN, split_bernoulli, training_rows
-from millrace.plans.network.endpoints import CATEGORY, UNSET, profile_endpoints
+from millrace.plans.network.endpoints import CATEGORY, ENDPOINT_INPUTS, UNSET, profile_endpoints
 from millrace.plans.network.traffic import (
     DEVICE_HOUR,
     HOUR,
@@ -30,11 +30,6 @@ log = logging.getLogger(__name__)
 FEATURES = ("pkts", "ip_bytes")
 TRAIN_FRACTION = 0.7
 
-_UNUSED_LOG_COLUMNS = (
-    "conn_state", "local_orig", "local_resp", "missed_bytes", "history", "tunnel_parents",
-    "vlan", "log_date",
-)
-
 
 @dataclass(frozen=True)
 class DeviceClassification:
@@ -78,7 +73,7 @@ def run_device_classification(
 ) -> DeviceClassification:
     """Train and test the classifier on connection logs; ``labels`` is a table or a CSV file."""
     labels = open_device_labels(spark, labels)
-    flows = materialize(read_flow_logs(open_files(spark, data)).drop(*_UNUSED_LOG_COLUMNS))
+    flows = materialize(read_flow_logs(open_files(spark, data), ENDPOINT_INPUTS))
     nulls = materialize(profile_endpoints(flows, labels))
     for row in nulls.collect():
         log.info("%s: %d nulls, %d after filling", row.column_name, row.nulls_before, row.nulls_after)

@@ -12,6 +12,16 @@ CATEGORY = "category_id"
 COUNTERS = ("bytes", "pkts", "ip_bytes")
 SIDES = ("orig", "resp")
 
+# The columns that each end has, and their names in a flow.
+_SIDED = {"ip": "id_{}_h", "port": "id_{}_p", "mac": "{}_l2_addr"} | {name: "{}_" + name for name in COUNTERS}
+
+# The flow columns that hourly sums need, and those that endpoint rows need.
+TRAFFIC_INPUTS = ("ts", *(f"{side}_{name}" for side in SIDES for name in ("l2_addr", *COUNTERS)))
+ENDPOINT_INPUTS = (
+    "uid", "ts", "proto", "service", "duration",
+    *(source.format(side) for side in SIDES for source in _SIDED.values()),
+)
+
 # The columns of an endpoint row, after uid and side.
 ENDPOINT_COLUMNS = (
     "ts", "ip", "port", "proto", "service", "duration", "bytes", "pkts", "ip_bytes",
@@ -41,16 +51,9 @@ def label_both_ends(flows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def ends_of(flows: DataFrame) -> DataFrame:
-    """Two rows per flow, each with its ``side``'s ``ip``, ``port``, ``mac`` and counters."""
-    roles = {
-        side: {
-            "ip": f"id_{side}_h",
-            "port": f"id_{side}_p",
-            "mac": f"{side}_l2_addr",
-            **{name: f"{side}_{name}" for name in COUNTERS},
-        }
-        for side in SIDES
-    }
+    """Two rows per flow, each with its ``side``'s ``mac`` and counters, and ``ip`` and ``port`` if given."""
+    present = [name for name, source in _SIDED.items() if source.format("orig") in flows.columns]
+    roles = {side: {name: _SIDED[name].format(side) for name in present} for side in SIDES}
     return explode_roles(flows, roles, "side")
 
 
@@ -68,16 +71,19 @@ def known_endpoint_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:
 def profile_endpoints(flows: DataFrame, labels: DataFrame) -> DataFrame:
     """Missing values per endpoint column: as read, after filling, and among the labelled rows."""
     rows = endpoint_rows(flows, labels).select(*ENDPOINT_COLUMNS)
-    labelled = F.col(CATEGORY).isNotNull()
-    total_rows, labelled_rows = F.count("*"), F.count(CATEGORY)
-    measures = {}
-    for name, missing in missing_tests(rows).items():
-        still_missing = F.lit(False) if name in LABEL_DEFAULTS else missing
-        measures[name] = {
+    missing = missing_tests(rows)
+    as_read = F.struct(*(test.alias(name) for name, test in missing.items()))
+    filled = fill_constants(rows.withColumn("was_missing", as_read), LABEL_DEFAULTS)
+    labelled = ~F.col(f"was_missing.{CATEGORY}")
+    total_rows, labelled_rows = F.count("*"), F.count_if(labelled)
+    measures = {
+        name: {
             "total_rows": total_rows,
-            "nulls_before": F.count_if(missing),
-            "nulls_after": F.count_if(still_missing),
+            "nulls_before": F.count_if(f"was_missing.{name}"),
+            "nulls_after": F.count_if(test),
             "labelled_rows": labelled_rows,
-            "nulls_labelled": F.count_if(still_missing & labelled),
+            "nulls_labelled": F.count_if(test & labelled),
         }
-    return aggregate_each(rows, "column_name", measures)
+        for name, test in missing.items()
+    }
+    return aggregate_each(filled, "column_name", measures)

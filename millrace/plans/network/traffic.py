@@ -137,7 +137,7 @@ def distinct_peers(flows: DataFrame, log_sketch_size: int = 12) -> DataFrame:
 
 def device_hour_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored table of :func:`device_hours`."""
-    return StoredTable(spark, path, key=DEVICE_HOUR)
+    return StoredTable(spark, path, key=DEVICE_HOUR, sort_by=HOUR)
 
 
 def device_hour_merges() -> dict[str, Column]:

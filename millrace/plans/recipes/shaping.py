@@ -96,7 +96,7 @@ def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
         LOAN, F.year("orig_date").alias("timestamp_year"), F.month("orig_date").alias("timestamp_month")
     )
     outlooks = label_anchor_months(read_table(spark, data_dir, "loan_performance"))
-    return origins.join(outlooks, origins.columns, "left")
+    return joins.lookup(origins, outlooks, origins.columns)
 
 
 def lookup_replace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,7 +149,8 @@ ARITHMETIC = """
 SELECT loan_id, floor(orig_loan_term / 12)::BIGINT AS term_years,
        orig_loan_term - 12 * term_years AS term_months,
        orig_upb * rate / nullif(1 - pow(1 + rate, -orig_loan_term), 0) AS monthly_payment
-FROM (SELECT *, if(isnan(orig_interest_rate), NULL, orig_interest_rate) / 1200 AS rate FROM loan_acquisition)"""
+FROM (SELECT *, if(isnan(orig_interest_rate), NULL, orig_interest_rate) / 1200 AS rate
+      FROM loan_acquisition)"""
 
 TIME_BIN = """
 SELECT uid, TRY_CAST(floor(ts / 3600) AS BIGINT) AS hour_time_bin,

@@ -1,11 +1,14 @@
 """Connected areas of dense pickups: density clustering on a fine grid."""
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.ml.density.dbscan import NOISE
 from millrace.operators.components import connected_components
+from millrace.operators.ranking import number_rows
 from millrace.plans.trips.features import valid_trips
 from millrace.plans.trips.reports import cell_of
 from millrace.storage.scratch import materialize, materialize_measured
@@ -22,11 +25,8 @@ def find_hotspots(
 
     A cell is core if it and the eight cells around it hold ``min_trips`` trips and ``min_share`` of
     all trips. Touching core cells form a hotspot, and other cells join the lowest one they touch.
-    Trips are counted per cell first. At most ``9 / min_share`` cells can be core, however many
-    trips there are, so numbering the hotspots is a small sort.
+    Trips are counted per cell first, so the later steps depend on the area and not on the trips.
     """
-    if not min_share > 0:
-        raise ValueError("min_share must be positive")
     cells, measured = materialize_measured(
         valid_trips(trips)
         .groupBy(*cell_of("pickup", step=step))
@@ -34,31 +34,35 @@ def find_hotspots(
         .withColumn("cell", F.col("lat_cell") * F.lit(_ROW) + F.col("lon_cell")),
         trips=F.sum("trip_count"),
     )
-    needed = max(min_trips, -(-Fraction(str(min_share)) * (measured["trips"] or 0) // 1))
-    touching = cells.select(
-        "cell", "trip_count", F.explode(F.array(*(F.col("cell") + at for at in _TOUCHING))).alias("to")
-    )
+    needed = max(min_trips, math.ceil(Fraction(str(min_share)) * (measured["trips"] or 0)))
+    around = F.explode(F.array(*(F.col("cell") + offset for offset in _TOUCHING)))
+    touching = cells.select("cell", "trip_count", around.alias("node"))
+    itself = F.max(F.col("cell") == F.col("node"))
     cores = materialize(
-        touching.groupBy("to")
-        .agg(F.sum("trip_count").alias("around"), F.max(F.col("cell") == F.col("to")).alias("listed"))
-        .where(F.col("listed") & (F.col("around") >= needed))
-        .select(F.col("to").alias("core"))
-    )
-    near_core = touching.join(cores, F.col("to") == F.col("core")).select("cell", "to")
-    edges = near_core.join(cores, F.col("cell") == F.col("core"), "left_semi").select(
-        F.lit(0).alias("graph"), F.col("cell").alias("src"), F.col("to").alias("dst")
-    )
-    components = connected_components(edges).select(F.col("node").alias("core"), "component")
-    number = F.dense_rank().over(Window.orderBy(F.coalesce("component", "core"))) - 1
-    hotspots = cores.join(components, "core", "left").select(
-        F.col("core").alias("to"), number.cast("bigint").alias("hotspot_id")
+        touching.groupBy("node")
+        .agg(F.sum("trip_count").alias("trips_around"), itself.alias("has_trips"))
+        .where(F.col("has_trips") & (F.col("trips_around") >= needed))
+        .select(F.lit(0).alias("graph"), "node")
     )
     assigned = (
-        touching.join(hotspots, "to")
+        touching.join(_number_hotspots(cores, touching), "node")
         .groupBy("cell")
-        .agg(
-            F.max(F.col("cell") == F.col("to")).alias("is_core"),
-            F.min("hotspot_id").alias("hotspot_id"),
-        )
+        .agg(itself.alias("is_core"), F.min("hotspot_id").alias("hotspot_id"))
+    )
+    unassigned = {"is_core": False, "hotspot_id": NOISE}
+    return cells.join(assigned, "cell", "left").fillna(unassigned).drop("cell")
+
+
+def _number_hotspots(cores: DataFrame, touching: DataFrame) -> DataFrame:
+    """Each core cell's ``hotspot_id``, counting hotspots in the order of their smallest cells."""
+    edges = (
+        touching.join(cores, "node")
+        .join(cores.select(F.col("node").alias("cell")), "cell", "left_semi")
+        .withColumnsRenamed({"cell": "src", "node": "dst"})
+    )
+    members = cores.join(connected_components(edges), ["graph", "node"], "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    return cells.join(assigned, "cell", "left").fillna({"is_core": False, "hotspot_id": -1}).drop("cell")
+    smallest = members.where(F.col("node") == F.col("component")).drop("node")
+    numbers = number_rows(smallest, "graph", ["component"], "hotspot_id")
+    return members.join(numbers, ["graph", "component"]).select("node", "hotspot_id")

@@ -33,8 +33,8 @@ KILOMETERS = f"""
 
 def _export(trips: str) -> str:
     return f"""
-    SELECT passenger_count, if(isnan(trip_distance), NULL, trip_distance) AS trip_distance, rate_code, fare_amount,
-           {CALENDAR_FIELDS}, {SNAPPED_COORDINATES}
+    SELECT passenger_count, if(isnan(trip_distance), NULL, trip_distance) AS trip_distance, rate_code,
+           fare_amount, {CALENDAR_FIELDS}, {SNAPPED_COORDINATES}
     FROM {trips} WHERE {IS_VALID}"""
 
 
@@ -53,8 +53,8 @@ def _interval_counts(name: str, low: int, high: int) -> str:
 
 FILTER_OUTLIERS = f"""
 SELECT trip_id, pickup_datetime, dropoff_datetime, passenger_count,
-       if(isnan(trip_distance), NULL, trip_distance) AS trip_distance, pickup_longitude, pickup_latitude, rate_code,
-       dropoff_longitude, dropoff_latitude, fare_amount
+       if(isnan(trip_distance), NULL, trip_distance) AS trip_distance, pickup_longitude, pickup_latitude,
+       rate_code, dropoff_longitude, dropoff_latitude, fare_amount
 FROM trips WHERE {IS_VALID}"""
 
 DATED_TRIPS = f"{FILTER_OUTLIERS} AND pickup_datetime IS NOT NULL"

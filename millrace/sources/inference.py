@@ -94,8 +94,8 @@ def read_inferred(files: TextFiles, file_path: str | None = None, separator: str
         .orderBy("position", "name")
         .take(MAX_COLUMNS + 1)
     )
-    if not 0 < len(columns) <= MAX_COLUMNS:
-        raise ValueError(f"the headers must name between 1 and {MAX_COLUMNS} columns")
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"the headers use more than {MAX_COLUMNS} different names")
     schema = {found.name: _WIDEST.get(frozenset(found.types), "string") for found in columns}
     lines = _data_lines(files.lines, broadcast_if_small(files.headers), separator)
     layouts = header_layouts(files, schema, separator, plain_name)

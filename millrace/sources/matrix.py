@@ -31,8 +31,8 @@ def header_width(files: TextFiles) -> int:
     """The number of fields that all headers have."""
     fields = F.size(split_fields("header", ","))
     fewest, most = files.headers.agg(F.min(fields), F.max(fields)).first()
-    if fewest is None:
+    if fewest is None and not files.lines.isEmpty():
         raise ValueError("no file has a header to count the columns from")
     if fewest != most:
         raise ValueError(f"the headers have between {fewest} and {most} fields; give the width")
-    return most
+    return most or 1

@@ -24,13 +24,13 @@ class TextFiles:
         paths: ``file_path`` of every file, relative to the folder.
         headers: ``file_path`` and ``header``, for the files that have one.
         lines: ``file_path`` and ``line_text`` of the other lines that are not blank.
-        blank_lines: the same for the lines that hold only white space.
+        all_lines: these and the lines that hold only white space, told apart by ``blank``.
     """
 
     paths: DataFrame
     headers: DataFrame
     lines: DataFrame
-    blank_lines: DataFrame
+    all_lines: DataFrame
 
     @classmethod
     def from_lines(cls, archive: DataFrame, header: bool = True) -> "TextFiles":
@@ -43,7 +43,7 @@ class TextFiles:
             archive.select("file_path").distinct(),
             archive.where(is_header).select("file_path", F.col("line_text").alias("header")),
             later.where(filled),
-            later.where(~filled),
+            later.withColumn("blank", ~filled),
         )
 
     @classmethod
@@ -53,7 +53,7 @@ class TextFiles:
         file_path = relative_path(F.col("_metadata.file_path"), root).alias("file_path")
         listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
         text = spark.read.text(str(folder), recursiveFileLookup=True)
-        lines = spark.read.load(str(folder), "csv", LINE_SCHEMA, header=header, **WHOLE_LINES)
+        body = spark.read.load(str(folder), "csv", LINE_SCHEMA, header=header, **WHOLE_LINES)
         filled = (F.col("value") >= "!") | F.col("value").rlike(r"[^\x00-\x20]")
         headers = (
             text.where(F.lit(header) & filled & (F.col("_metadata.file_block_start") == 0))
@@ -61,12 +61,10 @@ class TextFiles:
             .groupBy("file_path")
             .agg(F.min_by("value", "position").alias("header"))
         )
-        return cls(
-            listing.select(file_path),
-            headers,
-            lines.select(file_path, "line_text"),
-            text.where(~filled).select(file_path, F.col("value").alias("line_text")),
-        )
+        lines = body.select(file_path, "line_text")
+        blank_lines = text.where(~filled).select(file_path, "value", F.lit(True))
+        all_lines = lines.withColumn("blank", F.lit(False)).union(blank_lines)
+        return cls(listing.select(file_path), headers, lines, all_lines)
 
     def where(self, condition: Column) -> "TextFiles":
         """The files whose ``file_path`` meets the condition. The others are never opened."""
@@ -74,7 +72,7 @@ class TextFiles:
             self.paths.where(condition),
             self.headers.where(condition),
             self.lines.where(condition),
-            self.blank_lines.where(condition),
+            self.all_lines.where(condition),
         )
 
     def new_batches(

@@ -93,6 +93,15 @@ def publish_table(rows: DataFrame, root: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def publish_tables(root: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish several tables in one commit, each in a subfolder of its name; return the copies."""
+    spark = next(iter(tables.values())).sparkSession
+    with publishing(spark, root) as folder:
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}")
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+
+
 def published(spark: SparkSession, root: str) -> str:
     """The folder last published at ``root``, or ``root`` itself if another tool wrote it."""
     log = CommitLog(spark, root)

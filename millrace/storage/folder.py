@@ -1,6 +1,8 @@
 """Small files and listings on any storage that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._to_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in all files below ``name``."""
+        return self._system.getContentSummary(self._to_path(self._path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._to_path(self._path, name))
         try:
@@ -52,3 +58,13 @@ class Folder:
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def workspace(self) -> Iterator[str]:
+        """Create a new subfolder, yield its path, and remove it when the block ends."""
+        made = self._to_path(self._path, f"workspace-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)

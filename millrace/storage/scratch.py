@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from millrace.storage.folder import Folder
 
 _scratch_by_application: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,11 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside a folder that this application made and removes when it ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        root = Folder(spark, checkpoint_root(spark))
-        _scratch_by_application[application] = root.create_temporary("millrace")
-    return f"{_scratch_by_application[application]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, so that repeated work piles up none."""
+    with Folder(spark, _scratch_folder(spark)).workspace() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,3 +65,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows."""
     stored, measured = materialize_measured(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_by_application:
+        root = Folder(spark, checkpoint_root(spark))
+        _scratch_by_application[application] = root.create_temporary("millrace")
+    return _scope.get() or _scratch_by_application[application]

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.joins import lookup
 from millrace.storage.commits import Commit, CommitLog, new_folder_name
-from millrace.storage.scratch import materialize_measured
+from millrace.storage.folder import Folder
+from millrace.storage.scratch import materialize, materialize_measured, scratch_scope
 
 LEDGER_SCHEMA = "file_path string, status string"
 _SEGMENT = "stored_segment"
@@ -18,8 +19,8 @@ class StoredTable:
     """Every write adds one folder of Parquet files, so its cost follows the change, not the table.
 
     With a ``key``, the rows of a later write replace all earlier rows of the same key when the
-    table is read; key values must not be null. After ``max_upserts`` such writes the table is
-    rewritten as one folder. Without a key, writes accumulate.
+    table is read; key values must not be null. After ``max_upserts`` such writes they are
+    compacted. Without a key, writes accumulate.
 
     A write can name the input files or the stream batch that it covers. These are committed
     together with the rows, which lets a restarted job tell what is already in the table.
@@ -31,11 +32,15 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: str | None = None,
         max_upserts: int = 32,
     ):
+        if sort_by and sort_by not in key:
+            raise ValueError(f"{sort_by} is not part of the key")
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._partition_by = list(partition_by)
+        self._sort_by = sort_by
         self._max_upserts = max_upserts
         self.path = self._log.root
         self.key = list(key)
@@ -57,15 +62,7 @@ class StoredTable:
         commit = self._log.latest()
         if not commit.number:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        base, *upserts = commit.folders
-        if not (self.key and upserts):
-            return self._scan(commit, commit.folders).drop(_SEGMENT)
-        changed = self._scan(commit, upserts)
-        newest = changed.groupBy(*self.key).agg(F.max(_SEGMENT).alias(_SEGMENT))
-        unchanged = lookup(self._scan(commit, [base]), newest, self.key, "left_anti")
-        if len(upserts) > 1:
-            changed = lookup(changed, newest, [*self.key, _SEGMENT], "left_semi")
-        return unchanged.unionByName(changed).select(StructType.fromJson(commit.schema).names)
+        return self._resolve(commit, commit.folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``, forgetting which files it has seen."""
@@ -103,31 +100,48 @@ class StoredTable:
     ) -> None:
         """Combine partial aggregates, one row per key, with the stored ones and upsert the result.
 
-        ``merges`` gives the aggregate that combines each column outside the key. The stored rows
-        are filtered by the range of the new keys, so Parquet skips files outside it.
+        ``merges`` gives the aggregate that combines each column outside the key. If the table is
+        sorted by an integer key column (``sort_by``), only the new rows' range of it is read.
         """
-        if self.exists():
-            ranges = {f"low_{name}": F.min(name) for name in self.key}
-            ranges |= {f"high_{name}": F.max(name) for name in self.key}
-            partial, seen = materialize_measured(partial, **ranges)
-            stored = self.read()
-            for name in self.key:
-                low, high = F.lit(seen[f"low_{name}"]), F.lit(seen[f"high_{name}"])
-                stored = stored.where(F.col(name).between(low, high))
-            partial = (
-                stored.join(partial, self.key, "left_semi")
-                .unionByName(partial)
-                .groupBy(*self.key)
-                .agg(*(merge.alias(name) for name, merge in merges.items()))
-                .select(partial.columns)
-            )
-        self.write(partial, files, batch_id)
+        with scratch_scope(self._spark):
+            self.write(self._folded(partial, merges) if self.exists() else partial, files, batch_id)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one folder, so that reading them needs no join."""
-        parent = self._log.latest()
+        """Merge the later writes into one folder; the first joins them once they near its size."""
+        parent, root = self._log.latest(), Folder(self._spark, self.path)
+        first, *later = map(root.size_of, parent.folders)
+        kept = 1 if later and sum(later) < first / 4 else 0
+        merged = self._write_rows(parent, self._resolve(parent, parent.folders[kept:]))
         ledgers = [self._write_ledger(parent, self.ledger())] if parent.ledgers else []
-        self._log.commit(parent, folders=[self._write_rows(parent, self.read())], ledgers=ledgers)
+        self._log.commit(parent, folders=[*parent.folders[:kept], merged], ledgers=ledgers)
+
+    def _folded(self, partial: DataFrame, merges: Mapping[str, Column]) -> DataFrame:
+        stored = self.read()
+        if order := self._sort_by:
+            partial, seen = materialize_measured(partial, low=F.min(order), high=F.max(order))
+            stored = stored.where(F.col(order).between(seen["low"], seen["high"]))
+        else:
+            partial = materialize(partial)
+        return (
+            stored.join(partial, self.key, "left_semi")
+            .unionByName(partial)
+            .groupBy(*self.key)
+            .agg(*(merge.alias(name) for name, merge in merges.items()))
+            .select(partial.columns)
+        )
+
+    def _resolve(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        """The rows of ``folders`` that no later one of them replaces."""
+        base, *upserts = folders
+        if not (self.key and upserts):
+            return self._scan(commit, folders).drop(_SEGMENT)
+        changed = self._scan(commit, upserts)
+        newest = changed.groupBy(*self.key).agg(F.max(_commit_number()).alias("_commit"))
+        unchanged = lookup(self._scan(commit, [base]), newest, self.key, "left_anti")
+        if len(upserts) > 1:
+            numbered = changed.withColumn("_commit", _commit_number())
+            changed = lookup(numbered, newest, newest.columns, "left_semi").drop("_commit")
+        return unchanged.unionByName(changed).select(StructType.fromJson(commit.schema).names)
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_SEGMENT, "string")
@@ -136,6 +150,8 @@ class StoredTable:
 
     def _write_rows(self, parent: Commit, rows: DataFrame) -> str:
         folder = f"data/{_SEGMENT}={new_folder_name(parent)}"
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, self._sort_by)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)
         return folder
 
@@ -143,3 +159,7 @@ class StoredTable:
         folder = f"ledger/{new_folder_name(parent)}"
         files.select("file_path", "status").write.parquet(f"{self.path}/{folder}")
         return folder
+
+
+def _commit_number() -> Column:
+    return F.substring_index(_SEGMENT, "-", 1).cast("bigint")

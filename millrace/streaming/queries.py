@@ -1,11 +1,15 @@
 """The streaming jobs, run over the history in a data folder. Each returns its final output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.split import held_out_rows
+from millrace.plans.loans.delinquency import LOAN, PERIOD, STATUS
+from millrace.plans.network.endpoints import ENDPOINT_INPUTS, TRAFFIC_INPUTS
 from millrace.plans.network.traffic import device_hour_table
 from millrace.plans.trips.fares import train_fare_model
-from millrace.plans.trips.features import hold_out_late_days
+from millrace.plans.trips.features import CORE_COLUMNS, hold_out_late_days
 from millrace.sources.tables import read_line_table, read_table, table_path
 from millrace.storage.scratch import scratch_path
 from millrace.streaming import jobs
@@ -23,7 +27,7 @@ def trip_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_fare_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean fare per clock hour, updated batch by batch."""
     output = scratch_path(spark, "hourly-fares")
-    jobs.track_hourly_fares(_replay(spark, data_dir, "trips"), output).awaitTermination()
+    jobs.track_hourly_fares(_replay(spark, data_dir, "trips", CORE_COLUMNS), output).awaitTermination()
     return jobs.hourly_fare_table(spark, output).read()
 
 
@@ -31,23 +35,23 @@ def fare_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-month trips, scored as they arrive by a saved model of the early days."""
     model_path, output = scratch_path(spark, "fare-model"), scratch_path(spark, "scored-trips")
     train_fare_model(read_table(spark, data_dir, "trips"), model_path, hold_out=True)
-    unseen = held_out_rows(hold_out_late_days(_replay(spark, data_dir, "trips")))
-    jobs.score_trips(unseen, model_path, output).awaitTermination()
+    trips = _replay(spark, data_dir, "trips", ["trip_id", *CORE_COLUMNS])
+    jobs.score_trips(held_out_rows(hold_out_late_days(trips)), model_path, output).awaitTermination()
     return spark.read.parquet(output)
 
 
 def endpoint_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ends of the flows, appended batch by batch."""
-    flows, labels = _replay(spark, data_dir, "flows"), read_table(spark, data_dir, "device_labels")
-    output = scratch_path(spark, "endpoints")
+    flows = _replay(spark, data_dir, "flows", ENDPOINT_INPUTS)
+    labels, output = read_table(spark, data_dir, "device_labels"), scratch_path(spark, "endpoints")
     jobs.forward_known_endpoints(flows, labels, output).awaitTermination()
     return spark.read.parquet(output)
 
 
 def device_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled device's hourly sums, updated batch by batch."""
-    flows, labels = _replay(spark, data_dir, "flows"), read_table(spark, data_dir, "device_labels")
-    output = scratch_path(spark, "device-hours")
+    flows = _replay(spark, data_dir, "flows", TRAFFIC_INPUTS)
+    labels, output = read_table(spark, data_dir, "device_labels"), scratch_path(spark, "device-hours")
     jobs.track_device_hours(flows, labels, output).awaitTermination()
     return device_hour_table(spark, output).read()
 
@@ -55,9 +59,10 @@ def device_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def delinquency_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's flags, first dates and last period, updated batch by batch."""
     output = scratch_path(spark, "loan-summaries")
-    jobs.track_delinquency(_replay(spark, data_dir, "loan_performance"), output).awaitTermination()
+    reports = _replay(spark, data_dir, "loan_performance", [LOAN, PERIOD, STATUS])
+    jobs.track_delinquency(reports, output).awaitTermination()
     return jobs.read_delinquency(spark, output)
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_table(spark, table_path(data_dir, table))
+def _replay(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
+    return replay_table(spark, table_path(data_dir, table), columns)

@@ -3,8 +3,10 @@
 Every row arrives exactly once and unchanged.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.tables import stream_table
 from millrace.sources.text import TextFiles, stream_lines
@@ -13,28 +15,26 @@ from millrace.storage.scratch import scratch_path
 BATCHES = 3
 
 
-def replay_table(spark: SparkSession, path: str, batches: int = BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = BATCHES
+) -> DataFrame:
     """An unpartitioned Parquet table as a stream. One with too few files is first copied to more."""
-    rows = spark.read.parquet(path)
-    if len(rows.inputFiles()) < batches:
-        path = scratch_path(spark, "replay")
-        _in_parts(rows, batches).parquet(path)
-    return stream_table(spark, path, rows.schema, _files_per_batch(spark, path, batches))
+    rows = spark.read.parquet(path).select(*columns)
+    files = len(rows.inputFiles())
+    if files < batches:
+        path, files = _land(rows, "parquet", batches)
+    return stream_table(spark, path, rows.schema, math.ceil(files / batches))
 
 
 def replay_lines(files: TextFiles, batches: int = BATCHES) -> DataFrame:
     """The data lines of archived files, landed as text parts and read as a stream."""
-    spark = files.lines.sparkSession
-    folder = scratch_path(spark, "replay")
-    _in_parts(files.lines.select("line_text"), batches).text(folder)
-    return stream_lines(spark, folder, _files_per_batch(spark, folder, batches), header=False)
-
+    folder, parts = _land(files.lines.select("line_text"), "text", batches)
+    return stream_lines(files.lines.sparkSession, folder, math.ceil(parts / batches), header=False)
 
-def _in_parts(rows: DataFrame, parts: int) -> DataFrameWriter:
-    part = F.pmod(F.xxhash64(F.struct("*")), F.lit(parts))
-    return rows.withColumn("replay_part", part).write.partitionBy("replay_part")
 
-
-def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
-    return max(-(-len(files) // batches), 1)
+def _land(rows: DataFrame, file_format: str, parts: int) -> tuple[str, int]:
+    """Write the rows as ``parts`` files or more, without a shuffle; return folder and file count."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "replay")
+    rows.write.save(folder, file_format, maxRecordsPerFile=math.ceil(rows.count() / parts))
+    return folder, len(spark.read.load(folder, "binaryFile").inputFiles())

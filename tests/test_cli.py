@@ -44,9 +44,9 @@ def loan_folder(tmp_path):
 def trip_folder(tmp_path):
     def month(number):
         rides = (
-            trip(0, pickup_datetime=datetime(2016, number, day, 9), trip_distance=miles, fare_amount=3 * miles)
+            trip(0, pickup_datetime=datetime(2016, number, day, 9), trip_distance=n, fare_amount=3 * n)
             for day in range(1, 29)
-            for miles in range(6)
+            for n in range(6)
         )
         return [",".join(schemas.TRIP), *(line(ride, schemas.TRIP, ",") for ride in rides)]
 

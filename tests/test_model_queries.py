@@ -164,3 +164,36 @@ def test_scans_without_a_declared_schema_keep_all_their_lines(spark, data_dir):
     first_fields = files.csv_schema_inference(spark, data_dir).where("field_no = 1")
     lines = first_fields.selectExpr("sum(empty_values + filled_values)").first()[0]
     assert files.csv_inferred_scan(spark, data_dir).count() == lines
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        (trips.random_forest_regression, trips_sql.FILTER_OUTLIERS),
+        (trips.boosted_regression, trips_sql.DATED_TRIPS),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_fare_models_on_the_stored_trips(spark, odd_dir, query, rows):
+    result = query(spark, odd_dir)
+    assert_columns_match(result, ["trip_id", "fare_amount"], rows, odd_dir)
+    # The made-up trips have negative ids, and fares that nothing predicts.
+    test = result.where("split = 'test' AND trip_id > 0").toPandas()
+    assert rmse(test) < 0.5 * test.fare_amount.std()
+
+
+def test_landed_loans_are_scored_and_the_training_error_falls(spark, odd_dir):
+    scored = loans.score_landed_loans(spark, odd_dir)
+    assert_columns_match(scored, ["delinquency_12"], loans_sql.LOAN_ETL, odd_dir)
+    chance = dict(scored.groupBy("delinquency_12").avg("probability").collect())
+    assert chance[1] > chance[0]
+    curve = loans.default_learning_curve(spark, odd_dir).where("split = 'train'").collect()
+    assert max(curve).rmse < min(curve).rmse
+
+
+def test_the_exact_split_of_trips_is_fair_in_every_id_range(spark, odd_dir):
+    sides = trips.split_exact(spark, odd_dir).toPandas()
+    trains = sides.split == "train"
+    assert set(sides.train_rows) == {trains.sum()} == {len(sides) * 3 // 4}
+    groups = trains.groupby(sides.trip_id // 500)
+    assert ((groups.sum() - 0.75 * groups.size()).abs() <= 2.5 * np.sqrt(groups.size()) + 1).all()

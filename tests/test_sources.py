@@ -27,7 +27,7 @@ def test_a_folder_reads_like_its_line_archive_even_when_files_are_split(
     expected = text_files(spark, AWKWARD, header)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         files = TextFiles.from_folder(spark, write_files(tmp_path / "in put", AWKWARD, line_end), header)
-        for table in ("paths", "headers", "lines", "blank_lines"):
+        for table in ("paths", "headers", "lines", "all_lines"):
             assert_same_rows(getattr(files, table), getattr(expected, table))
 
 

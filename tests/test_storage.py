@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.storage.commits import CommitLog, publish_table, published, publishing
-from millrace.storage.scratch import checkpoint_root, materialize_counted
+from millrace.storage.scratch import checkpoint_root, materialize, materialize_counted, scratch_scope
 from millrace.storage.table import StoredTable
 from tests.support import assert_same_rows
 
@@ -75,3 +77,23 @@ def test_folding_adds_to_stored_values(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 11), (2, 1), (3, 11), (4, 10)])
     with pytest.raises(ValueError, match="holds struct"):
         table.write(spark.range(1))
+
+
+def test_small_upserts_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, key=["key"], max_upserts=2)
+    table.replace(spark.range(50_000).selectExpr("int(id) AS key", "id AS value"))
+    (first,) = CommitLog(spark, tmp_path).latest().folders
+    table.write(pairs(spark, (1, -1), (2, -1)))
+    table.write(pairs(spark, (2, -2)))
+    folders = CommitLog(spark, tmp_path).latest().folders
+    assert (folders[0], len(folders)) == (first, 2)
+    assert_same_rows(table.read().where("key < 3"), [(0, 0), (1, -1), (2, -2)])
+
+
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists()
+    assert materialize(outside).count() == 3
