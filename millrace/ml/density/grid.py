@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.ml.arrays import as_matrix
-from millrace.ml.density.points import PointSet
+from millrace.ml.density.points import FINGERPRINT, PointSet
 
 MAX_AXES = 12
 MAX_SAMPLE_VALUES = 5_000_000
 
-# Shuffling one vector to a task takes about as long as this many comparisons inside the task.
+# Shuffling a vector, and placing it along one axis, take about as long as this many comparisons.
 _COMPARISONS_PER_COPY = 1000
+_COMPARISONS_PER_AXIS = 50
 _WIDTHS_IN_RADII = [2.0**power for power in range(1, 15)]
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -40,8 +42,8 @@ class Grid:
         if points.size <= _COMPARISONS_PER_COPY:
             return cls((), 2 * reach, reach)
         wanted = min(int(6 * math.sqrt(points.size)), max(MAX_SAMPLE_VALUES // points.width, 100))
-        drawn = points.points.select("vector").sample(wanted / points.size, seed=0).toArrow()
-        sample = as_matrix(drawn["vector"], points.width)
+        drawn = points.points.where(F.pmod(F.col(FINGERPRINT[0]), F.lit(points.size)) < wanted)
+        sample = as_matrix(drawn.toArrow().sort_by(FINGERPRINT[0])["vector"], points.width)
         with np.errstate(all="ignore"):
             separation = np.log1p(np.abs(np.diff(sample, axis=0)) / reach).sum(axis=0)
             candidates = np.argsort(-separation, kind="stable")[:MAX_AXES].tolist()
@@ -69,7 +71,11 @@ class Grid:
 def _best_axes(
     sample: np.ndarray, candidates: list[int], cell_width: float, reach: float, size: int
 ) -> tuple[float, Grid]:
-    """Take each candidate axis that lowers the work per point by a twentieth or more."""
+    """Take each candidate axis that saves enough comparisons per point.
+
+    The saving is absolute and summed point by point. One dense region that no axis can divide may
+    account for nearly all the work, and must not hide what the other points gain.
+    """
     axes, work = [], float(_COMPARISONS_PER_COPY + size)
     cells, copies = np.zeros(len(sample), np.int64), np.ones(len(sample))
     for axis in candidates:
@@ -77,9 +83,9 @@ def _best_axes(
         at_edge = np.floor((sample[:, axis] + reach) / cell_width + 0.5) != own
         combined = cells * len(sample) + np.unique(own, return_inverse=True)[1]
         _, finer, sizes = np.unique(combined, return_inverse=True, return_counts=True)
-        sharing = (sizes * (sizes - 1)).sum() / max(len(sample) * (len(sample) - 1), 1)
+        cell_mates = (sizes[finer] - 1) * (size / len(sample))
         more = copies * (1 + at_edge)
-        estimate = more.mean() * (_COMPARISONS_PER_COPY + more.mean() * sharing * size)
-        if estimate < 0.95 * work:
+        estimate = np.mean(more * (_COMPARISONS_PER_COPY + more * cell_mates))
+        if estimate < work - _COMPARISONS_PER_AXIS:
             axes, work, cells, copies = [*axes, axis], estimate, finer, more
     return work, Grid(tuple(axes), cell_width, reach)

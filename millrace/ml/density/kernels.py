@@ -8,55 +8,87 @@ import pyarrow as pa
 from millrace.ml.arrays import as_matrix
 from millrace.operators.components import merge_sets
 
-LINKS = pa.schema(
-    {"graph": pa.int32(), "point": pa.int64(), "partner": pa.int64(), "degree": pa.int64()}
-)
+LINKS = pa.schema({"graph": pa.int32(), "point": pa.int64(), "partner": pa.int64(), "degree": pa.int64()})
 DENSITIES = pa.schema(
     {"point": pa.int64(), "degree": pa.int64(), "nearest": pa.int64(), "distance": pa.float64()}
 )
 
 _ROWS_PER_PRODUCT = 256
+_LEADING_COLUMNS = 64
 _PAIRS_PER_RECHECK = 1 << 15
 
 
-class _Tile:
-    """The points of one task. Two points with the same entry in ``groups`` are not compared."""
+def find_links(table: pa.Table, width: int, radii: Sequence[float], min_samples: int) -> pa.Table:
+    """All that DBSCAN needs to know about a tile; ``graph`` is the position of the radius.
 
+    Points that reach ``min_samples`` within the tile are core whatever other tiles hold, so their
+    links are reduced to one row each, which names a common ``partner`` and carries the ``degree``.
+    Links of a point that stays below the minimum, which are few, are listed with degree 0.
+    """
+    tile = _Tile(table, width)
+    linkers = [_Linker(tile, min_samples) for _ in radii]
+    for rows, columns, squared, _ in tile.distances(radii):
+        for linker, radius in zip(linkers, radii):
+            linker.add(rows, columns, squared <= radius**2)
+    return pa.Table.from_batches([linker.links(graph) for graph, linker in enumerate(linkers)])
+
+
+def find_densities(table: pa.Table, width: int, radius: float) -> pa.Table:
+    """For each point with a neighbor in the tile, their summed weight and the nearest of them."""
+    tile = _Tile(table, width)
+    degree, least, nearest = np.zeros(tile.size), np.full(tile.size, np.inf), np.zeros(tile.size, np.int64)
+    for first, second, matrix, error in tile.distances([radius]):
+        within = matrix <= radius**2
+        counted = within.astype(float)
+        degree[first] += counted @ tile.weights[second]
+        degree[second] += tile.weights[first] @ counted
+        for axis in (1, 0):
+            contending = within & (matrix <= matrix.min(axis, keepdims=True) + 2 * error)
+            pairs = _pairs(first, second, contending)
+            points, partners = pairs if axis else pairs[::-1]
+            exact, before = tile.exact(points, partners), least.copy()
+            np.minimum.at(least, points, exact)
+            nearest[least < before] = np.iinfo(np.int64).max
+            best = exact == least[points]
+            np.minimum.at(nearest, points[best], tile.ids[partners[best]])
+    linked = degree > 0
+    arrays = tile.ids[linked], degree[linked].astype(np.int64), nearest[linked], np.sqrt(least[linked])
+    return pa.table(list(arrays), schema=DENSITIES)
+
+
+class _Tile:
     def __init__(self, table: pa.Table, width: int):
-        table = table.sort_by([("second", "ascending"), ("cell", "ascending")])
+        table = table.sort_by([(name, "ascending") for name in ("second", "cell", "point")])
         self.ids, self.weights, self.cells, self.stepped, self.second = (
             table[name].to_numpy() for name in ("point", "weight", "cell", "stepped", "second")
         )
         self.vectors = as_matrix(table["vector"], width)
         self.size = len(table)
-        self.groups = np.arange(self.size)
         self.two_sided = table["low_block"][0] != table["high_block"][0]
 
-    def near_pairs(self, radii: Sequence[float]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Both positions, the squared distance and its error bound of each near pair, in chunks.
+    def distances(self, radii: Sequence[float]) -> Iterator[tuple[slice, slice, np.ndarray, float]]:
+        """Rows, columns, their squared distances and the error bound of those, piece by piece.
 
         Distances come from a matrix product. Those too close to a radius to call are recomputed
-        from differences, so a pair at exactly the radius is found.
+        from differences, so a pair at exactly the radius is found. A pair appears once; its mirror
+        image and the pairs that another tile answers for are infinitely far apart.
         """
-        limit = max(radii) ** 2
         relative_error = 4 * (self.vectors.shape[1] + 4) * np.finfo(float).eps
         for rows, columns in self._products():
             with np.errstate(over="ignore", invalid="ignore"):
                 origin = self.vectors[rows.start]
                 first, other = self.vectors[rows] - origin, self.vectors[columns] - origin
-                first_norms, other_norms = (first**2).sum(axis=1), (other**2).sum(axis=1)
-                lower = (-2 * first) @ other.T
-                lower += (first_norms * (1 - relative_error))[:, None]
-                lower += other_norms * (1 - relative_error)
-                possible = ~(lower > limit) & self._meeting(rows, columns)
-                left, right = np.nonzero(possible)
-                error = (first_norms[left] + other_norms[right]) * relative_error
-                squared = lower[possible] + error
-                left, right = left + rows.start, right + columns.start
-                unsure = ~np.all([abs(squared - radius**2) > error for radius in radii], axis=0)
-                squared[unsure], error[unsure] = self.exact(left[unsure], right[unsure]), 0
-            near = squared <= limit
-            yield left[near], right[near], squared[near], error[near]
+                first_norms, other_norms = np.vecdot(first, first), np.vecdot(other, other)
+                error = (first_norms.max() + other_norms.max()) * relative_error
+                squared = (-2 * first) @ other.T
+                squared += first_norms[:, None]
+                squared += other_norms
+                meeting = self._meeting(rows, columns)
+                for radius in radii:
+                    unsure = meeting & ~((squared < radius**2 - error) | (squared > radius**2 + error))
+                    squared[unsure] = self.exact(*_pairs(rows, columns, unsure))
+            squared[~meeting] = np.inf
+            yield rows, columns, squared, error
 
     def exact(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         squared = np.empty(len(left))
@@ -65,94 +97,60 @@ class _Tile:
             squared[part] = ((self.vectors[left[part]] - self.vectors[right[part]]) ** 2).sum(axis=1)
         return squared
 
-    def degrees(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For each point, the summed weight of its partners in these pairs."""
-        forward = np.bincount(left, self.weights[right], self.size)
-        return (forward + np.bincount(right, self.weights[left], self.size)).astype(np.int64)
-
     def _products(self) -> Iterator[tuple[slice, slice]]:
         firsts = self.size - int(self.second.sum())
         for start in range(0, firsts, _ROWS_PER_PRODUCT):
-            stop = min(start + _ROWS_PER_PRODUCT, firsts)
-            if self.two_sided:
-                yield slice(start, stop), slice(firsts, self.size)
-            else:
-                cell_end = np.searchsorted(self.cells, self.cells[stop - 1], side="right")
-                yield slice(start, stop), slice(start, cell_end)
+            rows = slice(start, min(start + _ROWS_PER_PRODUCT, firsts))
+            if not self.two_sided:
+                yield rows, slice(start, np.searchsorted(self.cells, self.cells[rows.stop - 1], "right"))
+            elif firsts < self.size:
+                yield rows, slice(firsts, self.size)
 
     def _meeting(self, rows: slice, columns: slice) -> np.ndarray:
-        """The pairs that this tile is responsible for, each in one order."""
-        positions = np.arange(self.size)
-        return (
-            (positions[rows, None] < positions[columns])
-            & (self.groups[rows, None] != self.groups[columns])
-            & (self.cells[rows, None] == self.cells[columns])
-            & ((self.stepped[rows, None] & self.stepped[columns]) == 0)
-        )
+        """The pairs that this tile answers for, each in one order."""
+        meeting = (self.stepped[rows, None] & self.stepped[columns]) == 0
+        if self.two_sided:
+            return meeting
+        return np.triu(meeting & (self.cells[rows, None] == self.cells[columns]), 1)
 
 
 class _Linker:
-    """The state of DBSCAN at one radius while the pairs of a tile stream past."""
+    """The state of DBSCAN at one radius while the distances of a tile stream past."""
 
     def __init__(self, tile: _Tile, min_samples: int):
         self.tile, self.min_samples = tile, min_samples
         self.roots, self.degree = np.arange(tile.size), np.zeros(tile.size, np.int64)
         self.loose = np.empty((2, 0), np.intp)
 
-    def add(self, left: np.ndarray, right: np.ndarray) -> None:
-        self.degree += self.tile.degrees(left, right)
-        pairs = np.concatenate([self.loose, [left, right]], axis=1)
-        both_core = self._core()[pairs].all(axis=0)
-        self.roots, self.loose = merge_sets(self.roots, *pairs[:, both_core]), pairs[:, ~both_core]
+    def add(self, rows: slice, columns: slice, near: np.ndarray) -> None:
+        # In a dense region a few columns link nearly all rows, and most other pairs then drop out.
+        cut = max(near.shape[1] - _LEADING_COLUMNS, 0)
+        self._link(rows, slice(columns.start + cut, columns.stop), near[:, cut:])
+        if cut:
+            self._link(rows, slice(columns.start, columns.start + cut), near[:, :cut])
 
     def links(self, graph: int) -> pa.RecordBatch:
         linked = np.flatnonzero(self.degree)
         directed = np.concatenate([self.loose, self.loose[::-1]], axis=1)
         listed = directed[:, ~self._core()[directed[0]]]
-        points, partners = self.tile.ids[np.concatenate([[linked, self.roots[linked]], listed], 1)]
+        points, partners = self.tile.ids[np.concatenate([[linked, self.roots[linked]], listed], axis=1)]
         degrees = np.pad(self.degree[linked], (0, listed.shape[1]))
         graphs = np.full(len(points), graph, np.int32)
         return pa.record_batch([graphs, points, partners, degrees], schema=LINKS)
 
+    def _link(self, rows: slice, columns: slice, near: np.ndarray) -> None:
+        # Points with one root are core and linked, so they have nothing more to tell each other.
+        new = _pairs(rows, columns, near & (self.roots[rows, None] != self.roots[columns]))
+        np.add.at(self.degree, new.ravel(), self.tile.weights[new[::-1]].ravel())
+        pairs = np.concatenate([self.loose, new], axis=1)
+        both_core = self._core()[pairs].all(axis=0)
+        self.roots, self.loose = merge_sets(self.roots, *pairs[:, both_core]), pairs[:, ~both_core]
+
     def _core(self) -> np.ndarray:
         return self.tile.weights + self.degree >= self.min_samples
 
 
-def find_links(table: pa.Table, width: int, radii: Sequence[float], min_samples: int) -> pa.Table:
-    """All that DBSCAN needs to know about a tile; ``graph`` is the position of the radius.
-
-    Points that reach ``min_samples`` within the tile are core whatever other tiles hold, so their
-    links are reduced to one row each, which names a common ``partner`` and carries the ``degree``.
-    Links of a point that stays below the minimum, which are few, are listed with degree 0.
-    """
-    tile = _Tile(table, width)
-    linkers = [_Linker(tile, min_samples) for _ in radii]
-    for left, right, squared, _ in tile.near_pairs(radii):
-        for linker, radius in zip(linkers, radii):
-            near = squared <= radius**2
-            linker.add(left[near], right[near])
-        # Core points that are linked at the smallest radius have nothing more to tell each other.
-        tile.groups = linkers[0].roots
-    return pa.Table.from_batches([linker.links(graph) for graph, linker in enumerate(linkers)])
-
-
-def find_densities(table: pa.Table, width: int, radius: float) -> pa.Table:
-    """For each point with a neighbor in the tile, their summed weight and the nearest of them."""
-    tile = _Tile(table, width)
-    degree = np.zeros(tile.size, np.int64)
-    nearest, least = np.zeros(tile.size, np.int64), np.full(tile.size, np.inf)
-    for left, right, squared, error in tile.near_pairs([radius]):
-        degree += tile.degrees(left, right)
-        for points, partners in ((left, right), (right, left)):
-            bound = least.copy()
-            np.minimum.at(bound, points, squared + error)
-            contending = squared - error <= bound[points]
-            points, partners = points[contending], partners[contending]
-            exact, before = tile.exact(points, partners), least.copy()
-            np.minimum.at(least, points, exact)
-            nearest[least < before] = np.iinfo(np.int64).max
-            best = exact == least[points]
-            np.minimum.at(nearest, points[best], tile.ids[partners[best]])
-    linked = degree > 0
-    arrays = tile.ids[linked], degree[linked], nearest[linked], np.sqrt(least[linked])
-    return pa.table(list(arrays), schema=DENSITIES)
+def _pairs(rows: slice, columns: slice, chosen: np.ndarray) -> np.ndarray:
+    """The tile positions of both ends of the chosen entries, as two rows."""
+    left, right = np.divmod(np.flatnonzero(chosen), chosen.shape[1])
+    return np.array([left + rows.start, right + columns.start])

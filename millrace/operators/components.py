@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup, sampled_key_counts
 from millrace.storage.scratch import materialize, materialize_counted
 
 FINISH_EDGES = 2_000_000
@@ -39,10 +39,10 @@ def connected_components(
     while count > finish_edges:
         if len(steps) == max_steps:
             raise NotConverged(f"{count} edges are left after {max_steps} contraction steps")
-        steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
-        edges, count = materialize_counted(
-            _simple(_relabel(_relabel(edges, "src", steps[-1]), "dst", steps[-1]))
-        )
+        steps.append(materialize(_choose_leaders(edges, len(steps))))
+        halfway = _relabel(edges, "src", steps[-1])
+        moved = _relabel(halfway, "dst", steps[-1], sampled_key_counts(edges, ["graph", "dst"]))
+        edges, count = materialize_counted(_simple(moved))
     labels = materialize(edges.repartition("graph").mapInArrow(_finish, _LABELS))
     if not steps:
         return labels
@@ -71,9 +71,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select("graph", *ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str):
-        return F.xxhash64(F.lit(seed), name)
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    def priority(name: str) -> Column:
+        # Going by id first collapses, in one step, every star that is centered on its smallest node.
+        return F.xxhash64(F.lit(step), name) if step else F.col(name)
 
     preferred = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
     return (
@@ -83,9 +84,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select("graph", F.col("node").alias(name), F.col("component").alias("_label"))
-    joined = rows.join(lookup, ["graph", name], "left")
+def _relabel(rows: DataFrame, name: str, labels: DataFrame, key_counts: DataFrame | None = None) -> DataFrame:
+    new_names = labels.select("graph", F.col("node").alias(name), F.col("component").alias("_label"))
+    joined = lookup(rows, new_names, ["graph", name], key_counts=key_counts)
     return joined.withColumn(name, F.coalesce("_label", name)).select(rows.columns)
 
 

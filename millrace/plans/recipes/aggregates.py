@@ -9,7 +9,7 @@ from millrace.operators.cleaning import inside
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import BALANCE, LOAN, PERIOD, STATUS, reports_of
 from millrace.plans.loans.labels import loan_months
-from millrace.plans.trips.features import FARE, FIRST_TEST_DAY, PICKUP, TRIP_BOUNDS, valid_trips
+from millrace.plans.trips.features import FIRST_TEST_DAY, PICKUP, TRIP_BOUNDS, valid_trips
 from millrace.plans.trips.reports import fare_measures
 from millrace.sources.tables import read_table
 

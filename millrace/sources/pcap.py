@@ -48,7 +48,7 @@ def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
     The id is a 64-bit hash of the relative path, so it is the same in every run.
     """
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    path = relative_path(F.col("_metadata.file_path"), Folder(spark, folder).absolute_path)
+    path = relative_path(Folder(spark, folder))
     return files.select(F.xxhash64(path).alias("capture_id"), path.alias("file_path"), "content")
 
 

@@ -49,8 +49,7 @@ class TextFiles:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, header: bool = True) -> "TextFiles":
         """All files below ``folder``, or one file. Blank lines before a header are passed over."""
-        root = Folder(spark, folder).absolute_path
-        file_path = relative_path(F.col("_metadata.file_path"), root).alias("file_path")
+        file_path = relative_path(Folder(spark, folder)).alias("file_path")
         listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
         text = spark.read.text(str(folder), recursiveFileLookup=True)
         body = spark.read.load(str(folder), "csv", LINE_SCHEMA, header=header, **WHOLE_LINES)
@@ -114,9 +113,13 @@ def stream_lines(
     return reader.load(str(folder), "csv", LINE_SCHEMA)
 
 
-def relative_path(uri: Column, root: str) -> Column:
-    """The decoded path of a file URI below ``root``; its name if ``root`` is the file itself."""
+def relative_path(folder: Folder) -> Column:
+    """In a scan of ``folder``, the decoded path of a row's file below it; the name of a single file."""
+    uri, prefix, root = F.col("_metadata.file_path"), f"{folder}/", folder.absolute_path
     encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    below = F.substr(decoded, F.lit(len(root.rstrip("/")) + 2))
-    return F.when(decoded == root, root.rpartition("/")[2]).otherwise(below)
+    return (
+        F.when(uri.startswith(prefix) & ~uri.contains("%"), F.substr(uri, F.lit(len(prefix) + 1)))
+        .when(decoded == root, root.rpartition("/")[2])
+        .otherwise(F.substr(decoded, F.lit(len(root.rstrip("/")) + 2)))
+    )

@@ -16,6 +16,9 @@ class Folder:
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     @property
     def absolute_path(self) -> str:
         """The path without scheme and host."""
@@ -50,7 +53,7 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._to_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+            raise FileExistsError(f"{self}/{name}")
 
     def create_temporary(self, prefix: str) -> str:
         """Create a new subfolder that is removed when the application ends; return its path."""

@@ -15,6 +15,7 @@ from millrace.operators.components import NotConverged, connected_components
 from millrace.plans.clusters import queries
 from millrace.plans.clusters.matrix import sweep_radii
 from millrace.plans.files.queries import matrix_scan
+from millrace.storage.scratch import materialize
 from tests.support import assert_same_rows
 
 
@@ -85,6 +86,16 @@ def test_clusters_with_crowded_cells(points, vectors, narrow_grid, min_samples,
     assert_same_rows(clustered, brute_force(vectors, 3, min_samples))
 
 
+def test_a_dense_third_does_not_leave_the_other_points_in_coarse_cells(spark):
+    axes = ", ".join(f"IF(id % 3 = 0, 1, 3000) * rand({seed})" for seed in range(0, 800, 100))
+    rows = materialize(spark.range(150_000).selectExpr("id", f"array({axes}) AS v"))
+    points = PointSet.of(rows, "id", "v", 8)
+    cells = Grid.choose(points, 3.0).place(points.points).groupBy("cell").count()
+    sizes = sorted(row["count"] for row in cells.collect())
+    assert sizes[-2] < 300
+    assert sum(sizes) < 1.3 * points.size
+
+
 def test_no_tile_of_a_crowded_cell_is_much_larger_than_two_blocks(points, narrow_grid):
     tiling = Tiling(points, 3, crowded_above=50)
     sizes = block_pair_tiles(tiling.crowd, 50).groupBy("tile", "low_block", "high_block").count()

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.ml.trees import BoostedRegression
 from millrace.plans.files import queries as files

@@ -128,10 +128,10 @@ def test_user_functions_of_one_value_or_one_row(spark):
 
 
 def test_batch_functions_may_change_their_piece_and_return_nothing(spark):
-    def top(piece, least, *, value):
+    def from_id(piece, least, *, value):
         piece.loc[piece["id"] == least, "x"] = value
         return piece[piece["id"] >= least]
 
     rows = spark.range(0, 5, 1, 8).withColumn("x", F.lit(1.0))
-    result = udf.map_batches(rows, top, {"x": "float", "id": "int"}, 3, value=0.5)
+    result = udf.map_batches(rows, from_id, {"x": "float", "id": "int"}, 3, value=0.5)
     assert_same_rows(result, [(0.5, 3), (1.0, 4)])
