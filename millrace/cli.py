@@ -8,6 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.catalog import all_queries
 from millrace.plans.clusters.matrix import run_matrix_clustering
 from millrace.plans.loans.training import run_loan_etl
 from millrace.plans.loans.upkeep import LabelTable, ReportTable
@@ -39,6 +40,8 @@ _ARGUMENTS = {
     "table": {"help": "folder of the stored table"},
     "labels": {"help": "the device list: a CSV file, or a table if the path ends in .parquet"},
     "model": {"help": "folder of a saved model"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "a name that 'queries' lists"},
+    "tables": {"help": "folder of NAME.parquet tables"},
     "dataset": {"choices": list(SEPARATORS), "help": "the layout of the files"},
     "--output": {"help": "folder at which to publish the scored rows"},
     "--model": {"help": "folder at which to save the model"},
@@ -182,6 +185,19 @@ def quarantine(spark: SparkSession, dataset: str, data: str, output: str) -> dic
     return _report(result, "counts") | {"folder": published(spark, output)}
 
 
+@_command()
+def queries(spark: SparkSession) -> dict:
+    """List the queries that can be run on a folder of Parquet tables."""
+    return {name: function.__doc__ for name, function in all_queries().items()}
+
+
+@_command("name", "tables", "output")
+def query(spark: SparkSession, name: str, tables: str, output: str) -> dict:
+    """Run one of those queries and publish its result as Parquet."""
+    result = publish_table(all_queries()[name](spark, tables), output)
+    return {"rows": result.count(), "columns": result.columns, "folder": published(spark, output)}
+
+
 @_command("output")
 def folders(spark: SparkSession, output: str) -> dict:
     """List the current folders of an output or table, and those that nothing uses any more."""

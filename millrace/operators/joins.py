@@ -37,6 +37,16 @@ def sampled_key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return keys.groupBy(*map(column, on)).agg((F.count("*") / fraction).alias("key_rows"))
 
 
+def hot_key_test(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None) -> Column | None:
+    """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none."""
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(column(name).try_cast(types[name]) for name in on))
+    counts = sampled_key_counts(rows, on) if key_counts is None else key_counts
+    heaviest = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
+    hot = [row[0] for row in heaviest.limit(MAX_HOT_KEYS).select(key).collect()]
+    return key.isin(hot) if hot else None
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,8 +58,8 @@ def lookup(
 
     If neither side is small enough to broadcast, the rows of hot keys get a salt and their table
     rows are repeated for every salt. Spark's own skew handling is not enough: it goes by compressed
-    bytes, and so overlooks a great many copies of one row. ``key_counts`` is a cheaper source of
-    :func:`sampled_key_counts`, if there is one; it affects speed and never the result.
+    bytes, and so overlooks a great many copies of one row. ``key_counts`` stands in for the
+    :func:`sampled_key_counts` of rows that are costly or a stream; it never affects the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
@@ -57,15 +67,9 @@ def lookup(
         return rows.join(table, list(on), how)
     # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
     table = table.hint("merge")
-    if rows.isStreaming or _is_small(rows):
-        return rows.join(table, list(on), how)
-    types = dict(rows.dtypes)
-    key = F.xxhash64(*(column(name).try_cast(types[name]) for name in on))
-    counts = sampled_key_counts(rows, on) if key_counts is None else key_counts
-    heaviest = counts.where(F.col("key_rows") >= HOT_KEY_ROWS).orderBy(F.desc("key_rows"))
-    if hot := [row[0] for row in heaviest.limit(MAX_HOT_KEYS).select(key).collect()]:
-        return _salted_join(rows, table, on, how, key.isin(hot))
-    return rows.join(table, list(on), how)
+    nothing_to_sample = key_counts is None if rows.isStreaming else _is_small(rows)
+    is_hot = None if nothing_to_sample else hot_key_test(rows, on, key_counts)
+    return rows.join(table, list(on), how) if is_hot is None else _salted_join(rows, table, on, how, is_hot)
 
 
 def natural_left_join(

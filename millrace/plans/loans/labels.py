@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.calendar import first_day_of_index, month_of_index, year_of_index
+from millrace.functions.calendar import first_day_of_index, month_index, month_of_index, year_of_index
 from millrace.functions.numbers import MISSING, flag, nan_to_null
 from millrace.operators import panel
 from millrace.operators.cleaning import fill_numbers
-from millrace.operators.joins import lookup
+from millrace.operators.joins import hot_key_test, lookup
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import (
     BALANCE,
@@ -21,6 +21,7 @@ from millrace.plans.loans.delinquency import (
     summarize_loans,
     summary_columns,
 )
+from millrace.storage.scratch import materialize
 
 HORIZON = 12
 
@@ -67,11 +68,21 @@ def outlook(horizon: int = HORIZON) -> dict[str, Column]:
 
 
 def label_reports(performance: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The loan, period and outlook of every report."""
-    labels = outlook(horizon)
-    months = loan_months(performance).withColumns(labels)
-    reports = reports_of(performance).select(LOAN, PERIOD)
-    return panel.attach_by_month(reports, months, LOAN, PERIOD).select(LOAN, PERIOD, *labels)
+    """The loan, period and outlook of every report.
+
+    The rows are narrow, so ordinary loans go through the window as they are, in a single shuffle.
+    A hot loan would fill one task; it is reduced to its months, which are then joined back.
+    """
+    reports, labels = reports_of(performance), outlook(horizon)
+    own = {MONTH: month_index(PERIOD), "worst_status": F.col(STATUS), "lowest_balance": known_balance()}
+    is_hot = hot_key_test(reports, [LOAN])
+    ordinary = reports if is_hot is None else reports.where(~is_hot)
+    labelled = ordinary.withColumns(own).withColumns(labels).select(LOAN, PERIOD, *labels)
+    if is_hot is None:
+        return labelled
+    hot = reports.where(is_hot)
+    months = materialize(loan_months(hot).withColumns(labels))
+    return labelled.union(panel.attach_by_month(hot, months, LOAN, PERIOD).select(labelled.columns))
 
 
 def label_anchor_months(performance: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.calendar import first_day_of_index, quarter_start
 from millrace.operators import panel
+from millrace.operators.joins import lookup
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import (
     BALANCE,
@@ -53,7 +54,7 @@ def seller_vintages(
     counts = {"loans": F.count("*")}
     counts |= {f"loans_{days}": F.count_if(F.col(f"ever_{days}") == 1) for days in LEVELS}
     spellings = (
-        acquisition.join(behind, LOAN, "left")
+        lookup(acquisition, behind, [LOAN])
         .groupBy(SELLER, quarter_start("orig_date").alias("vintage"))
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

@@ -87,7 +87,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's credit score beside its delinquency flags, which are null if it has no report."""
     scores = read_table(spark, data_dir, "loan_acquisition").select(LOAN, "borrower_credit_score")
-    return scores.join(ever_flags(read_table(spark, data_dir, "loan_performance")), LOAN, "left")
+    return joins.lookup(scores, ever_flags(read_table(spark, data_dir, "loan_performance")), [LOAN])
 
 
 def left_join_composite(spark: SparkSession, data_dir: str) -> DataFrame:

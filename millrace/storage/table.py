@@ -150,6 +150,8 @@ class StoredTable:
 
     def _write_rows(self, parent: Commit, rows: DataFrame) -> str:
         folder = f"data/{_SEGMENT}={new_folder_name(parent)}"
+        for name in self.key:
+            rows = rows.where(F.col(name).isNotNull() | F.raise_error(f"the key column {name} holds a null"))
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, self._sort_by)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)

@@ -58,10 +58,17 @@ def hourly_fare_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def forward_known_endpoints(
-    flows: DataFrame, labels: DataFrame, output: str, interval: str | None = None
+    flows: DataFrame,
+    labels: DataFrame,
+    output: str,
+    interval: str | None = None,
+    history: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append the ends of arriving flows that belong to a device with a category."""
-    return append_to_folder(known_endpoint_rows(flows, labels), output, interval)
+    """Append the ends of arriving flows that belong to a device with a category.
+
+    If the device list is too large to broadcast, the busy devices of ``history`` are salted.
+    """
+    return append_to_folder(known_endpoint_rows(flows, labels, history), output, interval)
 
 
 def track_device_hours(

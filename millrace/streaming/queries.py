@@ -44,7 +44,8 @@ def endpoint_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ends of the flows, appended batch by batch."""
     flows = _replay(spark, data_dir, "flows", ENDPOINT_INPUTS)
     labels, output = read_table(spark, data_dir, "device_labels"), scratch_path(spark, "endpoints")
-    jobs.forward_known_endpoints(flows, labels, output).awaitTermination()
+    history = read_table(spark, data_dir, "flows")
+    jobs.forward_known_endpoints(flows, labels, output, history=history).awaitTermination()
     return spark.read.parquet(output)
 
 

@@ -1,4 +1,4 @@
-"""The jobs from folders to published output, through the command line."""
+"""The jobs from folders to published output, through the command line. All input is made up."""
 
 import json
 from datetime import date, datetime
@@ -114,3 +114,8 @@ def test_device_jobs(run, tmp_path):
     assert (result["categories"], result["train_rows"] + result["test_rows"]) == (2, 80)
     assert (result["error_rate"], len(result["learning_curve"]), len(result["null_profile"])) == (0, 40, 13)
     assert run("device-hours", *inputs, tmp_path / "hours") == {"files_applied": 1}
+
+
+def test_every_query_is_described_and_can_be_run_by_name(run, data_dir, tmp_path):
+    assert all(run("queries").values())
+    assert run("query", "mean_fare_by_hour", data_dir, tmp_path)["rows"] == 24

@@ -19,6 +19,8 @@ from millrace.plans.trips.features import export_features
 from millrace.sources.tables import read_table
 from millrace.storage.scratch import materialize
 from millrace.storage.table import StoredTable
+from millrace.streaming import jobs
+from millrace.streaming.replay import replay_table
 from tests.support import assert_same_rows, executed_plan, settings
 
 
@@ -66,6 +68,7 @@ def hot_reports(spark, data_dir):
         (network.explode_roles, 0),
         (loans.delinquency_summary, 1),
         (network.device_hourly_traffic, 1),
+        (loans.forward_window_label, 1),
         (loans.horizon_buckets, 2),
     ],
 )
@@ -94,6 +97,11 @@ def test_a_hot_loan_is_spread_over_tasks(hot_reports, large_tables, job):
     assert_evenly_spread(job(hot_reports), hot_reports.count())
 
 
+def test_hot_and_ordinary_loans_get_the_same_labels_by_either_route(hot_reports, large_tables):
+    narrow = labels.label_reports(hot_reports)
+    assert_same_rows(narrow, labels.with_labels(hot_reports).select(narrow.columns))
+
+
 def test_salting_does_not_change_the_training_table(spark, data_dir, hot_reports, large_tables):
     acquisition = read_table(spark, data_dir, "loan_acquisition")
     salted = training.build_training_table(hot_reports, acquisition).rows
@@ -110,6 +118,15 @@ def test_a_hot_device_is_spread_over_tasks(spark, data_dir, large_tables):
     assert_evenly_spread(endpoints.endpoint_rows(flows, devices), 2 * flows.count())
 
 
+def test_a_stream_is_salted_for_the_devices_that_were_busy_before(spark, data_dir, large_tables, tmp_path):
+    history, devices = (read_table(spark, data_dir, name) for name in ("flows", "device_labels"))
+    flows = replay_table(spark, f"{data_dir}/flows.parquet", batches=2)
+    query = jobs.forward_known_endpoints(flows, devices, tmp_path, history=history)
+    query.awaitTermination()
+    assert "_salt" in query._jsq.explainInternal(False)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), endpoints.known_endpoint_rows(history, devices))
+
+
 def test_copies_of_one_vector_are_spread_over_tasks(spark, large_tables):
     rows = spark.range(0, 3000, 1, 16).selectExpr("id", "array(IF(id % 3 = 0, 0D, id * 9D)) AS v")
     assert_evenly_spread(Dbscan().cluster(PointSet.of(rows, "id", "v", 1)), 3000)

@@ -77,6 +77,9 @@ def test_folding_adds_to_stored_values(spark, tmp_path):
     assert_same_rows(table.read(), [(1, 11), (2, 1), (3, 11), (4, 10)])
     with pytest.raises(ValueError, match="holds struct"):
         table.write(spark.range(1))
+    with pytest.raises(Exception, match="key column key holds a null"):
+        table.write(pairs(spark, (None, 1)))
+    assert table.read().count() == 4
 
 
 def test_small_upserts_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
