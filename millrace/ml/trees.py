@@ -5,7 +5,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,6 +25,7 @@ from millrace.operators.copies import number_copies
 from millrace.operators.split import DEFAULT_SEED
 from millrace.storage.commits import published, publishing
 from millrace.storage.folder import Folder
+from millrace.storage.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -101,24 +101,22 @@ class TreeLearner:
         if label in features:
             raise ValueError(f"the label {label} cannot also be a feature")
         labelled = rows.select(column(label), *map(column, features)).where(is_finite(label))
-        examples, count = number_copies(labelled)
+        examples, count = number_copies(labelled, work_per_row=self._trees_per_pass())
         if not count:
             log.warning("no rows to learn %s from; the model will answer 0 for every row", label)
             zeros = (F.lit(0.0).alias(name) for name in labelled.columns)
             examples = rows.sparkSession.range(1).select(*zeros)
-        examples = examples.select(
-            column(label).cast("double").alias("label"),
-            array_to_vector(feature_array(features)).alias(_VECTOR),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ensemble = self._estimator(max(count, 1)).setFeaturesCol(_VECTOR).fit(examples)
-        finally:
-            examples.unpersist()
+        vector = array_to_vector(feature_array(features)).alias(_VECTOR)
+        examples = checkpointed(examples.select(column(label).cast("double").alias("label"), vector))
+        ensemble = self._estimator(max(count, 1)).setFeaturesCol(_VECTOR).fit(examples)
         return TreeModel(list(features), ensemble, count)
 
     def _estimator(self, row_count: int) -> Estimator:
         raise NotImplementedError
 
+    def _trees_per_pass(self) -> int:
+        return 1
+
 
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
@@ -138,6 +136,9 @@ class RandomForest(TreeLearner):
             seed=self.seed,
         )
 
+    def _trees_per_pass(self) -> int:
+        return self.trees
+
 
 @dataclass(frozen=True)
 class BoostedRegression(TreeLearner):

@@ -18,12 +18,13 @@ def row_hash(*values: Column, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *values, *map(F.isnull, values))
 
 
-def number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
+def number_copies(rows: DataFrame, work_per_row: int = 1) -> tuple[DataFrame, int]:
     """Add ``copy_no``, from 0 among equal rows, so that every row differs; also count the rows.
 
     Equal rows are counted before they are shuffled and then dealt out in short runs, so the
     partitions are even however often one row repeats. The same rows always come back in the same
-    partitions and order, which makes seeded sampling on top of them repeatable.
+    partitions and order, which makes seeded sampling on top of them repeatable. A higher
+    ``work_per_row`` gives a small table more partitions.
     """
     values = [column(name) for name in rows.columns]
     counted, measured = materialize_measured(
@@ -36,13 +37,13 @@ def number_copies(rows: DataFrame) -> tuple[DataFrame, int]:
             "_run_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN)))
         )
         .withColumn("_run", row_hash(*values, start))
-        .repartition(_partition_count(total), "_run")
+        .repartition(_partition_count(total, work_per_row), "_run")
         .sortWithinPartitions("_run")
     )
     copy_no = F.explode(F.sequence(start, F.least(start + (_COPIES_PER_RUN - 1), last)))
     return runs.select(*values, copy_no.alias(COPY_NO)), total
 
 
-def _partition_count(rows: int) -> int:
+def _partition_count(rows: int, work_per_row: int) -> int:
     """Partitions first grow in both size and number, and then only in number."""
-    return max(math.isqrt(rows // 10_000), rows // MAX_ROWS_PER_PARTITION + 1)
+    return max(math.isqrt(rows * work_per_row // 12_000), rows // MAX_ROWS_PER_PARTITION + 1)

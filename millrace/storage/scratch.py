@@ -19,12 +19,20 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        root = tempfile.mkdtemp(prefix="millrace-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike :func:`materialize`, it keeps partitions and row order."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

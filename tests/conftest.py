@@ -13,6 +13,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Some tests lose every shuffle once, which is more than the default of four attempts allows.
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
