@@ -22,7 +22,7 @@ MAX_SALTS = 4096
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast only if their measured size allows it.
 
-    Use it for a small table derived from a large one. The planner would judge it by its source and
+    Use it for a small table derived from a large one. The planner would size it by its source and
     start to shuffle the other side of the join before learning that it need not.
     """
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))

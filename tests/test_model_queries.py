@@ -196,3 +196,12 @@ def test_the_exact_split_of_trips_is_fair_in_every_id_range(spark, odd_dir):
     assert set(sides.train_rows) == {trains.sum()} == {len(sides) * 3 // 4}
     groups = trains.groupby(sides.trip_id // 500)
     assert ((groups.sum() - 0.75 * groups.size()).abs() <= 2.5 * np.sqrt(groups.size()) + 1).all()
+
+
+def test_every_stored_device_hour_gets_a_prediction(spark, odd_dir):
+    result = network.softmax_boosting(spark, odd_dir)
+    assert_matches_sql(result.drop("split", "prediction"), network_sql.DEVICE_HOURLY_TRAFFIC, odd_dir)
+    scored = result.toPandas()
+    assert scored.groupby(["pkts", "ip_bytes"]).prediction.nunique().max() == 1
+    test = scored[scored.split == "test"]
+    assert (test.prediction != test.category_id).mean() < 0.25
