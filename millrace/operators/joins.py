@@ -25,9 +25,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Use it for a small table derived from a large one. The planner would size it by its source and
     start to shuffle the other side of the join before learning that it need not.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    stored, measured = materialize_measured(rows, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+    stored, size = _measured(rows)
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def sampled_key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -61,15 +60,28 @@ def lookup(
     bytes, and so overlooks a great many copies of one row. ``key_counts`` stands in for the
     :func:`sampled_key_counts` of rows that are costly or a stream; it never affects the result.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
+    _check_join_type(how)
     if _is_small(table):
         return rows.join(table, list(on), how)
-    # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
-    table = table.hint("merge")
-    nothing_to_sample = key_counts is None if rows.isStreaming else _is_small(rows)
-    is_hot = None if nothing_to_sample else hot_key_test(rows, on, key_counts)
-    return rows.join(table, list(on), how) if is_hot is None else _salted_join(rows, table, on, how, is_hot)
+    return _shuffled_join(rows, table, on, how, key_counts)
+
+
+def lookup_measured(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` in a derived table, which is computed once and sized by its own rows.
+
+    Ten rows that sum up a large table are thus broadcast, and ``rows`` are not shuffled for them.
+    """
+    _check_join_type(how)
+    stored, size = _measured(table)
+    if size <= _broadcast_threshold(rows):
+        return rows.join(F.broadcast(stored), list(on), how)
+    return _shuffled_join(rows, stored, on, how, key_counts)
 
 
 def natural_left_join(
@@ -99,6 +111,27 @@ def lookup_replace(
     return joined.withColumns(results).drop("_entry")
 
 
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
+
+
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, measured = materialize_measured(rows, size=size)
+    return stored, measured["size"] or 0
+
+
+def _shuffled_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, key_counts: DataFrame | None
+) -> DataFrame:
+    # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
+    table = table.hint("merge")
+    nothing_to_sample = key_counts is None if rows.isStreaming else _is_small(rows)
+    is_hot = None if nothing_to_sample else hot_key_test(rows, on, key_counts)
+    return rows.join(table, list(on), how) if is_hot is None else _salted_join(rows, table, on, how, is_hot)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column
 ) -> DataFrame:
@@ -114,4 +147,8 @@ def _is_small(rows: DataFrame) -> bool:
     """Whether all the input of ``rows`` together is within the session's broadcast threshold."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
