@@ -1,5 +1,7 @@
 """Column references that are safe for names with dots, spaces or back quotes."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,16 @@ def quoted(name: str) -> str:
 def column(value: ColumnOrName) -> Column:
     """The top-level column with exactly this name; a ``Column`` passes through."""
     return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
+def distinct_names(names: Collection[str]) -> list[str]:
+    """Number the names that differ only in case, which Spark cannot tell apart: ``vlan``, ``VLAN_2``."""
+    given, taken, renamed = {name.lower() for name in names}, set(), {}
+    for name in sorted(names, reverse=True):
+        new, number = name, 1
+        while new.lower() in taken or (number > 1 and new.lower() in given):
+            number += 1
+            new = f"{name}_{number}"
+        taken.add(new.lower())
+        renamed[name] = new
+    return [renamed[name] for name in names]

@@ -4,6 +4,7 @@ No table is broadcast on trust: either the files behind it are small, or its siz
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,30 @@ MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute ``rows`` once, and mark them for broadcast only if their measured size allows it.
+@dataclass(frozen=True)
+class MeasuredTable:
+    """Rows that were computed once, and whether their measured size lets them be broadcast.
 
     Use it for a small table derived from a large one. The planner would size it by its source and
     start to shuffle the other side of the join before learning that it need not.
     """
-    stored, size = _measured(rows)
-    return F.broadcast(stored) if size <= max_bytes else stored
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, max_bytes: int | None = None) -> "MeasuredTable":
+        stored, measured = materialize_measured(rows, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+        return cls(stored, (measured["size"] or 0) <= (BROADCAST_BYTES if max_bytes is None else max_bytes))
+
+    def where(self, condition: Column) -> "MeasuredTable":
+        return replace(self, rows=self.rows.where(condition))
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """The rows of a :class:`MeasuredTable`, marked for broadcast if it is small."""
+    table = MeasuredTable.of(rows, max_bytes)
+    return F.broadcast(table.rows) if table.is_small else table.rows
 
 
 def sampled_key_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -48,7 +65,7 @@ def hot_key_test(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | Non
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | MeasuredTable,
     on: Sequence[str],
     how: str = "left",
     key_counts: DataFrame | None = None,
@@ -60,10 +77,19 @@ def lookup(
     bytes, and so overlooks a great many copies of one row. ``key_counts`` stands in for the
     :func:`sampled_key_counts` of rows that are costly or a stream; it never affects the result.
     """
-    _check_join_type(how)
-    if _is_small(table):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
+    if isinstance(table, MeasuredTable):
+        if table.is_small:
+            return rows.join(F.broadcast(table.rows), list(on), how)
+        table = table.rows
+    elif _is_small(table):
         return rows.join(table, list(on), how)
-    return _shuffled_join(rows, table, on, how, key_counts)
+    # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
+    table = table.hint("merge")
+    nothing_to_sample = key_counts is None if rows.isStreaming else _is_small(rows)
+    is_hot = None if nothing_to_sample else hot_key_test(rows, on, key_counts)
+    return rows.join(table, list(on), how) if is_hot is None else _salted_join(rows, table, on, how, is_hot)
 
 
 def lookup_measured(
@@ -77,11 +103,7 @@ def lookup_measured(
 
     Ten rows that sum up a large table are thus broadcast, and ``rows`` are not shuffled for them.
     """
-    _check_join_type(how)
-    stored, size = _measured(table)
-    if size <= _broadcast_threshold(rows):
-        return rows.join(F.broadcast(stored), list(on), how)
-    return _shuffled_join(rows, stored, on, how, key_counts)
+    return lookup(rows, MeasuredTable.of(table, _broadcast_threshold(rows)), on, how, key_counts)
 
 
 def natural_left_join(
@@ -111,27 +133,6 @@ def lookup_replace(
     return joined.withColumns(results).drop("_entry")
 
 
-def _check_join_type(how: str) -> None:
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup keeps or filters rows, so it cannot be a {how} join")
-
-
-def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    stored, measured = materialize_measured(rows, size=size)
-    return stored, measured["size"] or 0
-
-
-def _shuffled_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, key_counts: DataFrame | None
-) -> DataFrame:
-    # The planner scales compressed sizes by the columns in use, and would broadcast millions of keys.
-    table = table.hint("merge")
-    nothing_to_sample = key_counts is None if rows.isStreaming else _is_small(rows)
-    is_hot = None if nothing_to_sample else hot_key_test(rows, on, key_counts)
-    return rows.join(table, list(on), how) if is_hot is None else _salted_join(rows, table, on, how, is_hot)
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column
 ) -> DataFrame:

@@ -54,7 +54,7 @@ def csv_projected_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_conformed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten trip columns, found in each file by its own header."""
     trips = read_conformed_trips(read_line_table(spark, data_dir, "trip_file_lines"))
-    trips.log_rejected()
+    trips.report_rejected()
     return trips.rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.names import ColumnOrName, column, quoted
 from millrace.functions.parsing import ALL_DATE_FORMATS, parse_sql
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import MeasuredTable, lookup
 from millrace.schemas import Schema
 from millrace.sources.text import TextFiles
 from millrace.storage.commits import published, publishing
@@ -61,7 +61,7 @@ def read_by_position(
 
 def header_layouts(
     files: TextFiles, names: Iterable[str], separator: str, normalize: Normalizer | None = None
-) -> DataFrame:
+) -> MeasuredTable:
     """Where each file keeps the wanted columns.
 
     Gives ``file_path``; ``positions``, the 0-based first position of each name or -1; and the
@@ -70,7 +70,7 @@ def header_layouts(
     found, wanted = F.col("found"), F.lit(list(names)).cast("array<string>")
     positions = F.transform(wanted, lambda name: F.array_position(found, name).cast("int") - 1)
     repeated = F.filter(wanted, lambda name: F.size(F.array_remove(found, name)) < F.size(found) - 1)
-    return broadcast_if_small(
+    return MeasuredTable.of(
         files.headers.withColumn("found", _header_names(separator, normalize)).select(
             "file_path",
             positions.alias("positions"),
@@ -82,7 +82,7 @@ def header_layouts(
 
 def read_by_layout(
     lines: DataFrame,
-    layouts: DataFrame,
+    layouts: MeasuredTable,
     schema: Schema,
     separator: str,
     date_formats: Sequence[str] = ALL_DATE_FORMATS,
@@ -90,14 +90,15 @@ def read_by_layout(
 ) -> DataFrame:
     """One typed row per line of the files in ``layouts``, each read by its own column order.
 
-    Files of any number of different layouts are read in one scan.
+    Files of any number of different layouts are read in one scan. If there are too many files to
+    broadcast their layouts, the lines of the long ones are salted.
     """
     typed = [
         f"{parse_sql(f'get(_fields, positions[{index}])', data_type, date_formats)}"
         f" AS {quoted(name)}"
         for index, (name, data_type) in enumerate(schema.items())
     ]
-    return _with_fields(lines.join(layouts, "file_path"), separator).selectExpr(*keep, *typed)
+    return _with_fields(lookup(lines, layouts, ["file_path"], "inner"), separator).selectExpr(*keep, *typed)
 
 
 def column_names(

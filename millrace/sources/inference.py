@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.parsing import DECIMAL, matches_sql, parse_sql
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import MeasuredTable, lookup
 from millrace.sources.delimited import (
     MAX_COLUMNS,
     evaluated_once,
@@ -40,7 +40,7 @@ def infer_schemas(files: TextFiles, separator: str = ",") -> DataFrame:
         f" WHEN {parse_sql('value', 'timestamp_ntz')} IS NOT NULL THEN {_TIMESTAMP}"
         " ELSE 0 END"
     )
-    headers = broadcast_if_small(files.headers)
+    headers = _measured_headers(files, separator)
     values = (
         _data_lines(files.lines, headers, separator)
         .select("file_path", F.posexplode("fields").alias("position", "value"))
@@ -48,7 +48,7 @@ def infer_schemas(files: TextFiles, separator: str = ",") -> DataFrame:
         .groupBy("file_path", "position", "types")
         .count()
     )
-    names = headers.select(
+    names = headers.rows.select(
         "file_path", F.posexplode(split_fields("header", separator)).alias("position", "name")
     )
     filled = F.col("types").isNotNull()
@@ -97,15 +97,18 @@ def read_inferred(files: TextFiles, file_path: str | None = None, separator: str
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"the headers use more than {MAX_COLUMNS} different names")
     schema = {found.name: _WIDEST.get(frozenset(found.types), "string") for found in columns}
-    lines = _data_lines(files.lines, broadcast_if_small(files.headers), separator)
+    lines = _data_lines(files.lines, _measured_headers(files, separator), separator)
     layouts = header_layouts(files, schema, separator, plain_name)
     return read_by_layout(lines, layouts, schema, separator)
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame, separator: str) -> DataFrame:
-    widths = headers.withColumn("width", F.size(split_fields("header", separator)))
+def _measured_headers(files: TextFiles, separator: str) -> MeasuredTable:
+    return MeasuredTable.of(files.headers.withColumn("width", F.size(split_fields("header", separator))))
+
+
+def _data_lines(lines: DataFrame, headers: MeasuredTable, separator: str) -> DataFrame:
     return (
-        lines.join(widths, "file_path")
+        lookup(lines, headers, ["file_path"], "inner")
         .where(F.col("line_text") != F.col("header"))
         .withColumn("fields", evaluated_once(split_fields("line_text", separator)))
         .where(F.size("fields") == F.col("width"))

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.names import distinct_names
 from millrace.functions.parsing import ISO_DATE_FORMAT
 from millrace.sources.delimited import column_names, header_layouts, read_by_layout, schema_by_rule
 from millrace.sources.text import TextFiles
@@ -36,8 +37,9 @@ def read_by_header_rule(
 ) -> DataFrame:
     """Read each file by its own header, typing the columns by :func:`schema_by_rule`.
 
-    Dots in names become underscores. Without ``columns``, every column of any file is returned.
-    A column that a file lacks is null, and lines that start with ``#`` are comments.
+    Dots in names become underscores. Without ``columns``, every column of any file is returned, and
+    names that differ only in case are numbered. A column that a file lacks is null, and lines that start
+    with ``#`` are comments.
     """
     schema = schema_by_rule(
         column_names(files, separator, _undotted) if columns is None else columns,
@@ -46,7 +48,8 @@ def read_by_header_rule(
     )
     layouts = header_layouts(files, schema, separator, _undotted)
     lines = files.lines.where(~F.col("line_text").startswith("#"))
-    return read_by_layout(lines, layouts, schema, separator, ISO_DATE_FORMAT)
+    renamed = dict(zip(distinct_names(schema), schema.values()))
+    return read_by_layout(lines, layouts, renamed, separator, ISO_DATE_FORMAT)
 
 
 def read_flow_logs(

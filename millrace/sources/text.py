@@ -1,8 +1,10 @@
 """Landed text files as tables of lines, whether they lie in a folder or in a line archive."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,69 +12,55 @@ from millrace.storage.folder import Folder
 
 FILES_PER_BATCH = 10_000
 
-# Spark's CSV reader is the one splittable source that drops each file's header. With a separator
-# that no line can hold and no quoting, it returns whole lines.
-WHOLE_LINES = {"sep": "\n", "quote": "", "recursiveFileLookup": "true"}
-LINE_SCHEMA = "line_text string"
-
 
 @dataclass(frozen=True)
 class TextFiles:
-    """A set of text files. All four tables are lazy, so a reader pays only for those it uses.
+    """A set of text files. Every table is lazy, so a reader pays only for those it uses.
 
     Attributes:
         paths: ``file_path`` of every file, relative to the folder.
-        headers: ``file_path`` and ``header``, for the files that have one.
-        lines: ``file_path`` and ``line_text`` of the other lines that are not blank.
-        all_lines: these and the lines that hold only white space, told apart by ``blank``.
+        scan: ``file_path`` and ``line_text`` of every line; only lines ``at_start`` can be headers.
+        find_headers: leaves ``at_start`` set on line 1 of each file alone.
     """
 
     paths: DataFrame
-    headers: DataFrame
-    lines: DataFrame
-    all_lines: DataFrame
+    scan: DataFrame
+    find_headers: Callable[[DataFrame], DataFrame] = lambda scan: scan
 
     @classmethod
     def from_lines(cls, archive: DataFrame, header: bool = True) -> "TextFiles":
         """Files kept as rows of ``file_path``, ``line_no`` (from 1) and ``line_text``."""
-        is_header = F.col("line_no") == 1 if header else F.lit(False)
-        later = archive.where(~is_header).select("file_path", "line_text")
-        # Nearly every line is settled by its first byte, which spares decoding it for the pattern.
-        filled = (F.col("line_text") >= "!") | F.col("line_text").rlike(r"\S")
-        return cls(
-            archive.select("file_path").distinct(),
-            archive.where(is_header).select("file_path", F.col("line_text").alias("header")),
-            later.where(filled),
-            later.withColumn("blank", ~filled),
-        )
+        at_start = (F.lit(header) & (F.col("line_no") == 1)).alias("at_start")
+        return cls(archive.select("file_path").distinct(), archive.select("file_path", "line_text", at_start))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, header: bool = True) -> "TextFiles":
-        """All files below ``folder``, or one file. Blank lines before a header are passed over."""
-        file_path = relative_path(Folder(spark, folder)).alias("file_path")
+        """All files below ``folder``, or one file. The header is the physical line 1, even if blank."""
+        file_path = relative_path(Folder(spark, folder))
         listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-        text = spark.read.text(str(folder), recursiveFileLookup=True)
-        body = spark.read.load(str(folder), "csv", LINE_SCHEMA, header=header, **WHOLE_LINES)
-        filled = (F.col("value") >= "!") | F.col("value").rlike(r"[^\x00-\x20]")
-        headers = (
-            text.where(F.lit(header) & filled & (F.col("_metadata.file_block_start") == 0))
-            .select(file_path, "value", F.monotonically_increasing_id().alias("position"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "position").alias("header"))
-        )
-        lines = body.select(file_path, "line_text")
-        blank_lines = text.where(~filled).select(file_path, "value", F.lit(True))
-        all_lines = lines.withColumn("blank", F.lit(False)).union(blank_lines)
-        return cls(listing.select(file_path), headers, lines, all_lines)
+        scan = _scan(spark.read.text(str(folder), recursiveFileLookup=True), file_path, header)
+        paths = listing.select(file_path.alias("file_path"))
+        return cls(paths, scan, _first_lines) if header else cls(paths, scan)
+
+    @property
+    def headers(self) -> DataFrame:
+        """``file_path`` and ``header``, for the files that have one."""
+        first = self.find_headers(self.scan.where("at_start")).where("at_start")
+        return first.select("file_path", F.col("line_text").alias("header"))
+
+    @property
+    def all_lines(self) -> DataFrame:
+        """``file_path`` and ``line_text`` of the other lines; ``blank`` ones hold only white space."""
+        return _later_lines(self.find_headers(self.scan))
+
+    @property
+    def lines(self) -> DataFrame:
+        """The data lines: those of :attr:`all_lines` that are not blank."""
+        return self.all_lines.where("NOT blank").drop("blank")
 
     def where(self, condition: Column) -> "TextFiles":
         """The files whose ``file_path`` meets the condition. The others are never opened."""
-        return TextFiles(
-            self.paths.where(condition),
-            self.headers.where(condition),
-            self.lines.where(condition),
-            self.all_lines.where(condition),
-        )
+        return replace(self, paths=self.paths.where(condition), scan=self.scan.where(condition))
 
     def new_batches(
         self, seen: DataFrame, max_files: int | None = None, batch_size: int = FILES_PER_BATCH
@@ -107,10 +95,11 @@ def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, header: bool = True
 ) -> DataFrame:
     """``line_text`` of the data lines of every file that lands below ``folder``, as a stream."""
-    reader = spark.readStream.options(header=header, **WHOLE_LINES)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder), "csv", LINE_SCHEMA)
+    scan = _scan(reader.text(str(folder), recursiveFileLookup=True), F.col("_metadata.file_path"), header)
+    return _later_lines(_first_lines(scan) if header else scan).where("NOT blank").select("line_text")
 
 
 def relative_path(folder: Folder) -> Column:
@@ -123,3 +112,32 @@ def relative_path(folder: Folder) -> Column:
         .when(decoded == root, root.rpartition("/")[2])
         .otherwise(F.substr(decoded, F.lit(len(root.rstrip("/")) + 2)))
     )
+
+
+def _scan(text: DataFrame, file_path: Column, header: bool) -> DataFrame:
+    in_first_split = F.lit(header) & (F.col("_metadata.file_block_start") == 0)
+    return text.select(file_path, "value", in_first_split).toDF("file_path", "line_text", "at_start")
+
+
+def _first_lines(scan: DataFrame) -> DataFrame:
+    """Line 1 is where a task moves on to the first split of another file.
+
+    No column expression can see the row before, and Spark's CSV reader takes the first line that is not
+    blank for the header. So Arrow compares neighboring paths, which keeps files splittable.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in filter(len, batches):
+            opened = pc.if_else(batch["at_start"], batch["file_path"], "")
+            before = pa.concat_arrays([pa.array([last], opened.type), opened[:-1]])
+            last = opened[-1].as_py()
+            yield batch.set_column(2, "at_start", pc.and_(batch["at_start"], pc.not_equal(opened, before)))
+
+    return scan.mapInArrow(mark, "file_path string, line_text string, at_start boolean")
+
+
+def _later_lines(marked: DataFrame) -> DataFrame:
+    # Nearly every line is settled by its first byte, which spares decoding it for the pattern.
+    filled = (F.col("line_text") >= "!") | F.col("line_text").rlike(r"\S")
+    return marked.where("NOT at_start").select("file_path", "line_text", (~filled).alias("blank"))

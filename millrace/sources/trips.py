@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace import schemas
 from millrace.operators.cleaning import fill_numbers
+from millrace.operators.profile import RowCounter
 from millrace.sources.delimited import header_layouts, plain_name, read_by_layout, read_by_position
 from millrace.sources.text import TextFiles
+from millrace.storage.commits import publish_table, published
+from millrace.storage.scratch import report_path
 
 log = logging.getLogger(__name__)
 
@@ -28,10 +31,15 @@ class ConformedTrips:
     accepted: DataFrame
     rejected: DataFrame
 
-    def log_rejected(self, most: int = 20) -> None:
-        """Warn about the first rejected files; ``rejected`` lists them all."""
-        for file in self.rejected.orderBy("file_path").take(most):
-            log.warning("rejected %s: lacks %s, repeats %s", *file)
+    def report_rejected(self, output: str | None = None) -> str:
+        """Publish all of ``rejected``, warn if it has rows, and return the folder of its Parquet files."""
+        spark, files = self.rejected.sparkSession, RowCounter()
+        output = output or report_path(spark, "rejected-trip-files")
+        publish_table(files.watch(self.rejected), output)
+        folder = published(spark, output)
+        if files.count:
+            log.warning("rejected %d trip files; all are listed in %s", files.count, folder)
+        return folder
 
 
 def choose_months(files: TextFiles, months: Months | None) -> TextFiles:
@@ -65,7 +73,8 @@ def read_conformed_trips(
     """Read files whose headers differ in spelling, order and width into one table.
 
     Header names are trimmed, put in lower case and translated by ``aliases``. A file that does not
-    name each required column exactly once is rejected. Numbers that do not read become -1.
+    name each required column exactly once is rejected; one without a line 1 lacks them all. Numbers that
+    do not read become -1.
     """
 
     def canonical(name: Column) -> Column:
@@ -76,6 +85,11 @@ def read_conformed_trips(
 
     layouts = header_layouts(files, required, SEPARATOR, canonical)
     usable = F.size("missing") + F.size("repeated") == 0
-    accepted, rejected = layouts.where(usable), layouts.where(~usable).drop("positions")
+    accepted = layouts.where(usable)
+    verdicts = files.paths.join(layouts.rows, "file_path", "left").select(
+        "file_path",
+        F.coalesce("missing", F.lit(list(required))).alias("missing"),
+        F.coalesce("repeated", F.array()).alias("repeated"),
+    )
     rows = read_by_layout(files.lines, accepted, required, SEPARATOR, keep=keep)
-    return ConformedTrips(fill_numbers(rows), accepted.select("file_path"), rejected)
+    return ConformedTrips(fill_numbers(rows), accepted.rows.select("file_path"), verdicts.where(~usable))

@@ -40,6 +40,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def report_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that outlasts the application, for a report that was given no folder."""
+    return f"{checkpoint_root(spark)}/reports/{purpose}-{uuid.uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made in the block when it ends, so that repeated work piles up none."""
@@ -51,13 +56,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a Parquet table.
 
     This cuts the lineage like a checkpoint. In addition, later readers prune columns, and the
-    planner sees the table's true size when it chooses how to join it.
+    planner sees the table's true size when it chooses how to join it. Give a ``scratch_path`` from before
+    a :func:`scratch_scope` for the one table that is to outlive it.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    path = path or scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

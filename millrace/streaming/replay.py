@@ -7,12 +7,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.sources.tables import stream_table
-from millrace.sources.text import TextFiles, stream_lines
+from millrace.sources.text import stream_lines
 from millrace.storage.scratch import scratch_path
 
 BATCHES = 3
+LINES_PER_FILE = 1_000_000
 
 
 def replay_table(
@@ -20,21 +22,34 @@ def replay_table(
 ) -> DataFrame:
     """An unpartitioned Parquet table as a stream. One with too few files is first copied to more."""
     rows = spark.read.parquet(path).select(*columns)
-    files = len(rows.inputFiles())
-    if files < batches:
-        path, files = _land(rows, "parquet", batches)
-    return stream_table(spark, path, rows.schema, math.ceil(files / batches))
+    if len(rows.inputFiles()) < batches:
+        path = scratch_path(spark, "replay")
+        rows.write.save(path, "parquet", maxRecordsPerFile=math.ceil(rows.count() / batches))
+    return stream_table(spark, path, rows.schema, _files_per_batch(spark, path, batches))
 
 
-def replay_lines(files: TextFiles, batches: int = BATCHES) -> DataFrame:
-    """The data lines of archived files, landed as text parts and read as a stream."""
-    folder, parts = _land(files.lines.select("line_text"), "text", batches)
-    return stream_lines(files.lines.sparkSession, folder, math.ceil(parts / batches), header=False)
+def replay_lines(archive: DataFrame, batches: int = BATCHES, max_lines: int = LINES_PER_FILE) -> DataFrame:
+    """The files of a line archive, landed as text with their headers and blank lines, as a stream.
 
-
-def _land(rows: DataFrame, file_format: str, parts: int) -> tuple[str, int]:
-    """Write the rows as ``parts`` files or more, without a shuffle; return folder and file count."""
-    spark = rows.sparkSession
+    So that no task writes much, a file of over ``max_lines`` lands as several that each repeat its line 1.
+    """
+    spark, file = archive.sparkSession, ["file_path", "part"]
     folder = scratch_path(spark, "replay")
-    rows.write.save(folder, file_format, maxRecordsPerFile=math.ceil(rows.count() / parts))
-    return folder, len(spark.read.load(folder, "binaryFile").inputFiles())
+    lines = archive.withColumn("part", F.floor((F.col("line_no") - 1) / max_lines))
+    headers = archive.where("line_no = 1").select("file_path", "line_text")
+    first = lines.select(file).distinct().join(headers, "file_path", "left").fillna("", "line_text")
+    landed = (
+        lines.where("line_no > 1")
+        .select(*file, "line_text", "line_no")
+        .union(first.withColumn("line_no", F.lit(1)))
+        .withColumn("file", F.md5(F.concat_ws("/", *file)))
+        .repartition("file")
+        .sortWithinPartitions("file", "line_no")
+    )
+    landed.select("file", "line_text").write.partitionBy("file").text(folder)
+    return stream_lines(spark, folder, _files_per_batch(spark, folder, batches))
+
+
+def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return math.ceil(len(listing.inputFiles()) / batches)

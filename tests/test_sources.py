@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from millrace.sources import inference, loans, network, trips
 from millrace.sources.delimited import read_csv, read_uniform_csv, write_csv
 from millrace.sources.matrix import read_matrix
-from millrace.sources.text import TextFiles
+from millrace.sources.text import TextFiles, stream_lines
 from millrace.sources.validation import quarantine_lines
+from millrace.streaming.replay import replay_lines
+from millrace.streaming.sinks import append_to_folder
+from tests.odd_rows import ODD_ROWS
 from tests.support import assert_same_rows, settings, text_files, write_files
 
 AWKWARD = {
     "a b/100%+é.csv": ["h1,h2", "1,2", "", '"open,quote', "h1,h2", "#hash", " \t", " x \\", "a\0b"],
     "only-header.csv": ["h"],
+    "blank-first.csv": ["", "1|A", "2|B", "\x01"],
+    "spaces-first.csv": [" ", "", "3|C"],
     "deep/er/long.csv": ["first", *(f"line {number}" for number in range(2000))],
 }
 
@@ -31,6 +36,35 @@ def test_a_folder_reads_like_its_line_archive_even_when_files_are_split(
             assert_same_rows(getattr(files, table), getattr(expected, table))
 
 
+def test_folder_stream_and_archive_agree_on_the_odd_files(spark, tmp_path):
+    landed = dict(AWKWARD)
+    for table in ("loan_file_lines", "trip_file_lines", "flow_file_lines", "matrix_file_lines"):
+        for line in ODD_ROWS[table]:
+            landed.setdefault(line["file_path"], [""] * (line["line_no"] - 1)).append(line["line_text"])
+    folder, expected = write_files(tmp_path / "in", landed), text_files(spark, landed).lines
+    numbered = [(path, at, text) for path, lines in landed.items() for at, text in enumerate(lines, start=1)]
+    archive = spark.createDataFrame(numbered, ["file_path", "line_no", "line_text"])
+    streams = {
+        "direct": stream_lines(spark, folder, files_per_batch=7),
+        "replayed": replay_lines(archive.where("line_no > 1 OR line_text != ''"), max_lines=500),
+    }
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same_rows(TextFiles.from_folder(spark, folder).lines, expected)
+        for name, lines in streams.items():
+            append_to_folder(lines, tmp_path / name).awaitTermination()
+            assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected.select("line_text"))
+
+
+def test_every_rejected_file_is_in_the_stored_report(spark, tmp_path, caplog):
+    landed = {f"{number}.csv": ["fare", "9"] for number in range(30)}
+    files = text_files(spark, landed | {"headless.csv": [None, "1,2"], "good.csv": ["fare,riders"]})
+    result = trips.read_conformed_trips(files, {"riders": "int", "fare": "float"})
+    expected = [*((path, ["riders"], []) for path in landed), ("headless.csv", ["riders", "fare"], [])]
+    folder = result.report_rejected(str(tmp_path))
+    assert_same_rows(spark.read.parquet(folder), expected)
+    assert f"rejected 31 trip files; all are listed in {folder}" in caplog.text
+
+
 def test_files_of_other_periods_are_not_opened(spark, tmp_path):
     landed = {
         "perf/Performance_2000Q1.txt": ["header", "1|01/2000"],
