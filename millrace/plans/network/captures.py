@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import floor_divide
 from millrace.plans.network.endpoints import CATEGORY
 from millrace.plans.network.traffic import HOUR, categorized
-from millrace.sources.pcap import capture_problems, read_capture_folder, read_frames
-from millrace.storage.commits import publish_tables
+from millrace.sources.pcap import decode_captures, read_capture_folder
+from millrace.storage.commits import publishing
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -23,13 +23,21 @@ class PacketExport:
 
 
 def export_packets(spark: SparkSession, captures: DataFrame | str, output: str) -> PacketExport:
-    """Decode a table or a folder of capture files and publish frames and problems together."""
+    """Decode a table or a folder of capture files once, and publish frames and problems together.
+
+    They lie in the subfolders ``kind=packets`` and ``kind=problems``.
+    """
     if not isinstance(captures, DataFrame):
         captures = read_capture_folder(spark, captures)
-    stored = publish_tables(
-        output, packets=read_frames(captures, payload=True), problems=capture_problems(captures)
+    kind = F.when(F.isnull("problem"), "packets").otherwise("problems")
+    decoded = decode_captures(captures, payload=True).withColumn("kind", kind)
+    with publishing(spark, output) as folder:
+        decoded.write.parquet(folder, partitionBy="kind")
+    stored = spark.read.schema(decoded.schema).parquet(folder)
+    return PacketExport(
+        stored.where("kind = 'packets'").drop("file_path", "problem", "kind"),
+        stored.where("kind = 'problems'").select("capture_id", "file_path", "problem"),
     )
-    return PacketExport(**stored)
 
 
 def sender_hours(frames: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ order; the layers are then decoded for a batch of frames at a time with array op
 """
 
 import ipaddress
+import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,6 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from millrace.sources.text import relative_path
 from millrace.storage.folder import Folder
 
+WHOLE_FILE_BYTES = 64 << 20
+CHUNK_BYTES = 8 << 20
+
 # The first four bytes of a capture give its byte order and the ticks per microsecond of its stamps.
 _MAGIC = {
     b"\xa1\xb2\xc3\xd4": (">", 1),
@@ -40,16 +46,49 @@ _FRAMES = pa.schema(
         "payload_bytes": pa.int32(),
     }
 )
+_PROBLEMS = pa.schema({"capture_id": pa.int64(), "file_path": pa.string(), "problem": pa.string()})
 
 
-def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``capture_id``, ``file_path`` and ``content`` of every file (up to 2 GB) below ``folder``.
+def read_capture_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """``capture_id`` and ``file_path`` of every file below ``folder``, with its ``content`` or its ``uri``.
 
-    The id is a 64-bit hash of the relative path, so it is the same in every run.
+    Spark loads files of up to ``whole_bytes``. Larger ones, of any size, are later read in chunks through
+    PyArrow's file systems (local, HDFS, S3, GCS, Azure). The id is a 64-bit hash of the relative path,
+    so it is the same in every run.
     """
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    path = relative_path(Folder(spark, folder))
-    return files.select(F.xxhash64(path).alias("capture_id"), path.alias("file_path"), "content")
+    path, is_small = relative_path(Folder(spark, folder)), F.col("length") <= whole_bytes
+    names = F.xxhash64(path).alias("capture_id"), path.alias("file_path")
+    large = files.where(~is_small).select(*names, F.col("_metadata.file_path").alias("uri"))
+    return files.where(is_small).select(*names, "content").unionByName(large, allowMissingColumns=True)
+
+
+def decode_captures(captures: DataFrame, payload: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """In one pass, the rows of :func:`read_frames` and a row for each file that has a ``problem``.
+
+    Such a row has only ``capture_id``, ``file_path`` and the problem: ``not_a_capture``,
+    ``other_link_type`` or ``cut_short``.
+    """
+    frame_schema = _FRAMES.append(pa.field("payload", pa.binary())) if payload else _FRAMES
+    schema = pa.unify_schemas([frame_schema, _PROBLEMS])
+
+    def padded(columns: dict[str, Sequence]) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(columns["capture_id"]), field.type) for field in schema}
+        return pa.record_batch(nulls | columns, schema=schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            problems: list[tuple] = []
+            records = _records(batch, chunk_bytes, problems)
+            while some := list(islice(records, _FRAMES_PER_BATCH)):
+                *stamps, frames = zip(*some)
+                yield padded(dict(zip(schema.names, stamps)) | _layers(frames, payload))
+            if problems:
+                yield padded(dict(zip(_PROBLEMS.names, zip(*problems))))
+
+    uri = F.col("uri") if "uri" in captures.columns else F.lit(None).cast("string")
+    files = captures.select("capture_id", "file_path", "content", uri.alias("uri"))
+    return files.mapInArrow(decode, from_arrow_schema(schema))
 
 
 def read_frames(captures: DataFrame, payload: bool = False) -> DataFrame:
@@ -59,62 +98,56 @@ def read_frames(captures: DataFrame, payload: bool = False) -> DataFrame:
     short or declares an impossible length gives nulls for its layer and the deeper ones.
     ``payload`` adds the captured bytes after the transport header.
     """
-    schema = _FRAMES.append(pa.field("payload", pa.binary())) if payload else _FRAMES
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (capture_id, frame_no, *record)
-            for batch in batches
-            for capture_id, content in zip(batch["capture_id"].to_pylist(), batch["content"])
-            for frame_no, record in enumerate(_Capture(content.as_py()), start=1)
-        )
-        while chunk := list(islice(records, _FRAMES_PER_BATCH)):
-            *stamps, frames = zip(*chunk)
-            columns = dict(zip(schema.names, stamps)) | _layers(frames, payload)
-            yield pa.record_batch(columns, schema=schema)
-
-    return captures.select("capture_id", "content").mapInArrow(decode, from_arrow_schema(schema))
-
-
-def capture_problems(captures: DataFrame) -> DataFrame:
-    """The files whose ``problem`` is ``not_a_capture``, ``other_link_type`` or ``cut_short``."""
-
-    def problems(contents: pa.Array) -> pa.Array:
-        return pa.array([_Capture(file.as_py()).check() for file in contents], pa.string())
-
-    # Marking it nondeterministic stops the filter from walking every file a second time.
-    problem = F.arrow_udf(problems, "string").asNondeterministic()("content").alias("problem")
-    return captures.select("capture_id", "file_path", problem).dropna(subset="problem")
-
-
-class _Capture:
-    """Iterates over the time, wire length and bytes of the complete records of one file."""
-
-    def __init__(self, content: bytes | None):
-        self._content, self._problem = content or b"", None
-
-    def check(self) -> str | None:
-        for _ in self:
-            pass
-        return self._problem
-
-    def __iter__(self) -> Iterator[tuple[int, int, bytes]]:
-        content = self._content
-        order, ticks = _MAGIC.get(content[:4], (None, None))
-        if order is None:
-            self._problem = "not_a_capture"
-        elif len(content) < _FILE_HEADER:
-            self._problem = "cut_short"
-        elif struct.unpack_from(order + "I", content, 20)[0] & 0xFFFF != _ETHERNET_LINK:
-            self._problem = "other_link_type"
-        else:
-            header, offset = struct.Struct(order + "IIII"), _FILE_HEADER
-            while (start := offset + header.size) <= len(content):
-                seconds, fraction, captured, wire_length = header.unpack_from(content, offset)
-                offset = start + captured
-                if offset <= len(content):
-                    yield seconds * 10**6 + fraction // ticks, wire_length, content[start:offset]
-            self._problem = None if offset == len(content) else "cut_short"
+    return decode_captures(captures, payload).where(F.isnull("problem")).drop("file_path", "problem")
+
+
+class _Damaged(Exception):
+    """A file cannot be read any further; the message is its problem."""
+
+
+def _records(files: pa.RecordBatch, chunk_bytes: int, problems: list[tuple]) -> Iterator[tuple]:
+    """Capture, number, time, wire length and bytes of each record. Damaged files go to ``problems``."""
+    for capture_id, file_path, content, uri in zip(*files.columns):
+        capture_id = capture_id.as_py()
+        try:
+            with _open(content, uri.as_py()) as file:
+                for frame_no, record in enumerate(_walk(file, chunk_bytes), start=1):
+                    yield capture_id, frame_no, *record
+        except _Damaged as damage:
+            problems.append((capture_id, file_path.as_py(), str(damage)))
+
+
+def _open(content: pa.BinaryScalar, uri: str | None) -> pa.NativeFile:
+    if uri is None:
+        return pa.BufferReader(content.as_buffer() or b"")
+    system, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+    return system.open_input_file(path)
+
+
+def _walk(file: pa.NativeFile, chunk_bytes: int) -> Iterator[tuple[int, int, bytes]]:
+    """The complete records of one file, of which about one chunk is held at a time."""
+    opening = file.read(_FILE_HEADER)
+    if opening[:4] not in _MAGIC:
+        raise _Damaged("not_a_capture")
+    if len(opening) < _FILE_HEADER:
+        raise _Damaged("cut_short")
+    order, ticks = _MAGIC[opening[:4]]
+    if struct.unpack_from(order + "I", opening, 20)[0] & 0xFFFF != _ETHERNET_LINK:
+        raise _Damaged("other_link_type")
+    header, unread, chunk = struct.Struct(order + "IIII"), file.size() - _FILE_HEADER, b""
+    missing = header.size
+    while missing <= unread and (more := file.read(min(max(chunk_bytes, missing), unread))):
+        chunk, offset, unread, missing = chunk + more, 0, unread - len(more), 1
+        while (start := offset + header.size) <= len(chunk):
+            seconds, fraction, captured, wire_length = header.unpack_from(chunk, offset)
+            if start + captured > len(chunk):
+                missing = start + captured - len(chunk)
+                break
+            offset = start + captured
+            yield seconds * 10**6 + fraction // ticks, wire_length, chunk[start:offset]
+        chunk = chunk[offset:]
+    if chunk or unread:
+        raise _Damaged("cut_short")
 
 
 class _Headers:

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from millrace.plans.network import captures, queries
-from millrace.sources.pcap import read_frames
+from millrace.sources.pcap import decode_captures, read_capture_folder, read_frames
 from millrace.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -124,6 +124,22 @@ def test_a_folder_gives_payloads_and_a_list_of_damaged_files(spark, tmp_path):
     assert_same_rows(result.problems.drop("capture_id"), problems)
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 17, 100])
+def test_large_files_are_read_in_chunks(spark, tmp_path, chunk_bytes):
+    good = capture([ipv4(17, udp(b"x" * size)) for size in range(40)] + [b""])
+    endless = good + struct.pack("<IIII", 0, 0, 2**32 - 1, 0) + good
+    files = {"a b%+é": good, "cut": good[:-1], "endless": endless, "small": capture([b"x"])}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    listed = read_capture_folder(spark, str(tmp_path), whole_bytes=100)
+    assert [file.file_path for file in listed.dropna(subset="content").collect()] == ["small"]
+    decoded = decode_captures(listed, chunk_bytes=chunk_bytes)
+    frames = [row for file in listed.collect() for row in decode_file(file.capture_id, files[file.file_path])]
+    assert_same_rows(decoded.where("problem IS NULL").drop("file_path", "problem"), frames)
+    problems = decoded.select("file_path", "problem").dropna()
+    assert_same_rows(problems, [("cut", "cut_short"), ("endless", "cut_short")])
+
+
 def test_hourly_traffic_counts_senders(spark, odd_dir, stored_frames):
     labels = dict(read_table(spark, odd_dir, "device_labels").select("mac", "category_id").collect())
     sizes = defaultdict(list)
