@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.calendar import first_day_of_index, month_index
 from millrace.operators.cleaning import nans_to_null
-from millrace.operators.joins import lookup
+from millrace.operators.copies import row_hash
 from millrace.operators.panel import MONTH
 from millrace.plans.loans.delinquency import LOAN, PERIOD, reports_of
 from millrace.plans.loans.labels import loan_months, outlook
-from millrace.storage.scratch import materialize
+from millrace.storage.scratch import materialize, materialize_counted, materialize_measured
 from millrace.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -36,16 +36,8 @@ class ReportTable:
     def merge(self, landed: DataFrame) -> MergeCounts:
         """Upsert a delivery in one commit. Only its own rows are written."""
         landed = materialize(self._prepared(landed, "landed"))
-        months = landed.select(LOAN, MONTH, F.lit(True).alias("new"))
-        if self._table.exists():
-            months = months.union(self._table.read().select(LOAN, MONTH, F.lit(False)))
-        total, replaced = (
-            months.groupBy(LOAN, MONTH)
-            .agg(F.max("new").alias("landed"), F.max(~F.col("new")).alias("stored"))
-            .where("landed")
-            .agg(F.count("*"), F.count_if("stored"))
-            .first()
-        )
+        months, total = materialize_counted(landed.select(LOAN, MONTH).distinct())
+        replaced = self._table.known_keys(months).count() if self._table.exists() else 0
         self._table.write(landed)
         log.info("replaced %d loan months and added %d", replaced, total - replaced)
         return MergeCounts(replaced, total - replaced)
@@ -68,20 +60,27 @@ class LabelTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=[LOAN])
+        self._table = StoredTable(spark, path, key=[LOAN], sort_by=LOAN)
 
     def create(self, performance: DataFrame) -> None:
         labelled = loan_months(performance).withColumns(outlook())
         self._table.replace(labelled.withColumn("change_kind", F.lit("same")))
 
     def refresh(self, landed: DataFrame) -> None:
-        """Relabel the loans with landed reports, whose months replace the stored ones."""
+        """Relabel the loans with landed reports, whose months replace the stored ones.
+
+        A repeat of the latest delivery changes nothing, so a rerun keeps what ``change_kind`` says.
+        """
         if not self._table.exists():
             self.create(landed.limit(0))
+        months = loan_months(landed)
+        months, seen = materialize_measured(months, digest=F.bit_xor(row_hash(*map(F.col, months.columns))))
+        if (delivery := str(seen["digest"])) == self._table.last_delivery():
+            return
         labels = outlook()
         facts = F.struct("worst_status", "lowest_balance")
-        new = materialize(loan_months(landed)).select(LOAN, MONTH, facts.alias("new"))
-        affected = lookup(self._table.read(), new.select(LOAN).distinct(), [LOAN], "left_semi")
+        new = months.select(LOAN, MONTH, facts.alias("new"))
+        affected = self._table.rows_of(new.select(LOAN).distinct())
         old = affected.select(LOAN, MONTH, facts.alias("old"), F.struct(*labels).alias("old_labels"))
         change_kind = (
             F.when(F.col("old").isNull(), "new")
@@ -94,7 +93,8 @@ class LabelTable:
             .select(LOAN, MONTH, "facts.*", "old", "old_labels")
             .withColumns(labels)
             .withColumn("change_kind", change_kind)
-            .drop("old", "old_labels")
+            .drop("old", "old_labels"),
+            delivery=delivery,
         )
 
     def read(self) -> DataFrame:

@@ -57,18 +57,14 @@ def ends_of(flows: DataFrame) -> DataFrame:
     return explode_roles(flows, roles, "side")
 
 
-def endpoint_rows(flows: DataFrame, labels: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Both ends of every flow with their labels. Splitting first needs one join instead of two.
+def endpoint_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Both ends of every flow with their labels. Splitting first needs one join instead of two."""
+    return lookup(ends_of(flows), labels, ["mac"]).select("uid", "side", *ENDPOINT_COLUMNS)
 
-    A stream cannot be sampled for busy addresses; earlier flows in ``history`` can point them out.
-    """
-    counts = None if history is None else sampled_key_counts(ends_of(history), ["mac"])
-    return lookup(ends_of(flows), labels, ["mac"], key_counts=counts).select("uid", "side", *ENDPOINT_COLUMNS)
 
-
-def known_endpoint_rows(flows: DataFrame, labels: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The ends, of a table or a stream, whose device has a category; missing names are ``none``."""
-    known = endpoint_rows(flows, labels, history).where(F.col(CATEGORY).isNotNull())
+def known_endpoint_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ends whose device has a category; missing names are ``none``."""
+    known = endpoint_rows(flows, labels).where(F.col(CATEGORY).isNotNull())
     return fill_constants(known, LABEL_DEFAULTS)
 
 

@@ -24,6 +24,7 @@ class Commit:
     ledgers: list[str] = field(default_factory=list)
     schema: dict | None = None
     last_batch: int = -1
+    last_delivery: str | None = None
 
 
 class CommitLog:

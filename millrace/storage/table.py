@@ -1,28 +1,32 @@
 """A Parquet table that takes appends and upserts exactly once."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.joins import lookup
+from millrace.operators.joins import lookup_measured
 from millrace.storage.commits import Commit, CommitLog, new_folder_name
 from millrace.storage.folder import Folder
-from millrace.storage.scratch import materialize, materialize_measured, scratch_scope
+from millrace.storage.scratch import materialize, scratch_scope
 
 LEDGER_SCHEMA = "file_path string, status string"
 _SEGMENT = "stored_segment"
+_KEY_RANGES = 64
 
 
 class StoredTable:
     """Every write adds one folder of Parquet files, so its cost follows the change, not the table.
 
     With a ``key``, the rows of a later write replace all earlier rows of the same key when the
-    table is read; key values must not be null. After ``max_upserts`` such writes they are
-    compacted. Without a key, writes accumulate.
+    table is read; key values must not be null. Without a key, writes accumulate. Beyond ``max_upserts``
+    folders, the small ones are compacted. With ``sort_by``, an integer column of the key, each file holds
+    one range of it, and a search for some keys reads only the row groups around them.
 
-    A write can name the input files or the stream batch that it covers. These are committed
+    A write can name the input files, the stream batch or the delivery that it covers. These are committed
     together with the rows, which lets a restarted job tell what is already in the table.
     """
 
@@ -52,6 +56,10 @@ class StoredTable:
         """The id of the newest stream batch in the table, or -1."""
         return self._log.latest().last_batch
 
+    def last_delivery(self) -> str | None:
+        """The delivery that the newest write named."""
+        return self._log.latest().last_delivery
+
     def ledger(self) -> DataFrame:
         """``file_path`` and ``status`` of every input file that a write has covered."""
         paths = [f"{self.path}/{folder}" for folder in self._log.latest().ledgers]
@@ -64,14 +72,29 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._resolve(commit, commit.folders)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, for a table that has few rows per key."""
+        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(_commit_number().desc()))
+        versions = self._versions_of(keys).withColumn(_SEGMENT, newest)
+        return versions.where(F.col(_SEGMENT) == 1).drop(_SEGMENT)
+
+    def known_keys(self, keys: DataFrame) -> DataFrame:
+        """Those of ``keys`` that the table holds, once each."""
+        return self._versions_of(keys).select(self.key).distinct()
+
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``, forgetting which files it has seen."""
         parent = self._log.latest()
         folders = [self._write_rows(parent, rows)]
-        self._log.commit(parent, folders=folders, ledgers=[], schema=rows.schema.jsonValue())
+        schema = rows.schema.jsonValue()
+        self._log.commit(parent, folders=folders, ledgers=[], schema=schema, last_delivery=None)
 
     def write(
-        self, rows: DataFrame, files: DataFrame | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        files: DataFrame | None = None,
+        batch_id: int | None = None,
+        delivery: str | None = None,
     ) -> None:
         """Upsert ``rows`` by the table's key, or append them if it has none."""
         parent = self._log.latest()
@@ -87,8 +110,9 @@ class StoredTable:
             ledgers=parent.ledgers + ledgers,
             schema=rows.schema.jsonValue(),
             last_batch=parent.last_batch if batch_id is None else batch_id,
+            last_delivery=delivery,
         )
-        if self.key and len(folders) > self._max_upserts:
+        if len(folders) > self._max_upserts:
             self.compact()
 
     def fold(
@@ -100,36 +124,40 @@ class StoredTable:
     ) -> None:
         """Combine partial aggregates, one row per key, with the stored ones and upsert the result.
 
-        ``merges`` gives the aggregate that combines each column outside the key. If the table is
-        sorted by an integer key column (``sort_by``), only the new rows' range of it is read.
+        ``merges`` gives the aggregate that combines each column outside the key.
         """
         with scratch_scope(self._spark):
             self.write(self._folded(partial, merges) if self.exists() else partial, files, batch_id)
 
     def compact(self) -> None:
-        """Merge the later writes into one folder; the first joins them once they near its size."""
+        """Merge the latest folders into one; an earlier folder joins them once they near its size."""
         parent, root = self._log.latest(), Folder(self._spark, self.path)
-        first, *later = map(root.size_of, parent.folders)
-        kept = 1 if later and sum(later) < first / 4 else 0
-        merged = self._write_rows(parent, self._resolve(parent, parent.folders[kept:]))
+        sizes, kept = list(map(root.size_of, parent.folders)), 0
+        while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < sizes[kept] / 4:
+            kept += 1
+        with scratch_scope(self._spark):
+            merged = self._write_rows(parent, self._resolve(parent, parent.folders[kept:]))
         ledgers = [self._write_ledger(parent, self.ledger())] if parent.ledgers else []
         self._log.commit(parent, folders=[*parent.folders[:kept], merged], ledgers=ledgers)
 
     def _folded(self, partial: DataFrame, merges: Mapping[str, Column]) -> DataFrame:
-        stored = self.read()
-        if order := self._sort_by:
-            partial, seen = materialize_measured(partial, low=F.min(order), high=F.max(order))
-            stored = stored.where(F.col(order).between(seen["low"], seen["high"]))
-        else:
-            partial = materialize(partial)
+        partial = materialize(partial)
         return (
-            stored.join(partial, self.key, "left_semi")
+            self.rows_of(partial)
             .unionByName(partial)
             .groupBy(*self.key)
             .agg(*(merge.alias(name) for name, merge in merges.items()))
             .select(partial.columns)
         )
 
+    def _versions_of(self, keys: DataFrame) -> DataFrame:
+        """Every stored row of these keys, replaced ones included. Few keys cost the table no shuffle."""
+        commit = self._log.latest()
+        stored = self._scan(commit, commit.folders)
+        if self._sort_by:
+            stored = stored.where(_near_any(keys, self._sort_by))
+        return lookup_measured(stored, keys.select(self.key), self.key, "left_semi")
+
     def _resolve(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """The rows of ``folders`` that no later one of them replaces."""
         base, *upserts = folders
@@ -137,10 +165,10 @@ class StoredTable:
             return self._scan(commit, folders).drop(_SEGMENT)
         changed = self._scan(commit, upserts)
         newest = changed.groupBy(*self.key).agg(F.max(_commit_number()).alias("_commit"))
-        unchanged = lookup(self._scan(commit, [base]), newest, self.key, "left_anti")
+        unchanged = lookup_measured(self._scan(commit, [base]), newest, self.key, "left_anti")
         if len(upserts) > 1:
             numbered = changed.withColumn("_commit", _commit_number())
-            changed = lookup(numbered, newest, newest.columns, "left_semi").drop("_commit")
+            changed = lookup_measured(numbered, newest, newest.columns, "left_semi").drop("_commit")
         return unchanged.unionByName(changed).select(StructType.fromJson(commit.schema).names)
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
@@ -153,7 +181,8 @@ class StoredTable:
         for name in self.key:
             rows = rows.where(F.col(name).isNotNull() | F.raise_error(f"the key column {name} holds a null"))
         if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, self._sort_by)
+            order = dict.fromkeys([*self._partition_by, self._sort_by, *self.key])
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self._partition_by or None)
         return folder
 
@@ -165,3 +194,14 @@ class StoredTable:
 
 def _commit_number() -> Column:
     return F.substring_index(_SEGMENT, "-", 1).cast("bigint")
+
+
+def _near_any(keys: DataFrame, name: str) -> Column:
+    """A few ranges that hold all values of an integer column, so that one late key widens none."""
+    bounds = F.min(name), F.max(name)
+    low, high = keys.agg(*bounds).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // _KEY_RANGES + 1
+    ranges = keys.groupBy(F.floor(F.col(name) / width)).agg(*bounds).collect()
+    return reduce(or_, (F.col(name).between(first, last) for _, first, last in sorted(ranges)))

@@ -18,6 +18,24 @@ def append_to_folder(rows: DataFrame, output: str, interval: str | None = None)
     return _writer(rows, output, interval).start(str(output), format="parquet")
 
 
+def append_to_table(
+    rows: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    table: StoredTable,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append ``transform`` of each batch, which may look at the batch to plan its work.
+
+    The table records the batch id with the rows, so a replayed batch is skipped.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_batch():
+            table.write(transform(batch), batch_id=batch_id)
+
+    return _writer(rows, table.path, interval).foreachBatch(append).start()
+
+
 def upsert_into_table(
     aggregate: DataFrame, table: StoredTable, state_partitions: int, interval: str | None = None
 ) -> StreamingQuery:

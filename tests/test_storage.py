@@ -93,6 +93,17 @@ def test_small_upserts_are_compacted_without_rewriting_a_large_table(spark, tmp_
     assert_same_rows(table.read().where("key < 3"), [(0, 0), (1, -1), (2, -2)])
 
 
+def test_appends_and_their_ledgers_are_compacted_too(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by=["key"], max_upserts=2)
+    for number in range(5):
+        seen = spark.createDataFrame([(str(number), "loaded")], ["file_path", "status"])
+        table.write(pairs(spark, (1, number), (2, 0)), seen)
+        latest = CommitLog(spark, tmp_path).latest()
+        assert max(len(latest.folders), len(latest.ledgers)) <= 2
+    assert_same_rows(table.read(), [(1, number) for number in range(5)] + [(2, 0)] * 5)
+    assert table.ledger().count() == 5
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
