@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.calendar import first_day_of_index
+from millrace.functions.numbers import nan_to_null
 from millrace.operators import profile
 from millrace.operators.cleaning import inside
-from millrace.operators.panel import MONTH
+from millrace.operators.panel import MONTH, by_month
 from millrace.plans.loans.delinquency import BALANCE, LOAN, PERIOD, STATUS, reports_of
-from millrace.plans.loans.labels import loan_months
 from millrace.plans.trips.features import FIRST_TEST_DAY, PICKUP, TRIP_BOUNDS, valid_trips
 from millrace.plans.trips.reports import fare_measures
 from millrace.sources.tables import read_table
@@ -27,8 +27,15 @@ def group_min_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_multi_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with one row per loan and month: worst status, lowest balance and report count."""
-    months = loan_months(read_table(spark, data_dir, "loan_performance"), reports=F.count("*"))
+    """One row per loan and month: worst status and lowest balance, null if unknown, and report count."""
+    months = by_month(
+        reports_of(read_table(spark, data_dir, "loan_performance")),
+        LOAN,
+        PERIOD,
+        worst_status=F.max(STATUS),
+        lowest_balance=F.min(nan_to_null(BALANCE)),
+        reports=F.count("*"),
+    )
     return months.withColumn(MONTH, first_day_of_index(MONTH)).withColumnRenamed(MONTH, "report_month")
 
 

@@ -93,8 +93,8 @@ SELECT loan_id, min(monthly_reporting_period) AS first_zero
 FROM ({loans.REPORTS}) WHERE balance = 0 GROUP BY loan_id"""
 
 GROUP_MULTI_AGG = f"""
-SELECT loan_id, report_month, max(status) AS worst_status, min(balance) AS lowest_balance,
-       count(*) AS reports
+SELECT loan_id, report_month, max(status) AS worst_status,
+       min(current_actual_upb) FILTER (NOT isnan(current_actual_upb)) AS lowest_balance, count(*) AS reports
 FROM ({loans.REPORTS}) GROUP BY ALL"""
 
 ROW_COUNTS = f"""
