@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from millrace.ml.density.kernels import LINKS, find_links
 from millrace.ml.density.points import FINGERPRINT, PointSet
 from millrace.ml.density.tiles import BLOCK_SIZE, Tiling, block_pair_tiles, probe_tiles, run_tiles
 from millrace.operators.components import FINISH_EDGES, connected_components
+from millrace.operators.joins import lookup, sampled_key_counts
 from millrace.storage.scratch import materialize
 
 NOISE = -1
 
 # A probe compares each point in two blocks, so for exact results it pays off above this many.
 _BLOCKS_WORTH_PROBING = 4
-_NODE = ["graph", "point"]
+_NODE, _PARTNER = ["graph", "point"], ["graph", "partner"]
 
 
 @dataclass(frozen=True)
@@ -52,43 +54,50 @@ class Dbscan:
     def label_points(self, points: PointSet, radii: Sequence[float] | None = None) -> DataFrame:
         """The distinct points with ``cluster_id`` and ``is_core``.
 
-        Several ascending ``radii`` share one search; ``graph`` is the position of a row's radius.
-        Raises ``NotConverged`` rather than return clusters that have not settled.
+        Several ascending ``radii`` share one search unless a region is very dense. ``graph`` is the
+        position of a row's radius. Raises ``NotConverged`` if the clusters do not settle.
         """
         radii = [self.radius] if radii is None else list(radii)
         if not radii or radii[0] <= 0 or radii != sorted(radii):
             raise ValueError(f"radii must be positive and ascending, not {radii}")
         nodes = _for_each_radius(points.points, radii)
-        links = self._links(points, radii)
+        links, proven = self._links(points, radii)
         if self.min_samples <= 2:
-            clusters = self._components(links)
+            clusters = self._components(links, *proven)
             is_core = F.col("component").isNotNull() | (F.col("weight") >= self.min_samples)
             labelled = nodes.join(clusters, _NODE, "left").withColumn("is_core", is_core)
             cluster = F.when(F.col("is_core"), F.coalesce("component", "point"))
         else:
-            labelled = nodes.join(self._cores_and_borders(nodes, materialize(links)), _NODE, "left")
+            labelled = nodes.join(self._cores_and_borders(nodes, materialize(links), proven), _NODE, "left")
             labelled, cluster = labelled.fillna({"is_core": False}), F.col("component")
         return labelled.withColumn("cluster_id", F.coalesce(cluster, F.lit(NOISE))).drop("component")
 
-    def _cores_and_borders(self, nodes: DataFrame, links: DataFrame) -> DataFrame:
-        own = nodes.select(*_NODE, F.col("weight").alias("degree"))
+    def _cores_and_borders(self, nodes: DataFrame, links: DataFrame, proven: list[DataFrame]) -> DataFrame:
+        """A dense region's ``proven`` links all share one partner, so they take part in no join on it."""
+        degrees = [
+            nodes.select(*_NODE, F.col("weight").alias("degree")),
+            links.drop("partner"),
+            *(known.select(*_NODE, F.lit(self.min_samples).alias("degree")) for known in proven),
+        ]
         cores = materialize(
-            own.unionByName(links.drop("partner"))
+            reduce(DataFrame.unionByName, degrees)
             .groupBy(*_NODE)
             .agg(F.sum("degree").alias("degree"))
             .where(F.col("degree") >= self.min_samples)
             .select(*_NODE)
         )
         links = links.where(F.col("point") != F.col("partner"))
-        core_links = links.join(cores, _NODE, "left_semi").join(
-            cores.withColumnRenamed("point", "partner"), ["graph", "partner"], "left_semi"
-        )
-        labelled = cores.join(self._components(core_links), _NODE, "left").withColumn(
+
+        def with_partners(own: DataFrame, table: DataFrame, how: str) -> DataFrame:
+            partners = table.withColumnRenamed("point", "partner")
+            return lookup(own, partners, _PARTNER, how, sampled_key_counts(links, _PARTNER))
+
+        core_links = with_partners(links.join(cores, _NODE, "left_semi"), cores, "left_semi")
+        labelled = cores.join(self._components(core_links, *proven), _NODE, "left").withColumn(
             "component", F.coalesce("component", "point")
         )
         borders = (
-            links.join(cores, _NODE, "left_anti")
-            .join(labelled.withColumnRenamed("point", "partner"), ["graph", "partner"])
+            with_partners(links.join(cores, _NODE, "left_anti"), labelled, "inner")
             .groupBy(*_NODE)
             .agg(F.min("component").alias("component"))
         )
@@ -96,24 +105,33 @@ class Dbscan:
             borders.withColumn("is_core", F.lit(False))
         )
 
-    def _links(self, points: PointSet, radii: list[float]) -> DataFrame:
+    def _links(self, points: PointSet, radii: list[float]) -> tuple[DataFrame, list[DataFrame]]:
+        """The links that tiles find, and tables of those that probes proved to join core points."""
         probe_size = max(self.block_size // 8, 2) if self.tolerance else self.block_size
         tiling = Tiling(points, radii[-1], crowded_above=probe_size)
-        tiles, crowd, known = tiling.ordinary_tiles(), tiling.crowd, None
+        tiles, crowd, proven = tiling.ordinary_tiles(), tiling.crowd, []
         if crowd is not None:
             if self.tolerance or tiling.largest_crowd > _BLOCKS_WORTH_PROBING * self.block_size:
+                if len(radii) > 1:
+                    return self._links_radius_by_radius(points, radii)
                 # A probe only looks for links, so a pair may meet in any cell.
                 probes = probe_tiles(crowd.withColumn("stepped", F.lit(0)), probe_size)
-                found = self._search(probes, points.width, radii[:1])
-                known = self._components(found.where(F.col("degree") > 0))
+                known = self._components(self._search(probes, points.width, radii).where(F.col("degree") > 0))
                 crowd = self._left_to_search(crowd, known)
-            tiles = tiles.unionByName(block_pair_tiles(crowd, self.block_size))
-        links = self._search(tiles, points.width, radii)
-        if known is None:
-            return links
-        core = F.lit(self.min_samples).cast("bigint").alias("degree")
-        proven = known.select("point", F.col("component").alias("partner"), core)
-        return links.unionByName(_for_each_radius(proven, radii))
+                proven.append(known.withColumnRenamed("component", "partner"))
+            tiles = tiles.unionByName(block_pair_tiles(crowd, tiling.pair_block_size(self.block_size)))
+        return self._search(tiles, points.width, radii), proven
+
+    def _links_radius_by_radius(
+        self, points: PointSet, radii: list[float]
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """A region may be dense only at the larger radii, so each gets its own grid and probe."""
+        links, proven = [], []
+        for graph, radius in enumerate(radii):
+            found, known = self._links(points, [radius])
+            links.append(found.withColumn("graph", F.lit(graph)))
+            proven += [table.withColumn("graph", F.lit(graph)) for table in known]
+        return reduce(DataFrame.unionByName, links), proven
 
     def _left_to_search(self, crowd: DataFrame, known: DataFrame) -> DataFrame:
         """Mark the points of each crowded cell's largest known cluster as ``settled``.
@@ -141,8 +159,9 @@ class Dbscan:
         min_samples = self.min_samples
         return run_tiles(tiles, lambda tile: find_links(tile, width, radii, min_samples), LINKS)
 
-    def _components(self, links: DataFrame) -> DataFrame:
-        edges = links.select("graph", F.col("point").alias("src"), F.col("partner").alias("dst"))
+    def _components(self, *links: DataFrame) -> DataFrame:
+        ends = "graph", "point AS src", "partner AS dst"
+        edges = reduce(DataFrame.union, (table.selectExpr(*ends) for table in links))
         return connected_components(edges, self.finish_edges).withColumnRenamed("node", "point")
 
 

@@ -43,7 +43,7 @@ class Grid:
             return cls((), 2 * reach, reach)
         wanted = min(int(6 * math.sqrt(points.size)), max(MAX_SAMPLE_VALUES // points.width, 100))
         drawn = points.points.where(F.pmod(F.col(FINGERPRINT[0]), F.lit(points.size)) < wanted)
-        sample = as_matrix(drawn.toArrow().sort_by(FINGERPRINT[0])["vector"], points.width)
+        sample = as_matrix(drawn.toArrow().sort_by(FINGERPRINT[0])["vector"], points.width).astype(float)
         with np.errstate(all="ignore"):
             separation = np.log1p(np.abs(np.diff(sample, axis=0)) / reach).sum(axis=0)
             candidates = np.argsort(-separation, kind="stable")[:MAX_AXES].tolist()

@@ -14,6 +14,7 @@ DENSITIES = pa.schema(
 )
 
 _ROWS_PER_PRODUCT = 256
+_COLUMNS_PER_PRODUCT = 4096
 _LEADING_COLUMNS = 64
 _PAIRS_PER_RECHECK = 1 << 15
 
@@ -62,7 +63,7 @@ class _Tile:
         self.ids, self.weights, self.cells, self.stepped, self.second = (
             table[name].to_numpy() for name in ("point", "weight", "cell", "stepped", "second")
         )
-        self.vectors = as_matrix(table["vector"], width)
+        self.vectors = as_matrix(table["vector"], width).astype(float, copy=False)
         self.size = len(table)
         self.two_sided = table["low_block"][0] != table["high_block"][0]
 
@@ -101,17 +102,20 @@ class _Tile:
         firsts = self.size - int(self.second.sum())
         for start in range(0, firsts, _ROWS_PER_PRODUCT):
             rows = slice(start, min(start + _ROWS_PER_PRODUCT, firsts))
-            if not self.two_sided:
-                yield rows, slice(start, np.searchsorted(self.cells, self.cells[rows.stop - 1], "right"))
-            elif firsts < self.size:
-                yield rows, slice(firsts, self.size)
+            if self.two_sided:
+                low, high = firsts, self.size
+            else:
+                low, high = start, np.searchsorted(self.cells, self.cells[rows.stop - 1], "right")
+            for column in range(low, high, _COLUMNS_PER_PRODUCT):
+                yield rows, slice(column, min(column + _COLUMNS_PER_PRODUCT, high))
 
     def _meeting(self, rows: slice, columns: slice) -> np.ndarray:
         """The pairs that this tile answers for, each in one order."""
         meeting = (self.stepped[rows, None] & self.stepped[columns]) == 0
         if self.two_sided:
             return meeting
-        return np.triu(meeting & (self.cells[rows, None] == self.cells[columns]), 1)
+        same_cell = self.cells[rows, None] == self.cells[columns]
+        return np.triu(meeting & same_cell, rows.start - columns.start + 1)
 
 
 class _Linker:

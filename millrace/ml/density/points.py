@@ -46,12 +46,14 @@ class PointSet:
         """Leave out incomplete vectors and collapse the rest. ``row_id`` is a unique integer."""
         values = column(vector).cast("array<double>")
         hashes = {name: F.xxhash64(F.lit(seed), values) for seed, name in enumerate(FINGERPRINT)}
+        # 32-bit values stay so until a task compares them, which halves every shuffle.
+        is_narrow = dict(rows.dtypes)[vector] == "array<float>"
         complete = rows.where(is_complete(vector, width)).withColumns(hashes)
         points, size = materialize_counted(
             complete.groupBy(*FINGERPRINT).agg(
                 F.min(column(row_id)).cast("bigint").alias("point"),
                 F.count("*").alias("weight"),
-                F.any_value(values).alias("vector"),
+                F.any_value(column(vector) if is_narrow else values).alias("vector"),
             )
         )
         return cls(complete, points, size, width)

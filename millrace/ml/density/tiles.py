@@ -4,6 +4,7 @@ Ordinary cells are packed together into tiles. A crowded cell is cut into blocks
 pair of blocks that has to be compared is a tile of its own.
 """
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from millrace.ml.density.points import PointSet
 from millrace.storage.scratch import materialize_measured
 
 BLOCK_SIZE = 4096
+MAX_BLOCK_VALUES = 1 << 23
 _PACKED_SIZE = 1024
 
 
@@ -30,6 +32,7 @@ class Tiling:
     def __init__(self, points: PointSet, radius: float, crowded_above: int):
         if not radius > 0:
             raise ValueError(f"the radius must be positive, not {radius}")
+        self._width = points.width
         self._tile_count = points.size // _PACKED_SIZE + 1
         self._ordinary = placed = Grid.choose(points, radius).place(points.points)
         self.largest_crowd, self.crowd = 0, None
@@ -46,6 +49,15 @@ class Tiling:
         """Whole cells, about a thousand points to a tile."""
         return _tiles(self._ordinary, F.pmod("cell", F.lit(self._tile_count)), F.lit(-1), F.lit(-1))
 
+    def pair_block_size(self, at_least: int) -> int:
+        """The block size for :func:`block_pair_tiles`, which copies each point once per block of its cell.
+
+        Blocks are as large as a task can hold, as long as their pairs still fill the shuffle partitions.
+        """
+        tasks = int(self.crowd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        filling = math.ceil(self.largest_crowd / math.ceil(math.sqrt(2 * tasks)))
+        return max(min(filling, MAX_BLOCK_VALUES // self._width), at_least)
+
 
 def block_pair_tiles(crowd: DataFrame, block_size: int) -> DataFrame:
     """Tiles that compare every pair in each crowded cell once, unless both points are ``settled``.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup, sampled_key_counts
-from millrace.storage.scratch import materialize, materialize_counted
+from millrace.storage.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 
 FINISH_EDGES = 2_000_000
 MAX_STEPS = 100
@@ -34,6 +34,25 @@ def connected_components(
     ``edges`` has the 64-bit node ids ``src`` and ``dst``, in any direction and with any repeats.
     Its integer column ``graph`` keeps several independent graphs apart, so they share the steps.
     """
+    result = scratch_path(edges.sparkSession, "components")
+    with scratch_scope(edges.sparkSession):
+        return materialize(_contract(edges, finish_edges, max_steps), result)
+
+
+def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Unite the sets of ``left[i]`` and ``right[i]``; ``roots`` names each set by its minimum."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return roots
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+
+
+def _contract(edges: DataFrame, finish_edges: int, max_steps: int) -> DataFrame:
     edges, count = materialize_counted(_simple(edges))
     steps = []
     while count > finish_edges:
@@ -43,27 +62,15 @@ def connected_components(
         halfway = _relabel(edges, "src", steps[-1])
         moved = _relabel(halfway, "dst", steps[-1], sampled_key_counts(edges, ["graph", "dst"]))
         edges, count = materialize_counted(_simple(moved))
-    labels = materialize(edges.repartition("graph").mapInArrow(_finish, _LABELS))
+    labels = edges.repartition("graph").mapInArrow(_finish, _LABELS)
     if not steps:
         return labels
+    labels = materialize(labels)
     for step in reversed(steps):
         labels = materialize(_relabel(step, "component", labels))
     smallest = labels.groupBy("graph", "component").agg(F.min("node").alias("smallest"))
     named = lookup(labels, smallest, ["graph", "component"])
-    return materialize(named.select("graph", "node", F.col("smallest").alias("component")))
-
-
-def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Unite the sets of ``left[i]`` and ``right[i]``; ``roots`` names each set by its minimum."""
-    while True:
-        left, right = roots[left], roots[right]
-        apart = left != right
-        if not apart.any():
-            return roots
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
+    return named.select("graph", "node", F.col("smallest").alias("component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

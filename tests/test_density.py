@@ -1,6 +1,7 @@
 """Radius search and clustering against brute force, with settings that force every code path."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -103,6 +104,21 @@ def test_no_tile_of_a_crowded_cell_is_much_larger_than_two_blocks(points, narrow
     assert sizes.agg(F.max("count")).first()[0] < 150
 
 
+def test_vectors_that_no_axis_separates_are_copied_a_few_times_as_floats(spark):
+    normal = ", ".join(f"float(randn({seed}) / 8)" for seed in range(0, 6400, 100))
+    rows = materialize(spark.range(30_000).selectExpr("id", f"array({normal}) AS v"))
+    tiling = Tiling(PointSet.of(rows, "id", "v", 64), 1.13, crowded_above=4096)
+    tiles = block_pair_tiles(tiling.crowd, tiling.pair_block_size(4096))
+    assert (dict(tiles.dtypes)["vector"], tiles.count()) == ("array<float>", 4 * 30_000)
+
+
+def test_a_tile_wider_than_one_product(spark):
+    chain = np.random.default_rng(0).permutation(9000)[:, None] * [1.0]
+    with patch.object(Grid, "choose", lambda _, radius: Grid((), 2 * radius, radius)):
+        counts = count_neighbors(point_set(spark, chain), "id", 2, block_size=5000)
+    assert_same_rows(counts.groupBy("neighbors").count(), [(3, 2), (4, 2), (5, 8996)])
+
+
 @pytest.mark.parametrize("block_size", [100, 4096])
 def test_neighbor_counts(points, vectors, narrow_grid, block_size):
     expected = []
