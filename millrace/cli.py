@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.catalog import all_queries
+from millrace.ml.trees import RandomForest
 from millrace.plans.clusters.matrix import run_matrix_clustering
 from millrace.plans.loans.training import run_loan_etl
 from millrace.plans.loans.upkeep import LabelTable, ReportTable
@@ -45,6 +46,8 @@ _ARGUMENTS = {
     "dataset": {"choices": list(SEPARATORS), "help": "the layout of the files"},
     "--output": {"help": "folder at which to publish the scored rows"},
     "--model": {"help": "folder at which to save the model"},
+    "--rejected": {"help": "folder at which to publish the list of rejected files"},
+    "--depth": {"type": int, "default": RandomForest.depth, "help": "levels of each tree"},
     "--months": {"type": _month, "nargs": "+", "metavar": "YYYY-MM", "help": "files to read"},
     "--year": {"type": int, "help": "read only the files of this year"},
     "--quarter": {"type": int, "help": "read only the files of this quarter of the year"},
@@ -126,10 +129,10 @@ def trip_archive(spark: SparkSession, data: str, table: str, max_files: int | No
     return dict(archive.files().groupBy("status").count().collect())
 
 
-@_command("data", "--output", "--model")
-def fare_forest(spark: SparkSession, data: str, output: str | None, model: str | None) -> dict:
+@_command("data", "--depth", "--output", "--model")
+def fare_forest(spark: SparkSession, data: str, depth: int, output: str | None, model: str | None) -> dict:
     """Fit and test a random forest on the export of trip-etl."""
-    return _fare_report(spark, fares.run_fare_forest(spark, data), output, model)
+    return _fare_report(spark, fares.run_fare_forest(spark, data, RandomForest(depth=depth)), output, model)
 
 
 @_command("data", "--months", "--no-money-features", "--legacy-weekday", "--output", "--model")
@@ -138,7 +141,7 @@ def fare_boosted(spark: SparkSession, output: str | None, model: str | None, **o
     return _fare_report(spark, fares.run_fare_boosted(spark, **options), output, model)
 
 
-@_command("data", "--months", "--legacy-weekday", "--output", "--model")
+@_command("data", "--months", "--legacy-weekday", "--output", "--model", "--rejected")
 def fare_holdout(spark: SparkSession, output: str | None, model: str | None, **options) -> dict:
     """Fit boosted trees on the early days of each month and test them on the late days."""
     return _fare_report(spark, fares.run_fare_holdout(spark, **options), output, model)
@@ -235,13 +238,13 @@ def _keep(spark: SparkSession, result, output: str | None, model: str | None) ->
 
 def _fare_report(spark: SparkSession, result, output: str | None, model: str | None) -> dict:
     _keep(spark, result, output, model)
-    details = "rows_read", "rows_kept", "hourly_fares", "rejected_files"
+    details = "rows_read", "rows_kept", "hourly_fares", "rejected_files", "rejected_folder"
     given = (name for name in details if getattr(result, name) is not None)
     return _report(result, "train_rows", "test_rows", "rmse", "r2", *given)
 
 
 def _report(result, *names: str) -> dict:
-    """The named fields of a job's result. A long table is cut, and the report then says so."""
+    """The named fields of a job's result. A long table, which is also published, is only previewed."""
     report = {}
     for name in names:
         report[name] = value = getattr(result, name)

@@ -12,6 +12,7 @@ cells stay a distributed table, and each tree level is one aggregation over it.
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,21 @@ class SoftmaxModel:
         binned = _with_bins(rows, self.features, self.edges)
         return binned.withColumn("prediction", self._stages(last_only=True)[0]).drop("_bins")
 
+    def probabilities(self, rows: DataFrame) -> DataFrame:
+        """One row per row and ``class_id``, with the model's ``probability`` of that class."""
+        rounds, width = self.rounds, len(self.features)
+
+        def softmax(batch: pa.Array) -> pa.Array:
+            bins, cell_of_row = np.unique(as_matrix(batch, width), axis=0, return_inverse=True)
+            scores = sum(trees.scores(bins) for trees in rounds)
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            return as_lists((odds / odds.cumsum(axis=1)[:, -1:])[cell_of_row])
+
+        classes = F.lit(self.classes).cast("array<bigint>")
+        chances = F.map_from_arrays(classes, F.arrow_udf(softmax, "array<double>")("_bins"))
+        binned = _with_bins(rows, self.features, self.edges)
+        return binned.select("*", F.explode_outer(chances).alias("class_id", "probability")).drop("_bins")
+
     def learning_curve(self, rows: DataFrame, label: str, by: str = "split") -> DataFrame:
         """``row_count`` and ``errors`` of each group ``by``, after each ``round_no``."""
         cells = _with_bins(rows, self.features, self.edges).groupBy(by, label, "_bins").count()
@@ -139,28 +155,14 @@ class SoftmaxBoosting:
         ``classes`` defaults to the labels that occur. The model does not depend on row order or
         partitioning.
         """
-        require_columns(rows, [label, *features])
-        rows = rows.where(column(label).isNotNull())
-        classes = distinct_classes(rows, label) if classes is None else sorted(classes)
-        edges = _bin_edges(rows, features, self.bins)
-        model = SoftmaxModel(list(features), classes, edges, [])
-        if not classes:
-            return model
-        counts = F.array(*(F.count_if(column(label) == value) for value in classes))
-        table = (
-            _with_bins(rows, features, edges)
-            .groupBy(F.col("_bins").alias("bins"))
-            .agg(counts.alias("counts"))
-            .withColumn("scores", F.array_repeat(F.lit(0.0), len(classes)))
-        )
-        shape = len(classes), len(features), max(map(len, edges)) + 1
-        is_small = len(classes) * self.bins ** len(features) <= self.max_joint_histogram
-        cells = _Cells(table.toArrow(), shape) if is_small else _CellTable(table, shape)
-        for _ in range(self.rounds):
-            if model.rounds:
-                cells.add(model.rounds[-1])
-            model.rounds.append(self._grow(cells))
-        return model
+        return fit_each([self], rows, label, features, classes)[0]
+
+    def _boost(self, cells: "_Cells | _CellTable") -> list[Trees]:
+        rounds = [self._grow(cells)]
+        while len(rounds) < self.rounds:
+            cells.add(rounds[-1])
+            rounds.append(self._grow(cells))
+        return rounds
 
     def _grow(self, cells: "_Cells | _CellTable") -> Trees:
         def quality(sums: np.ndarray) -> np.ndarray:
@@ -185,6 +187,41 @@ class SoftmaxBoosting:
         return Trees(levels, steps.reshape(len(steps), -1))
 
 
+def fit_each(
+    learners: Sequence[SoftmaxBoosting],
+    rows: DataFrame,
+    label: str,
+    features: Sequence[str],
+    classes: Sequence[int] | None = None,
+) -> list[SoftmaxModel]:
+    """:meth:`SoftmaxBoosting.fit` for several settings with equal ``bins``; rows are binned only once."""
+    (bins,) = {learner.bins for learner in learners}
+    require_columns(rows, [label, *features])
+    rows = rows.where(column(label).isNotNull())
+    classes = distinct_classes(rows, label) if classes is None else sorted(classes)
+    edges = _bin_edges(rows, features, bins)
+    if not classes:
+        return [SoftmaxModel(list(features), classes, edges, []) for _ in learners]
+    counts = F.array(*(F.count_if(column(label) == value) for value in classes))
+    table = (
+        _with_bins(rows, features, edges)
+        .groupBy(F.col("_bins").alias("bins"))
+        .agg(counts.alias("counts"))
+        .withColumn("scores", F.array_repeat(F.lit(0.0), len(classes)))
+    )
+    shape = len(classes), len(features), max(map(len, edges)) + 1
+    is_small = len(classes) * bins ** len(features) <= min(one.max_joint_histogram for one in learners)
+    cells = partial(_Cells, table.toArrow()) if is_small else partial(_CellTable, table)
+    return [SoftmaxModel(list(features), classes, edges, one._boost(cells(shape))) for one in learners]
+
+
+def count_errors(models: Sequence[SoftmaxModel], rows: DataFrame, label: str) -> list[int]:
+    """How many rows each model of one :func:`fit_each` puts in a wrong class, from one pass."""
+    cells = _with_bins(rows, models[0].features, models[0].edges).groupBy(label, "_bins").count()
+    wrong = (F.when(model._stages(last_only=True)[0] != F.col(label), F.col("count")) for model in models)
+    return [errors or 0 for errors in cells.agg(*map(F.sum, wrong)).first()]
+
+
 def distinct_classes(rows: DataFrame, label: str) -> list[int]:
     """The sorted non-null values of ``label``; more than ``MAX_CLASSES`` are an error."""
     found = rows.select(column(label)).dropna().distinct().orderBy(column(label)).take(MAX_CLASSES + 1)

@@ -1,39 +1,28 @@
-"""Random forests and boosted trees on Spark ML, fitted from and applied to named columns."""
+"""Random forests and boosted classifiers on Spark ML, fitted from and applied to named columns."""
 
 import json
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
-from millrace.functions.numbers import is_finite
 from millrace.ml.features import feature_array
+from millrace.ml.nodes import Nodes
+from millrace.ml.training import VECTOR, NoTrainingRows, labelled_vectors
 from millrace.operators.cleaning import require_columns
-from millrace.operators.copies import number_copies
 from millrace.operators.split import DEFAULT_SEED
 from millrace.storage.commits import published, publishing
 from millrace.storage.folder import Folder
-from millrace.storage.scratch import checkpointed
+from millrace.storage.scratch import scratch_path, scratch_scope
 
-log = logging.getLogger(__name__)
-
-_VECTOR = "_feature_vector"
-_MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (GBTRegressionModel, GBTClassificationModel, RandomForestRegressionModel)
-}
+_MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestRegressionModel)}
 
 
 @dataclass(frozen=True)
@@ -46,30 +35,41 @@ class TreeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a table or a stream, and for a classifier the ``probability`` of 1."""
-        scored = self.ensemble.transform(self._with_vector(rows)).drop(_VECTOR, "rawPrediction")
+        scored = self.ensemble.transform(self._with_vector(rows)).drop(VECTOR, "rawPrediction")
         if isinstance(self.ensemble, GBTClassificationModel):
             return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
         return scored
 
     def staged_predict(self, rows: DataFrame) -> DataFrame:
-        """What :meth:`predict` gives for a boosted model cut off after each ``round_no``."""
+        """What :meth:`predict` gives for a classifier cut off after each ``round_no``."""
         if isinstance(self.ensemble, RandomForestRegressionModel):
             raise TypeError("only boosted trees have stages")
         scored, total, stages = self._with_vector(rows), F.lit(0.0), []
         for number, (tree, weight) in enumerate(zip(self.ensemble.trees, self.ensemble.treeWeights)):
             stage = f"_stage_{number}"
-            scored = tree.transform(scored, {tree.featuresCol: _VECTOR, tree.predictionCol: stage})
+            scored = tree.transform(scored, {tree.featuresCol: VECTOR, tree.predictionCol: stage})
             scored = scored.withColumn(stage, total + weight * F.col(stage))
             total = F.col(stage)
             stages.append(F.struct(F.lit(number + 1).alias("round_no"), total.alias("prediction")))
         staged = scored.select(*map(column, rows.columns), F.inline(F.array(*stages)))
-        if isinstance(self.ensemble, GBTRegressionModel):
-            return staged
         margin = F.col("prediction")
         return staged.withColumns(
             {"probability": 1 / (1 + F.exp(-2 * margin)), "prediction": (margin > 0).cast("double")}
         )
 
+    def nodes(self, spark: SparkSession) -> Nodes:
+        """All nodes of a forest with their mean labels. Its settings bound their number, not the data."""
+        with scratch_scope(spark):
+            self.ensemble.save(folder := scratch_path(spark, "forest"))
+            saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+            split = "greatest(split.featureIndex, 0)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)"
+            table = saved.selectExpr("treeID", "id", "leftChild", "rightChild", *split, "prediction")
+            columns = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
+        _, ids, left, right, *fields = (values.to_numpy() for values in columns)
+        places = np.arange(len(ids))
+        children = np.column_stack([np.where(to < 0, places, places - ids + to) for to in (left, right)])
+        return Nodes(places[ids == 0], children, *fields, self.ensemble.getMaxDepth())
+
     def save(self, spark: SparkSession, path: str) -> None:
         description = {
             "type": type(self.ensemble).__name__,
@@ -89,91 +89,57 @@ class TreeModel:
 
     def _with_vector(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.features)
-        return rows.withColumn(_VECTOR, array_to_vector(feature_array(self.features)))
+        return rows.withColumn(VECTOR, array_to_vector(feature_array(self.features)))
 
 
 class TreeLearner:
     """Settings that can be fitted. The model depends on the rows, not on their order or files."""
 
-    def fit(self, rows: DataFrame, label: str, features: Sequence[str]) -> TreeModel:
-        """Learn ``label`` from the rows that have one. Missing features count as -1."""
-        require_columns(rows, [label, *features])
-        if label in features:
-            raise ValueError(f"the label {label} cannot also be a feature")
-        labelled = rows.select(column(label), *map(column, features)).where(is_finite(label))
-        examples, count = number_copies(labelled, work_per_row=self._trees_per_pass())
-        if not count:
-            log.warning("no rows to learn %s from; the model will answer 0 for every row", label)
-            zeros = (F.lit(0.0).alias(name) for name in labelled.columns)
-            examples = rows.sparkSession.range(1).select(*zeros)
-        vector = array_to_vector(feature_array(features)).alias(_VECTOR)
-        examples = checkpointed(examples.select(column(label).cast("double").alias("label"), vector))
-        ensemble = self._estimator(max(count, 1)).setFeaturesCol(_VECTOR).fit(examples)
-        return TreeModel(list(features), ensemble, count)
-
-    def _estimator(self, row_count: int) -> Estimator:
-        raise NotImplementedError
+    def fit(
+        self, rows: DataFrame, label: str, features: Sequence[str], key: Sequence[str] | None = None
+    ) -> TreeModel:
+        """Learn ``label`` from the rows that have one, or raise ``NoTrainingRows``.
 
-    def _trees_per_pass(self) -> int:
+        Missing features count as -1. A unique ``key`` spares counting the copies of each row.
+        """
+        examples = labelled_vectors(rows, label, features, key, self.trees_per_pass)
+        if not (count := examples.count()):
+            raise NoTrainingRows(f"no row has a finite {label}")
+        return TreeModel(list(features), self._estimator().setFeaturesCol(VECTOR).fit(examples), count)
+
+    @property
+    def trees_per_pass(self) -> int:
         return 1
 
+    def _estimator(self) -> Estimator:
+        raise NotImplementedError
+
 
 @dataclass(frozen=True)
 class RandomForest(TreeLearner):
     """Regression trees on bootstrap samples, with every feature eligible at every split."""
 
     trees: int = 40
-    depth: int = 8
+    depth: int = 16
     bins: int = 16
     seed: int = DEFAULT_SEED
 
-    def _estimator(self, row_count: int) -> Estimator:
+    def _estimator(self) -> Estimator:
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy="all",
+            # Rows remember their nodes, so the growing trees are not sent out again for every level.
+            cacheNodeIds=True,
             seed=self.seed,
         )
 
-    def _trees_per_pass(self) -> int:
+    @property
+    def trees_per_pass(self) -> int:
         return self.trees
 
 
-@dataclass(frozen=True)
-class BoostedRegression(TreeLearner):
-    """Gradient boosting with squared error.
-
-    ``learning_rate`` is the share of the remaining error that each tree after the first removes.
-    ``min_loss_reduction`` is the summed squared error that a split of all sampled rows must save; a
-    split of fewer rows must save as much per row. Spark does not shrink small leaves, so
-    ``min_leaf_rows`` is what keeps one extreme label from becoming the prediction for similar rows.
-    """
-
-    rounds: int = 10
-    depth: int = 8
-    learning_rate: float = 0.3
-    row_sample: float = 0.6
-    min_loss_reduction: float = 0.0
-    min_leaf_rows: int = 10
-    bins: int = 64
-    seed: int = DEFAULT_SEED
-
-    def _estimator(self, row_count: int) -> Estimator:
-        # Spark fits its trees to twice the residual, which doubles steps and quadruples gains.
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_sample,
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=4 * self.min_loss_reduction / (row_count * self.row_sample),
-            maxBins=self.bins,
-            seed=self.seed,
-        )
-
-
 @dataclass(frozen=True)
 class BoostedClassification(TreeLearner):
     """Gradient boosting with logistic loss for labels of 0 and 1."""
@@ -185,7 +151,7 @@ class BoostedClassification(TreeLearner):
     bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def _estimator(self, row_count: int) -> Estimator:
+    def _estimator(self) -> Estimator:
         return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.depth,

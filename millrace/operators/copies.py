@@ -1,14 +1,16 @@
 """An identity for rows that have none, independent of row order and file layout."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
-from millrace.storage.scratch import materialize_measured
+from millrace.storage.scratch import checkpointed, materialize_measured, scratch_scope
 
 COPY_NO = "copy_no"
+ROW_KEY = "row_key"
 MAX_ROWS_PER_PARTITION = 500_000
 _COPIES_PER_RUN = 1024
 
@@ -44,6 +46,24 @@ def number_copies(rows: DataFrame, work_per_row: int = 1) -> tuple[DataFrame, in
     return runs.select(*values, copy_no.alias(COPY_NO)), total
 
 
+def arrange(
+    rows: DataFrame, key: Sequence[str] | None = None, work_per_row: int = 1
+) -> tuple[DataFrame, int]:
+    """Add ``row_key``, a 64-bit identity, and checkpoint the rows in a fixed layout; also count them.
+
+    Splits, samples and learners can then share the result, and none of them shuffles or copies it again.
+    With a unique ``key`` this takes one shuffle and one write, and otherwise two of each.
+    """
+    if key:
+        count, identity = rows.count(), row_hash(*map(column, key))
+        dealt = rows.withColumn(ROW_KEY, identity).repartition(_partition_count(count, work_per_row), ROW_KEY)
+        return checkpointed(dealt.sortWithinPartitions(ROW_KEY)), count
+    with scratch_scope(rows.sparkSession):
+        numbered, count = number_copies(rows, work_per_row)
+        identity = row_hash(*map(column, numbered.columns))
+        return checkpointed(numbered.withColumn(ROW_KEY, identity).drop(COPY_NO)), count
+
+
 def _partition_count(rows: int, work_per_row: int) -> int:
     """Partitions first grow in both size and number, and then only in number."""
     return max(math.isqrt(rows * work_per_row // 12_000), rows // MAX_ROWS_PER_PARTITION + 1)

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
-from millrace.operators.copies import COPY_NO, number_copies, row_hash
-from millrace.storage.scratch import materialize
+from millrace.operators.copies import ROW_KEY, arrange, row_hash
 
 TRAIN, TEST = "train", "test"
 DEFAULT_SEED = 42
@@ -64,9 +63,8 @@ def split_exact(
     """
     _check_fraction(fraction)
     if key is None:
-        numbered = materialize(number_copies(rows)[0])
-        split = split_exact(numbered, numbered.columns, fraction, seed)
-        return ExactSplit(split.rows.drop(COPY_NO), split.train_rows, split.test_rows)
+        split = split_exact(arrange(rows)[0], [ROW_KEY], fraction, seed)
+        return ExactSplit(split.rows.drop(ROW_KEY), split.train_rows, split.test_rows)
     draw = row_hash(*map(column, key), seed=seed)
     draws = rows.select(draw.alias("draw"))
     histogram = _prefix_counts(draws, 64 - _BITS_PER_PASS)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.ml.training import empty_without_training
 from millrace.operators.encoding import CategoryDictionary, string_columns
 from millrace.plans.loans import delinquency, labels, reports, training
 from millrace.plans.loans.default_model import DefaultModel, loss_curve, train_default_model
@@ -128,6 +129,7 @@ def loan_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@empty_without_training(f"{LOAN} bigint, {PERIOD} date, {LABEL} int, split string, probability double")
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored report's chance of a positive label, from a model that is trained and saved."""
     model, examples = train_default_model(*_tables(spark, data_dir))
@@ -135,19 +137,22 @@ def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.trees.predict(examples).select(LOAN, PERIOD, LABEL, "split", "probability")
 
 
+@empty_without_training("round_no int, split string, row_count bigint, error_rate double, rmse double")
 def default_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error of the default model after every boosting round."""
     return loss_curve(*train_default_model(*_tables(spark, data_dir)))
 
 
+@empty_without_training(f"{LOAN} bigint, {PERIOD} date, {LABEL} int, probability double")
 def score_landed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed reports, scored by a saved model of all stored loans."""
+    """Each landed report, scored with its loan's current terms by a saved model of all stored loans."""
     performance, acquisition, names = _tables(spark, data_dir)
     path, files = scratch_path(spark, "default-model"), _landed(spark, data_dir)
     model, _ = train_default_model(performance, acquisition, names, train_fraction=1.0)
     model.save(spark, path)
     landed = materialize(read_performance(files))
-    scored = DefaultModel.load(spark, path).score(landed, read_acquisition(files), names)
+    terms = training.current_terms(acquisition, read_acquisition(files))
+    scored = DefaultModel.load(spark, path).score(landed, terms, names)
     return scored.select(LOAN, PERIOD, LABEL, "probability")
 
 

@@ -43,6 +43,18 @@ def canonical_sellers(
     return lookup_replace(acquisition, seller_names, SELLER, "new_name", matched)
 
 
+def current_terms(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """One acquisition per loan: the landed one if there is any, otherwise the stored one.
+
+    Of several landed lines for a loan, the one with the most fields counts, so a cut line never does.
+    """
+    names = [name for name in stored.columns if name != LOAN]
+    filled = sum(flag(F.col(name).isNotNull()) for name in names)
+    best = F.max(F.struct("is_landed", filled, F.struct(*names).alias("terms")))["terms"]
+    both = stored.withColumn("is_landed", F.lit(0)).unionByName(landed.withColumn("is_landed", F.lit(1)))
+    return both.dropna(subset=LOAN).groupBy(LOAN).agg(best.alias("terms")).select(LOAN, "terms.*")
+
+
 def with_acquisition(
     performance: DataFrame, acquisition: DataFrame, seller_names: DataFrame
 ) -> DataFrame:

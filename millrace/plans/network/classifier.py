@@ -4,12 +4,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.ml import metrics
-from millrace.ml.softmax import SoftmaxBoosting, SoftmaxModel, distinct_classes
+from millrace.ml.roc import with_roc
+from millrace.ml.softmax import SoftmaxBoosting, SoftmaxModel, count_errors, distinct_classes, fit_each
+from millrace.operators.joins import lookup_measured
+from millrace.operators.ranking import number_rows
 from millrace.operators.split import TEST, TRAIN, split_bernoulli, training_rows
 from millrace.plans.network.endpoints import CATEGORY, ENDPOINT_INPUTS, UNSET, profile_endpoints
 from millrace.plans.network.traffic import (
@@ -30,6 +34,11 @@ log = logging.getLogger(__name__)
 FEATURES = ("pkts", "ip_bytes")
 TRAIN_FRACTION = 0.7
 
+_VALIDATION = (
+    "max_depth int, learning_rate_percent int, fold int, train_rows bigint, test_rows bigint, errors bigint,"
+    " cv_error double, is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class DeviceClassification:
@@ -129,6 +138,63 @@ def errors_by_bin_width(
     )
 
 
+def select_model(
+    flows: DataFrame,
+    labels: DataFrame,
+    model_path: str,
+    depths: Sequence[int] = (2, 4, 8),
+    rates_percent: Sequence[int] = (10, 30),
+    folds: int = 3,
+) -> DataFrame:
+    """Cross-validate every depth and learning rate; train the best on all device-hours and save it.
+
+    Whole devices are dealt to the folds in turn, by category and then address, so a model is tested on
+    devices that it has not seen. Gives one row per setting and fold. Ties go to the smaller depth, then
+    rate. With fewer devices than folds there are no rows, and no model is saved.
+    """
+    spark, hours = flows.sparkSession, materialize(device_hours(flows, labels))
+    devices = hours.select(CATEGORY, "mac", F.lit(0).alias("everything")).distinct()
+    dealt = number_rows(devices, "everything", [CATEGORY, "mac"], "turn")
+    examples = lookup_measured(hours, dealt.select("mac", (F.col("turn") % folds + 1).alias("fold")), ["mac"])
+    sizes = dict(examples.groupBy("fold").count().collect())
+    if len(sizes) < folds:
+        return spark.createDataFrame([], _VALIDATION)
+    settings, classes = sorted(set(product(depths, rates_percent))), distinct_classes(hours, CATEGORY)
+    learners = [SoftmaxBoosting(depth=depth, learning_rate=rate / 100) for depth, rate in settings]
+
+    def errors_on(fold: int) -> list[int]:
+        is_tested = F.col("fold") == fold
+        models = fit_each(learners, examples.where(~is_tested), CATEGORY, FEATURES, classes)
+        return count_errors(models, examples.where(is_tested), CATEGORY)
+
+    errors, total = {fold: errors_on(fold) for fold in sorted(sizes)}, sum(sizes.values())
+    summed = [sum(by_fold) for by_fold in zip(*errors.values())]
+    best = summed.index(min(summed))
+    learners[best].fit(hours, CATEGORY, FEATURES, classes).save(spark, model_path)
+    report = [
+        (*setting, fold, total - sizes[fold], sizes[fold], wrong[at], summed[at] / total, at == best)
+        for at, setting in enumerate(settings)
+        for fold, wrong in errors.items()
+    ]
+    return spark.createDataFrame(report, _VALIDATION)
+
+
+def roc_curves(
+    flows: DataFrame, labels: DataFrame, learner: SoftmaxBoosting = SoftmaxBoosting()
+) -> DataFrame:
+    """Each device-hour's probability of every category, as a point on that category's ROC curve.
+
+    Every split has its own curves, each category against the rest. If nothing trains, there are no rows.
+    """
+    examples = materialize(device_examples(flows, labels))
+    if training_rows(examples).isEmpty():
+        examples = examples.limit(0)
+    model = learner.fit(training_rows(examples), CATEGORY, FEATURES, distinct_classes(examples, CATEGORY))
+    is_own = (F.col("class_id") == F.col(CATEGORY)).alias("is_positive")
+    scored = model.probabilities(examples).select(*DEVICE_HOUR, "class_id", is_own, "split", "probability")
+    return with_roc(materialize(scored), ["split", "class_id"], "is_positive", "probability")
+
+
 def suggest_categories(
     flows: DataFrame, labels: DataFrame, learner: SoftmaxBoosting = SoftmaxBoosting()
 ) -> DataFrame:

@@ -106,6 +106,16 @@ def device_error_by_bin_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.errors_by_bin_width(*_flows_and_labels(spark, data_dir))
 
 
+def device_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors on unseen devices for each depth and learning rate; the best model is trained and saved."""
+    return classifier.select_model(*_flows_and_labels(spark, data_dir), scratch_path(spark, "device-model"))
+
+
+def device_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's exact ROC curve, precision and area under the curve, per category and split."""
+    return classifier.roc_curves(*_flows_and_labels(spark, data_dir))
+
+
 def unlabelled_device_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every address that has none."""
     return classifier.suggest_categories(*_flows_and_labels(spark, data_dir))

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.ml import metrics
-from millrace.ml.features import feature_names
-from millrace.ml.trees import BoostedRegression, RandomForest, TreeLearner, TreeModel
+from millrace.ml.boosting import BoostedRegression, BoostedTrees
+from millrace.ml.features import feature_array, feature_names
+from millrace.ml.saved import load_model
+from millrace.ml.training import NoTrainingRows
+from millrace.ml.trees import RandomForest, TreeModel
+from millrace.operators.copies import ROW_KEY, arrange
 from millrace.operators.profile import RowCounter
-from millrace.operators.split import held_out_rows, split_exact, training_rows
+from millrace.operators.split import TEST, TRAIN, held_out_rows, split_exact, training_rows
 from millrace.plans.trips.features import (
     CORE_COLUMNS,
+    EXPORT_FEATURES,
     FARE,
     FARE_FEATURES,
     PICKUP,
@@ -27,19 +32,23 @@ from millrace.sources.delimited import read_uniform_csv
 from millrace.sources.text import Source, open_files
 from millrace.sources.trips import Months, choose_months, read_conformed_trips, read_trips
 from millrace.storage.commits import publish_table
-from millrace.storage.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
 # These are part of the bill, so they give the fare away and are unknown when a ride starts.
 MONEY_FEATURES = ("extra", "tip_amount", "total_amount")
 
+HOLDOUT_LEARNER = BoostedRegression(rounds=100, min_loss_reduction=1)
+
+Learner = BoostedRegression | RandomForest
+FareModel = BoostedTrees | TreeModel
+
 
 @dataclass(frozen=True)
 class FareEvaluation:
     """A model, its quality on the test rows, and all rows with ``split`` and ``prediction``."""
 
-    model: TreeModel
+    model: FareModel
     scored: DataFrame
     train_rows: int
     test_rows: int
@@ -49,12 +58,21 @@ class FareEvaluation:
     rows_kept: int | None = None
     hourly_fares: DataFrame | None = None
     rejected_files: DataFrame | None = None
+    rejected_folder: str | None = None
+
+
+@dataclass(frozen=True)
+class TreeExport:
+    """The published trees, and the test error of the model that was read back from them."""
+
+    trees: DataFrame
+    rmse: float | None
 
 
-def evaluate(examples: DataFrame, features: Sequence[str], learner: TreeLearner) -> FareEvaluation:
+def evaluate(examples: DataFrame, features: Sequence[str], learner: Learner) -> FareEvaluation:
     """Fit on the training rows of ``examples`` and measure on their test rows."""
     model = learner.fit(training_rows(examples), FARE, features)
-    scored = model.predict(examples)
+    scored = model.predict(examples).drop(ROW_KEY)
     measures = F.count("*"), metrics.rmse(FARE), metrics.r2_score(FARE)
     test_rows, rmse, r2 = held_out_rows(scored).agg(*measures).first()
     log.info("%d training and %d test trips: rmse %s, r2 %s", model.train_rows, test_rows, rmse, r2)
@@ -62,11 +80,12 @@ def evaluate(examples: DataFrame, features: Sequence[str], learner: TreeLearner)
 
 
 def run_fare_forest(
-    spark: SparkSession, export: str, learner: TreeLearner = RandomForest()
+    spark: SparkSession, export: str, learner: RandomForest = RandomForest()
 ) -> FareEvaluation:
     """Fit a random forest on 75 percent of an export of trip features, read as 32-bit floats."""
     trips = read_uniform_csv(spark, export, "float")
-    return evaluate(split_exact(trips).rows, feature_names(trips, exclude=[FARE]), learner)
+    arranged, _ = arrange(trips, work_per_row=learner.trees_per_pass)
+    return evaluate(split_exact(arranged, [ROW_KEY]).rows, feature_names(trips, exclude=[FARE]), learner)
 
 
 def run_fare_boosted(
@@ -75,7 +94,7 @@ def run_fare_boosted(
     months: Months | None = None,
     money_features: bool = True,
     legacy_weekday: bool = False,
-    learner: TreeLearner = BoostedRegression(min_loss_reduction=1),
+    learner: Learner = BoostedRegression(min_loss_reduction=1),
 ) -> FareEvaluation:
     """Report hourly mean fares of trip files, and fit boosted trees on a random 75 percent.
 
@@ -84,7 +103,7 @@ def run_fare_boosted(
     money = MONEY_FEATURES if money_features else ()
     trips = read_trips(choose_months(open_files(spark, data), months), [*CORE_COLUMNS, *money])
     valid, counts = _cleaned(trips)
-    examples = add_full_features(split_exact(valid).rows, legacy_weekday)
+    examples = add_full_features(split_exact(valid, [ROW_KEY]).rows, legacy_weekday)
     features = sorted({*FARE_FEATURES, *money} - {"is_weekend"})
     return replace(evaluate(examples, features, learner), **counts, hourly_fares=hourly_fares(valid))
 
@@ -94,20 +113,24 @@ def run_fare_holdout(
     data: Source,
     months: Months | None = None,
     legacy_weekday: bool = False,
-    learner: TreeLearner = BoostedRegression(rounds=100, min_loss_reduction=1),
+    learner: Learner = HOLDOUT_LEARNER,
+    rejected: str | None = None,
 ) -> FareEvaluation:
-    """Conform trip files by their headers, train on early days of the month and test on late ones."""
+    """Conform trip files by their headers, train on early days of the month and test on late ones.
+
+    The files that cannot be conformed are published at ``rejected``, or else below the checkpoint folder.
+    """
     trips = read_conformed_trips(choose_months(open_files(spark, data), months))
-    trips.log_rejected()
+    report = {"rejected_files": trips.rejected, "rejected_folder": trips.report_rejected(rejected)}
     valid, counts = _cleaned(trips.rows)
     examples = hold_out_late_days(add_full_features(valid, legacy_weekday))
-    return replace(evaluate(examples, FARE_FEATURES, learner), **counts, rejected_files=trips.rejected)
+    return replace(evaluate(examples, FARE_FEATURES, learner), **counts, **report)
 
 
 def learning_curve(trips: DataFrame, learner: BoostedRegression = BoostedRegression()) -> DataFrame:
     """Training and test ``rmse`` after every boosting round, from one pass over the trips."""
     examples = fare_examples(trips)
-    model = learner.fit(training_rows(examples), FARE, FARE_FEATURES)
+    model = learner.fit(training_rows(examples), FARE, FARE_FEATURES, _key_of(trips))
     return (
         model.staged_predict(examples)
         .groupBy("round_no", "split")
@@ -115,6 +138,45 @@ def learning_curve(trips: DataFrame, learner: BoostedRegression = BoostedRegress
     )
 
 
+def export_trees(trips: DataFrame, output: str, learner: BoostedRegression = HOLDOUT_LEARNER) -> TreeExport:
+    """Publish the boosted trees of the early days as a table, and test that table on the late days.
+
+    Every step and split can be audited there, and any system that can follow a tree can score trips.
+    """
+    examples = fare_examples(trips)
+    model = learner.fit(training_rows(examples), FARE, FARE_FEATURES, _key_of(trips))
+    trees = publish_table(model.to_table(trips.sparkSession).withColumnRenamed("base", "base_fare"), output)
+    written = BoostedTrees.from_table(trees.withColumnRenamed("base_fare", "base"), FARE_FEATURES)
+    (rmse,) = written.predict(held_out_rows(examples)).agg(metrics.rmse(FARE)).first()
+    log.info("the exported trees have a test rmse of %s", rmse)
+    return TreeExport(trees, rmse)
+
+
+def forest_by_depth(trips: DataFrame, learner: RandomForest = RandomForest()) -> DataFrame:
+    """What each ``depth`` of one forest adds: its nodes and leaves, and R-squared if cut off there.
+
+    The forest learns the exported features from a random 75 percent. All depths are scored in one pass.
+    """
+    key = _key_of(trips)
+    valid = add_full_features(valid_trips(trips)).select(*(key or ()), FARE, *EXPORT_FEATURES)
+    sides = split_exact(arrange(valid, key, learner.trees_per_pass)[0], [ROW_KEY])
+    nodes = learner.fit(training_rows(sides.rows), FARE, EXPORT_FEATURES).nodes(trips.sparkSession)
+    cut_off = nodes.means_by_depth(feature_array(EXPORT_FEATURES), len(EXPORT_FEATURES))
+    sizes = F.lit([list(size) for size in nodes.sizes_by_depth()])[F.col("depth")].cast("array<bigint>")
+    is_in = {side: F.col("split") == side for side in (TRAIN, TEST)}
+    predicted = {side: F.when(chosen, F.col("prediction")) for side, chosen in is_in.items()}
+    return (
+        sides.rows.select("split", FARE, F.posexplode_outer(cut_off).alias("depth", "prediction"))
+        .groupBy("depth")
+        .agg(
+            *(F.count_if(chosen).alias(f"{side}_rows") for side, chosen in is_in.items()),
+            sizes[0].alias("nodes"),
+            sizes[1].alias("leaves"),
+            *(metrics.r2_score(FARE, own).alias(f"{side}_r2") for side, own in predicted.items()),
+        )
+    )
+
+
 def hourly_mean_predictions(trips: DataFrame) -> DataFrame:
     """The yardstick for the models: predict the mean training fare of the pickup's hour.
 
@@ -143,11 +205,11 @@ def train_fare_model(
     trips: DataFrame,
     model_path: str,
     hold_out: bool = False,
-    learner: TreeLearner = BoostedRegression(),
-) -> TreeModel:
+    learner: Learner = BoostedRegression(),
+) -> FareModel:
     """Fit and save a model on the valid trips; with ``hold_out``, on the early days only."""
-    examples = fare_examples(trips)
-    model = learner.fit(training_rows(examples) if hold_out else examples, FARE, FARE_FEATURES)
+    examples, key = fare_examples(trips), _key_of(trips)
+    model = learner.fit(training_rows(examples) if hold_out else examples, FARE, FARE_FEATURES, key)
     model.save(trips.sparkSession, model_path)
     return model
 
@@ -155,16 +217,25 @@ def train_fare_model(
 def score_trip_files(
     spark: SparkSession, data: Source, model_path: str, output: str, months: Months | None = None
 ) -> DataFrame:
-    """Score the valid, dated trips of landed files with a saved model, and publish them."""
+    """Score the valid, dated trips of landed files with a saved model, and publish them.
+
+    The files that cannot be conformed are published at ``rejected`` below ``output``.
+    """
     trips = read_conformed_trips(choose_months(open_files(spark, data), months))
-    trips.log_rejected()
-    scored = TreeModel.load(spark, model_path).predict(fare_examples(trips.rows))
+    trips.report_rejected(f"{output}/rejected")
+    scored = load_model(spark, model_path).predict(fare_examples(trips.rows))
     return publish_table(scored.select(*CORE_COLUMNS, "prediction"), output)
 
 
+def _key_of(trips: DataFrame) -> list[str] | None:
+    return ["trip_id"] if "trip_id" in trips.columns else None
+
+
 def _cleaned(trips: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Parse and clean the text once, counting the rows before and after."""
+    """Parse, clean and arrange the text once, counting the rows before and after."""
     read = RowCounter()
-    valid, kept = materialize_counted(valid_trips(read.watch(trips)))
+    valid, kept = arrange(valid_trips(read.watch(trips)))
+    if not kept:
+        raise NoTrainingRows("no trip is valid")
     log.info("kept %d of %d trips", kept, read.count)
     return valid, {"rows_read": read.count, "rows_kept": kept}

@@ -34,6 +34,8 @@ EXPORT_SCHEMA: schemas.Schema = {
     **{f"{name}_r": "double" for name in COORDINATES},
 }
 
+EXPORT_FEATURES = tuple(name for name in EXPORT_SCHEMA if name != FARE)
+
 # The inputs of the fare models, in name order.
 FARE_FEATURES = tuple(
     sorted({*EXPORT_SCHEMA, *COORDINATES, "diff", "h_distance", "day_of_week", "is_weekend"} - {FARE})

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions import calendar
 from millrace.ml import metrics
-from millrace.ml.trees import BoostedRegression, RandomForest
+from millrace.ml.boosting import TREE_TABLE, BoostedRegression
+from millrace.ml.training import empty_without_training
+from millrace.ml.trees import RandomForest
 from millrace.operators import profile, split
 from millrace.plans.trips import fares, features, reports
 from millrace.plans.trips.archive import TripArchive
@@ -13,6 +15,7 @@ from millrace.plans.trips.export import run_trip_etl
 from millrace.plans.trips.features import (
     CORE_COLUMNS,
     DROPOFF,
+    EXPORT_FEATURES,
     EXPORT_SCHEMA,
     FARE,
     FARE_FEATURES,
@@ -24,7 +27,9 @@ from millrace.sources.tables import read_line_table, read_table
 from millrace.sources.text import TextFiles
 from millrace.storage.scratch import scratch_path
 
-_EXPORT_FEATURES = [name for name in EXPORT_SCHEMA if name != FARE]
+_SCORED_TRIPS = "trip_id bigint, split string, fare_amount double, prediction double"
+_TIMES = "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz"
+_TESTED = "split string, prediction double, r2 double"
 
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +91,7 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of 16 equal-count bins for each exported feature."""
-    return profile.quantile_edges(trip_features_basic(spark, data_dir), _EXPORT_FEATURES)
+    return profile.quantile_edges(trip_features_basic(spark, data_dir), EXPORT_FEATURES)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,20 +149,23 @@ def baseline_rmse_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("rate_code").agg(metrics.rmse(FARE).alias("rmse"))
 
 
+@empty_without_training(_SCORED_TRIPS)
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest's fare for every valid stored trip, trained on a random 75 percent."""
     examples = split.split_exact(trip_features_basic(spark, data_dir), ["trip_id"]).rows
-    model = RandomForest().fit(split.training_rows(examples), FARE, _EXPORT_FEATURES)
+    model = RandomForest().fit(split.training_rows(examples), FARE, EXPORT_FEATURES, ["trip_id"])
     return model.predict(examples).select("trip_id", "split", FARE, "prediction")
 
 
+@empty_without_training(_SCORED_TRIPS)
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees' fare for every valid, dated stored trip, trained on the early days."""
     examples = features.fare_examples(_trips(spark, data_dir))
-    model = BoostedRegression().fit(split.training_rows(examples), FARE, FARE_FEATURES)
+    model = BoostedRegression().fit(split.training_rows(examples), FARE, FARE_FEATURES, ["trip_id"])
     return model.predict(examples).select("trip_id", "split", FARE, "prediction")
 
 
+@empty_without_training("".join(f"{name} float, " for name in EXPORT_SCHEMA) + _TESTED)
 def fare_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported trips with a random forest's predictions and its test R-squared."""
     export = scratch_path(spark, "trip-export")
@@ -166,6 +174,9 @@ def fare_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scored.withColumn("r2", _double(result.r2))
 
 
+@empty_without_training(
+    f"{PICKUP} timestamp_ntz, {FARE} double, diff bigint, h_distance float, day_of_week float, {_TESTED}"
+)
 def fare_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid landed trips with boosted trees' predictions and their test R-squared."""
     result = fares.run_fare_boosted(spark, _landed(spark, data_dir))
@@ -173,6 +184,9 @@ def fare_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scored.select(*shown, _double(result.r2).alias("r2"))
 
 
+@empty_without_training(
+    f"{_TIMES}, {FARE} float, train_rows bigint, prediction double, squared_error double, rmse double"
+)
 def fare_boosted_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors, on the late days of each month, of 100 boosted trees trained on the early days."""
     result = fares.run_fare_holdout(spark, _landed(spark, data_dir))
@@ -187,11 +201,13 @@ def fare_boosted_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_training("round_no int, split string, row_count bigint, rmse double")
 def fare_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error of the fare model after every boosting round."""
     return fares.learning_curve(_trips(spark, data_dir))
 
 
+@empty_without_training(f"{_TIMES}, trip_distance float, {FARE} float, prediction double")
 def fare_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed trips, scored by a saved model of the stored trips."""
     model_path, output = scratch_path(spark, "fare-model"), scratch_path(spark, "scored-trips")
@@ -200,6 +216,20 @@ def fare_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(PICKUP, DROPOFF, "trip_distance", FARE, "prediction")
 
 
+@empty_without_training(TREE_TABLE.replace("base", "base_fare"))
+def fare_tree_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 boosted fare trees as a table of their nodes, for audits and for scoring elsewhere."""
+    return fares.export_trees(_trips(spark, data_dir), scratch_path(spark, "fare-trees")).trees
+
+
+@empty_without_training(
+    "depth int, train_rows long, test_rows long, nodes long, leaves long, train_r2 double, test_r2 double"
+)
+def fare_forest_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each level of the full-depth fare forest adds in size and accuracy."""
+    return fares.forest_by_depth(_trips(spark, data_dir))
+
+
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trips").select("trip_id", *CORE_COLUMNS)
 

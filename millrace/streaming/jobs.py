@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.calendar import hour_start
 from millrace.ml.metrics import squared_error
-from millrace.ml.trees import TreeModel
+from millrace.ml.saved import load_model
 from millrace.plans.loans.delinquency import LOAN, PERIOD, first_reached, reports_of, summary_columns
 from millrace.plans.network.endpoints import known_endpoint_rows
 from millrace.plans.network.traffic import device_hour_merges, device_hour_table, device_hours
@@ -24,7 +24,7 @@ from millrace.plans.trips.features import (
 from millrace.plans.trips.reports import fare_measures
 from millrace.sources.trips import parse_trips
 from millrace.storage.table import StoredTable
-from millrace.streaming.sinks import append_to_folder, fold_into_table, upsert_into_table
+from millrace.streaming.sinks import append_to_folder, append_to_table, fold_into_table, upsert_into_table
 
 # A year has under 9,000 hours, and tasks send one partial sum for each.
 _HOURLY_STATE_PARTITIONS = 4
@@ -39,7 +39,7 @@ def score_trips(
     trips: DataFrame, model_path: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a saved model's ``prediction`` and its ``squared_error`` for each valid, dated trip."""
-    scored = TreeModel.load(trips.sparkSession, model_path).predict(fare_examples(trips))
+    scored = load_model(trips.sparkSession, model_path).predict(fare_examples(trips))
     errors = scored.select("trip_id", FARE, "prediction", squared_error(FARE).alias("squared_error"))
     return append_to_folder(errors, output, interval)
 
@@ -58,17 +58,14 @@ def hourly_fare_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def forward_known_endpoints(
-    flows: DataFrame,
-    labels: DataFrame,
-    output: str,
-    interval: str | None = None,
-    history: DataFrame | None = None,
+    flows: DataFrame, labels: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the ends of arriving flows that belong to a device with a category.
+    """Append the ends of arriving flows that belong to a device with a category to a ``StoredTable``.
 
-    If the device list is too large to broadcast, the busy devices of ``history`` are salted.
+    If the device list is too large to broadcast, the devices that are busy in each batch are salted.
     """
-    return append_to_folder(known_endpoint_rows(flows, labels, history), output, interval)
+    table = StoredTable(flows.sparkSession, output)
+    return append_to_table(flows, lambda batch: known_endpoint_rows(batch, labels), table, interval)
 
 
 def track_device_hours(
@@ -92,7 +89,7 @@ def track_delinquency(
         named = (measure.alias(name) for name, measure in measures.items())
         return reports_of(batch).groupBy(LOAN).agg(*named)
 
-    table = StoredTable(performance.sparkSession, output, key=[LOAN])
+    table = StoredTable(performance.sparkSession, output, key=[LOAN], sort_by=LOAN)
     return fold_into_table(performance, summarize, merges, table, interval)
 
 

@@ -4,21 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.ml.training import empty_without_training
 from millrace.operators.split import held_out_rows
 from millrace.plans.loans.delinquency import LOAN, PERIOD, STATUS
 from millrace.plans.network.endpoints import ENDPOINT_INPUTS, TRAFFIC_INPUTS
 from millrace.plans.network.traffic import device_hour_table
 from millrace.plans.trips.fares import train_fare_model
 from millrace.plans.trips.features import CORE_COLUMNS, hold_out_late_days
-from millrace.sources.tables import read_line_table, read_table, table_path
+from millrace.sources.tables import read_table, table_path
 from millrace.storage.scratch import scratch_path
+from millrace.storage.table import StoredTable
 from millrace.streaming import jobs
 from millrace.streaming.replay import replay_lines, replay_table
 
 
 def trip_etl_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the trip files, appended batch by batch."""
-    lines = replay_lines(read_line_table(spark, data_dir, "trip_file_lines"))
+    lines = replay_lines(read_table(spark, data_dir, "trip_file_lines"))
     output = scratch_path(spark, "trip-features")
     jobs.featurize_trips(lines, output).awaitTermination()
     return spark.read.parquet(output)
@@ -31,6 +33,7 @@ def hourly_fare_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hourly_fare_table(spark, output).read()
 
 
+@empty_without_training("trip_id bigint, fare_amount double, prediction double, squared_error double")
 def fare_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late-month trips, scored as they arrive by a saved model of the early days."""
     model_path, output = scratch_path(spark, "fare-model"), scratch_path(spark, "scored-trips")
@@ -44,9 +47,8 @@ def endpoint_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled ends of the flows, appended batch by batch."""
     flows = _replay(spark, data_dir, "flows", ENDPOINT_INPUTS)
     labels, output = read_table(spark, data_dir, "device_labels"), scratch_path(spark, "endpoints")
-    history = read_table(spark, data_dir, "flows")
-    jobs.forward_known_endpoints(flows, labels, output, history=history).awaitTermination()
-    return spark.read.parquet(output)
+    jobs.forward_known_endpoints(flows, labels, output).awaitTermination()
+    return StoredTable(spark, output).read()
 
 
 def device_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Enough labelled rows to judge a model on those that it held out."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_dir, tmp_path_factory):
     """The tables of ``data_dir`` with awkward rows added to each."""

@@ -2,23 +2,32 @@
 
 import math
 from collections import Counter
+from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from millrace.ml.trees import BoostedRegression
+from millrace.ml.boosting import BoostedRegression
+from millrace.ml.softmax import SoftmaxBoosting, SoftmaxModel
 from millrace.plans.files import queries as files
 from millrace.plans.files import sql as files_sql
 from millrace.plans.loans import queries as loans
 from millrace.plans.loans import sql as loans_sql
+from millrace.plans.loans.training import build_training_table, current_terms
+from millrace.plans.network import classifier
 from millrace.plans.network import queries as network
 from millrace.plans.network import sql as network_sql
 from millrace.plans.network.traffic import device_hours, distinct_peers
 from millrace.plans.trips import fares
 from millrace.plans.trips import queries as trips
 from millrace.plans.trips import sql as trips_sql
+from millrace.plans.trips.features import FARE_FEATURES
 from millrace.sources.tables import read_line_table, read_table
+from millrace.storage.scratch import materialize
 from millrace.streaming import queries as streams
+from tests.odd_rows import report
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -44,7 +53,7 @@ def test_fare_models_on_a_random_split(spark, odd_dir, query):
 
 def test_the_holdout_model_is_tested_on_the_late_days(spark, odd_dir):
     landed = read_line_table(spark, odd_dir, "trip_file_lines")
-    result = fares.run_fare_holdout(spark, landed, learner=BoostedRegression(rounds=2))
+    result = fares.run_fare_holdout(spark, landed, learner=BoostedRegression(rounds=4))
     scored = result.scored.toPandas()
     test = scored[scored.pickup_datetime.dt.day >= 25]
     valid = f"FROM ({files_sql.TRIP_CONFORMED_SCAN}) WHERE {trips_sql.IS_VALID}"
@@ -65,6 +74,68 @@ def test_fare_errors_fall_with_more_trees(spark, odd_dir):
     assert curve[10, "test"].rmse < 0.5 * baseline["test"].rmse
 
 
+def test_the_first_round_leaves_most_of_the_error(spark, odd_dir):
+    spread = trips.assemble_features(spark, odd_dir).where("split = 'train'").toPandas().label.std(ddof=0)
+    curve = fares.learning_curve(read_table(spark, odd_dir, "trips"), BoostedRegression(rounds=1))
+    assert 0.7 * spread < curve.where("split = 'train'").first().rmse < spread
+
+
+def test_exported_trees_score_trips_without_the_library(spark, odd_dir, tmp_path):
+    learner = BoostedRegression(rounds=4, min_loss_reduction=1)
+    export = fares.export_trees(read_table(spark, odd_dir, "trips"), tmp_path, learner)
+    examples, trees = trips.assemble_features(spark, odd_dir).toPandas(), export.trees.collect()
+    train, test = (examples[examples.split == side] for side in ("train", "test"))
+
+    def leaf_value(tree, features):
+        at = 0
+        while tree.feature_name[at]:
+            is_above = features[FARE_FEATURES.index(tree.feature_name[at])] > tree.threshold[at]
+            at = tree.node_id.index(2 * tree.node_id[at] + is_above)
+        return tree.leaf_value[at]
+
+    for tree in trees:
+        assert (tree.train_rows, tree.base_fare) == (len(train), pytest.approx(train.label.mean()))
+        assert tree.sample_rows[0] == pytest.approx(0.6 * len(train), rel=0.08)
+        assert tree.node_id == sorted(tree.node_id) and tree.node_id[-1] < 2**9
+        assert all(saved is None or saved >= 1 for saved in tree.loss_reduction)
+    assert len({tree.sample_rows[0] for tree in trees}) > 1
+    predicted = [trees[0].base_fare + sum(leaf_value(tree, row) for tree in trees) for row in test.features]
+    assert export.rmse == pytest.approx(math.sqrt(((test.label - predicted) ** 2).mean()))
+
+
+def test_the_forest_grows_to_depth_16(spark, data_dir):
+    levels = trips.fare_forest_by_depth(spark, data_dir).toPandas().set_index("depth").sort_index()
+    total = len(run_sql(trips_sql.FILTER_OUTLIERS, data_dir)[1])
+    assert list(levels.index) == list(range(17))
+    assert set(zip(levels.train_rows, levels.test_rows)) == {(total * 3 // 4, total - total * 3 // 4)}
+    assert [40, *(2 * (levels.nodes - levels.leaves))] == [*levels.nodes, 0]
+    assert levels.nodes[16] > 0 and levels.train_r2[16] > levels.train_r2[8]
+    assert levels.test_r2[16] > 0.6 and abs(levels.train_r2[0]) < 0.01
+
+
+@pytest.mark.parametrize(
+    ("query", "width"),
+    [
+        (trips.fare_forest, 15),
+        (trips.fare_boosted, 8),
+        (trips.fare_boosted_holdout, 7),
+        (trips.fare_batch_predict, 5),
+        (trips.fare_learning_curve, 4),
+        (trips.fare_tree_export, 10),
+        (trips.fare_forest_by_depth, 7),
+        (streams.fare_scoring_stream, 4),
+        (loans.loan_default_model, 5),
+        (network.device_model_selection, 8),
+        (network.device_roc_curves, 10),
+    ],
+)
+def test_empty_tables_give_an_empty_report(spark, odd_dir, tmp_path, query, width):
+    for table in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), tmp_path / table.name)
+    result = query(spark, str(tmp_path))
+    assert (len(result.columns), result.count()) == (width, 0)
+
+
 def test_saved_fare_models_score_files_and_streams(spark, odd_dir):
     landed = trips.fare_batch_predict(spark, odd_dir)
     valid = f"FROM ({files_sql.TRIP_CONFORMED_SCAN}) WHERE {trips_sql.IS_VALID}"
@@ -87,15 +158,17 @@ def test_quantile_edges_are_values_near_their_rank(spark, odd_dir):
         assert (values < edge).mean() - 0.002 <= number / 16 <= (values <= edge).mean() + 0.002
 
 
-def test_the_default_model_ranks_held_out_loans(spark, odd_dir):
-    result = loans.loan_default_model(spark, odd_dir)
-    assert_columns_match(result, result.columns[:3], loans_sql.MODEL_READY_TABLE, odd_dir)
+@pytest.mark.parametrize(("tables", "least_auc"), [("odd_dir", 0.55), ("large_dir", 0.65)])
+def test_the_default_model_ranks_held_out_loans(spark, request, tables, least_auc):
+    folder = request.getfixturevalue(tables)
+    result = loans.loan_default_model(spark, folder)
+    assert_columns_match(result, result.columns[:3], loans_sql.MODEL_READY_TABLE, folder)
     scored = result.toPandas()
     assert scored.groupby("loan_id").split.nunique().max() == 1
     assert scored.probability.between(0, 1).all()
     test = scored[scored.split == "test"]
     mean_ranks = test.probability.rank(pct=True).groupby(test.delinquency_12).mean()
-    assert 0.5 + mean_ranks[1] - mean_ranks[0] > 0.55
+    assert 0.5 + mean_ranks[1] - mean_ranks[0] > least_auc
 
 
 def test_devices_are_classified_from_their_logs(spark, odd_dir):
@@ -144,6 +217,42 @@ def test_every_unlabelled_address_gets_a_listed_category(spark, odd_dir):
         assert row.device_hours / len(listed) <= row.votes <= row.device_hours
 
 
+def test_addresses_listed_in_upper_case_get_their_own_category(spark, large_dir):
+    labels = read_table(spark, large_dir, "device_labels").where("mac != lower(mac)")
+    known = labels.selectExpr("lower(mac) AS mac", "category_id").dropna()
+    guesses = network.unlabelled_device_predict(spark, large_dir).join(known, "mac").toPandas()
+    assert len(guesses) >= 10
+    assert (guesses.predicted_category_id == guesses.category_id).mean() > 0.5
+
+
+def test_cross_validation_tests_whole_devices_and_saves_the_winner(spark, odd_dir, tmp_path):
+    flows, labels = (read_table(spark, odd_dir, name) for name in ("flows", "device_labels"))
+    found = classifier.select_model(flows, labels, tmp_path, depths=(4, 1)).toPandas()
+    hours = device_hours(flows, labels)
+    devices = [mac for _, mac in sorted(hours.select("category_id", "mac").distinct().collect())]
+    is_tested = hours.mac.isin(devices[1::3])
+    model = SoftmaxBoosting(20, 4, 0.3).fit(hours.where(~is_tested), "category_id", classifier.FEATURES)
+    tested = model.predict(hours.where(is_tested)).toPandas()
+    second_fold = found.set_index(["max_depth", "learning_rate_percent", "fold"]).loc[4, 30, 2]
+    assert second_fold.test_rows == len(tested) == hours.count() - second_fold.train_rows
+    assert second_fold.errors == (tested.prediction != tested.category_id).sum()
+    best = found[found.is_best]
+    assert (len(found), len(best)) == (12, 3)
+    assert set(best.cv_error) == {best.errors.sum() / best.test_rows.sum()} == {found.cv_error.min()}
+    assert found.cv_error.min() < (1 - tested.category_id.value_counts(normalize=True).max()) / 2
+    assert len(SoftmaxModel.load(spark, tmp_path).rounds[0].levels) == best.max_depth.iloc[0] == 4
+    assert classifier.select_model(flows, labels.where(labels.mac.isin(devices[:2])), tmp_path).isEmpty()
+
+
+def test_every_device_hour_has_a_point_on_each_roc_curve(spark, odd_dir):
+    points = network.device_roc_curves(spark, odd_dir).toPandas()
+    per_hour = points.groupby(["mac", "hour_time_bin"])
+    assert len(per_hour) == len(run_sql(network_sql.DEVICE_HOURLY_TRAFFIC, odd_dir)[1])
+    assert np.allclose(per_hour.probability.sum(), 1) and (per_hour.is_positive.sum() == 1).all()
+    # Category 77 is made up and has too few hours to be learned.
+    assert points[(points.split == "test") & (points.class_id != 77)].auc.mean() > 0.9
+
+
 def test_peer_estimates_are_close_and_ignore_order_and_repeats(spark):
     flows = spark.range(60_000).selectExpr(
         "IF(id < 50, 'quiet', 'busy') AS orig_l2_addr",
@@ -157,12 +266,30 @@ def test_peer_estimates_are_close_and_ignore_order_and_repeats(spark):
         assert {row.mac: row.approx_peers for row in distinct_peers(again).collect()} == counts
 
 
-def test_scans_without_a_declared_schema_keep_all_their_lines(spark, data_dir):
-    known = files.flow_log_scan(spark, data_dir)
-    assert_same_rows(files.csv_rule_schema_scan(spark, data_dir).select(known.columns), known)
-    first_fields = files.csv_schema_inference(spark, data_dir).where("field_no = 1")
-    lines = first_fields.selectExpr("sum(empty_values + filled_values)").first()[0]
-    assert files.csv_inferred_scan(spark, data_dir).count() == lines
+def test_a_scan_by_naming_rule_can_be_stored_although_names_differ_in_case(spark, odd_dir):
+    known, everything = files.flow_log_scan(spark, odd_dir), files.csv_rule_schema_scan(spark, odd_dir)
+    assert set(everything.columns) - set(known.columns) == {"VLAN_2"}
+    assert_same_rows(materialize(everything).select(known.columns), known)
+
+
+def test_a_scan_with_inferred_types_keeps_every_value(spark, data_dir):
+    lines = read_table(spark, data_dir, "trip_file_lines").collect()
+    headers = {line.file_path: line.line_text.split(",") for line in lines if line.line_no == 1}
+    scanned = files.csv_inferred_scan(spark, data_dir)
+    readers = {"bigint": int, "double": float, "timestamp_ntz": datetime.fromisoformat}
+
+    def typed(field, kind):
+        if kind == "string":
+            return field or None
+        return None if field.strip() in ("", "NaN") else readers[kind](field.strip())
+
+    expected = []
+    for line in lines:
+        header, fields = headers[line.file_path], line.line_text.split(",")
+        if fields != header and len(fields) == len(header):
+            named = {name.strip().lower(): field for name, field in zip(header, fields)}
+            expected.append([typed(named.get(name, ""), kind) for name, kind in scanned.dtypes])
+    assert_same_rows(scanned, expected)
 
 
 @pytest.mark.parametrize(
@@ -183,13 +310,26 @@ def test_fare_models_on_the_stored_trips(spark, odd_dir, query, rows):
 
 def test_landed_loans_are_scored_and_the_training_error_falls(spark, odd_dir):
     scored = loans.score_landed_loans(spark, odd_dir)
-    assert_columns_match(scored, ["delinquency_12"], loans_sql.LOAN_ETL, odd_dir)
+    placed = "loan_id IS NOT NULL AND monthly_reporting_period IS NOT NULL"
+    landed = f"FROM ({files_sql.LOAN_PERFORMANCE_SCAN}) WHERE {placed}"
+    assert_columns_match(scored, scored.columns[:2], landed, odd_dir)
     chance = dict(scored.groupBy("delinquency_12").avg("probability").collect())
     assert chance[1] > chance[0]
     curve = loans.default_learning_curve(spark, odd_dir).where("split = 'train'").collect()
     assert max(curve).rmse < min(curve).rmse
 
 
+def test_a_restated_loan_keeps_its_stored_terms_and_repeated_terms_count_once(spark, data_dir):
+    def table(name, rows):
+        return spark.createDataFrame(rows, read_table(spark, data_dir, name).schema)
+
+    stored = table("loan_acquisition", [{"loan_id": at, "orig_upb": 100, "dti": 1.0} for at in (1, 2)])
+    landed = table("loan_acquisition", [{"loan_id": 2, "orig_upb": 7}] * 2 + [{"loan_id": 2}, {"dti": 1.0}])
+    reports = table("loan_performance", [report(at, date(2000, 1, 1), 0, 5.0) for at in (1, 2, 3)])
+    rows = build_training_table(reports, current_terms(stored, landed)).rows
+    assert_same_rows(rows.select("loan_id", "orig_upb"), [(1, 100), (2, 7), (3, -1)])
+
+
 def test_the_exact_split_of_trips_is_fair_in_every_id_range(spark, odd_dir):
     sides = trips.split_exact(spark, odd_dir).toPandas()
     trains = sides.split == "train"

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.ml import metrics
-from millrace.ml.features import assemble_features, recorded_feature_names
+from millrace.ml.boosting import BoostedRegression
+from millrace.ml.features import assemble_features, feature_array, recorded_feature_names
+from millrace.ml.roc import with_roc
+from millrace.ml.saved import load_model
 from millrace.ml.softmax import SoftmaxBoosting, SoftmaxModel
-from millrace.ml.trees import BoostedClassification, BoostedRegression, RandomForest, TreeModel
+from millrace.ml.training import NoTrainingRows
+from millrace.ml.trees import BoostedClassification, RandomForest
 from millrace.storage.scratch import materialize
 from tests.support import assert_same_rows
 
@@ -38,25 +42,86 @@ def test_the_feature_order_is_stored_with_the_matrix(spark, rows, tmp_path):
     assert_same_rows(stored, [(0.0, [-1.0, -4.0, -1.0])])
 
 
-@pytest.mark.parametrize("learner", [RandomForest(trees=5, depth=5), BoostedRegression(3, depth=4)])
+@pytest.mark.parametrize("learner", [RandomForest(trees=5, depth=5), BoostedRegression(5, depth=4)])
 def test_regression_ignores_layout_and_survives_saving(spark, rows, learner, tmp_path):
     model = learner.fit(rows.where("c < 0.5"), "y", ["a", "b"])
     assert model.predict(rows.where("c BETWEEN 0.5 AND 1")).agg(metrics.r2_score("y")).first()[0] > 0.9
     learner.fit(rows.where("c < 0.5").repartition(5), "y", ["a", "b"]).save(spark, tmp_path)
-    loaded = TreeModel.load(spark, tmp_path)
+    loaded = load_model(spark, tmp_path)
     assert_same_rows(loaded.predict(rows), model.predict(rows))
     with pytest.raises(ValueError, match="lacks the columns \\['b'\\]"):
         loaded.predict(rows.drop("b"))
 
 
-def test_a_later_tree_removes_the_learning_rate_of_the_error(spark):
+def test_every_tree_removes_the_learning_rate_of_the_error(spark):
     corners = spark.range(4).selectExpr("id % 2 AS a", "id div 2 AS b", "10.0D * a + 2 * b AS y")
-    for threshold, expected in [(3.9, [1.0, 0.7]), (4.1, [1.0, 1.0])]:
-        learner = BoostedRegression(2, 1, 0.3, 1, min_loss_reduction=threshold, min_leaf_rows=1)
+    # From the mean of 6, the split on a saves 100 and each split on b saves 2.
+    for threshold, expected in [(1.9, [4.2, 3.15]), (2.1, [4.5, 3.45]), (101, [6.0, 6.0])]:
+        learner = BoostedRegression(2, 2, 0.3, 1, min_loss_reduction=threshold)
         staged = learner.fit(corners, "y", ["a", "b"]).staged_predict(corners.where("y = 0"))
         assert [row.prediction for row in staged.collect()] == pytest.approx(expected)
 
 
+def test_boosted_nodes_describe_the_residuals_that_reach_them(rows):
+    known = rows.dropna()
+    model = BoostedRegression(12, 5, row_sample=1, min_loss_reduction=0.05).fit(known, "y", ["a", "b"])
+    table = known.toPandas()
+    residuals = table.y - table.y.mean()
+    for tree in model.trees:
+        reach = {1: table.y.notna()}
+        for at, node in sorted(tree.items()):
+            own = residuals[reach[at]]
+            assert (node.sample_rows, node.mean_residual) == (len(own), pytest.approx(own.mean(), abs=1e-9))
+            if node.feature_name:
+                is_low = table[node.feature_name] <= node.threshold
+                sides = reach[2 * at], reach[2 * at + 1] = reach[at] & is_low, reach[at] & ~is_low
+                after = sum(residuals[side].var(ddof=0) * side.sum() for side in sides)
+                assert 0.05 <= node.loss_reduction == pytest.approx(own.var(ddof=0) * len(own) - after)
+            else:
+                assert node.leaf_value == 0.3 * node.mean_residual
+                residuals -= node.leaf_value * reach[at]
+    assert len(model.trees[-1]) > 1
+    assert model.predict(known).toPandas().prediction.tolist() == pytest.approx(list(table.y - residuals))
+
+
+def test_one_row_is_enough_even_if_a_sample_misses_it(spark):
+    model = BoostedRegression(6).fit(spark.range(1).selectExpr("id AS a", "7.0D AS y"), "y", ["a"])
+    assert {tree[1].sample_rows for tree in model.trees} == {0, 1}
+    assert model.predict(spark.range(1).toDF("a")).first().prediction == 7
+
+
+@pytest.mark.parametrize("learner", [RandomForest(), BoostedRegression(), BoostedClassification()])
+def test_nothing_is_fitted_without_labelled_rows(rows, learner):
+    with pytest.raises(NoTrainingRows):
+        learner.fit(rows.where("y IS NULL"), "y", ["a"])
+
+
+@pytest.mark.parametrize("depth", [0, 2, 5])
+def test_a_forest_cut_off_scores_like_one_grown_that_deep(spark, rows, depth):
+    nodes = RandomForest(trees=3, depth=5).fit(rows, "y", ["a", "b"]).nodes(spark)
+    cut_off = nodes.means_by_depth(feature_array(["a", "b"]), 2)[depth]
+    shallow = RandomForest(trees=3, depth=depth).fit(rows, "y", ["a", "b"])
+    assert_same_rows(rows.withColumn("prediction", cut_off), shallow.predict(rows))
+    assert sum(count for count, _ in nodes.sizes_by_depth()[: depth + 1]) == shallow.ensemble.totalNumNodes
+
+
+def test_roc_points_and_areas_agree_with_counting_pairs(spark):
+    draws = np.random.default_rng(0)
+    scores = np.round(draws.uniform(0, 1, 600) ** 4, 4).tolist()
+    table = [(at % 2, bool(draws.uniform() < 0.2 + score), score) for at, score in enumerate(scores)]
+    table += [(2, True, 1.0), (2, True, 0.0), (3, False, 0.5)]
+
+    def expected(group, score):
+        sides = [np.array([row[2] for row in table if row[:2] == (group, side)]) for side in (True, False)]
+        hits, alarms = (int((side >= score).sum()) for side in sides)
+        rates = [flagged / len(side) if len(side) else None for flagged, side in zip((hits, alarms), sides)]
+        wins = (np.sign(sides[0][:, None] - sides[1]) + 1) / 2
+        return *rates, hits / (hits + alarms), float(wins.mean()) if wins.size else None
+
+    found = with_roc(spark.createDataFrame(table, ["g", "hit", "p"]), ["g"], "hit", "p")
+    assert_same_rows(found, [(*row, *expected(row[0], row[2])) for row in table])
+
+
 def test_the_last_stage_of_a_classifier_is_its_prediction(rows):
     labelled = rows.withColumn("hit", (F.col("y") > 0).cast("int"))
     model = BoostedClassification(rounds=3, depth=2).fit(labelled, "hit", ["a", "b"])

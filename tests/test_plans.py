@@ -2,9 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.ml.boosting import BoostedRegression
 from millrace.ml.density.dbscan import Dbscan
 from millrace.ml.density.points import PointSet
 from millrace.operators import joins
@@ -14,9 +16,13 @@ from millrace.plans.loans import queries as loans
 from millrace.plans.loans.delinquency import reports_of
 from millrace.plans.network import endpoints
 from millrace.plans.network import queries as network
+from millrace.plans.trips import fares
 from millrace.plans.trips import queries as trips
 from millrace.plans.trips.features import export_features
-from millrace.sources.tables import read_table
+from millrace.sources import inference, validation
+from millrace.sources.network import read_by_header_rule
+from millrace.sources.tables import read_line_table, read_table
+from millrace.sources.text import TextFiles
 from millrace.storage.scratch import materialize
 from millrace.storage.table import StoredTable
 from millrace.streaming import jobs
@@ -118,13 +124,68 @@ def test_a_hot_device_is_spread_over_tasks(spark, data_dir, large_tables):
     assert_evenly_spread(endpoints.endpoint_rows(flows, devices), 2 * flows.count())
 
 
-def test_a_stream_is_salted_for_the_devices_that_were_busy_before(spark, data_dir, large_tables, tmp_path):
-    history, devices = (read_table(spark, data_dir, name) for name in ("flows", "device_labels"))
-    flows = replay_table(spark, f"{data_dir}/flows.parquet", batches=2)
-    query = jobs.forward_known_endpoints(flows, devices, tmp_path, history=history)
-    query.awaitTermination()
-    assert "_salt" in query._jsq.explainInternal(False)
-    assert_same_rows(spark.read.parquet(str(tmp_path)), endpoints.known_endpoint_rows(history, devices))
+def test_a_stream_is_salted_for_the_devices_that_are_busy_in_a_batch(spark, data_dir, large_tables, tmp_path):
+    flows = with_hot_key(read_table(spark, data_dir, "flows"), "orig_l2_addr", "resp_l2_addr")
+    flows.write.parquet(folder := str(tmp_path / "in"))
+    devices = read_table(spark, data_dir, "device_labels").drop("mac").dropna().limit(1)
+    devices = materialize(endpoints.ends_of(flows).select("mac").distinct().join(devices))
+    jobs.forward_known_endpoints(replay_table(spark, folder, batches=1), devices, tmp_path).awaitTermination()
+    forwarded = StoredTable(spark, tmp_path).read()
+    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "data").rglob("part-*.parquet")]
+    assert max(sizes) < 0.08 * sum(sizes)
+    assert_same_rows(forwarded, endpoints.known_endpoint_rows(flows, devices))
+
+
+@pytest.mark.parametrize(
+    "read",
+    [
+        lambda landed: read_by_header_rule(landed, ","),
+        inference.read_inferred,
+        lambda landed: validation.judge_lines({"trip": landed}),
+    ],
+    ids=["by_header", "inferred", "judged"],
+)
+def test_a_long_file_is_spread_when_headers_are_not_broadcast(spark, large_tables, monkeypatch, read):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    archive = spark.range(0, 6000, 1, 16).selectExpr(
+        "string(IF(id < 3000, 0, id div 10)) AS file_path",
+        "IF(id < 3000, id, id % 10) + 1 AS line_no",
+        "IF(line_no = 1, 'a,b', '1,2') AS line_text",
+    )
+    assert_evenly_spread(read(TextFiles.from_lines(archive)), 6000 - 301)
+
+
+def test_few_changed_keys_cost_the_table_no_shuffle_however_large_their_files(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, key=["key"])
+    table.replace(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    table.write(spark.range(20_000).selectExpr("id % 10 AS key", "md5(string(id)) AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert not re.search(r"\bExchange |SortMergeJoin", executed_plan(table.read()))
+
+
+def test_a_batch_with_one_late_key_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, key=["device", "hour"], sort_by="hour")
+    batch = spark.createDataFrame([(1, 3), (1, 498), (2, 499)], "device bigint, hour bigint")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
+        table.replace(spark.range(50_000).selectExpr("id div 500 AS device", "id % 500 AS hour"))
+        found = table.rows_of(batch)
+        assert sorted(found.collect()) == batch.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.15 * 50_000
+
+
+def test_training_rows_are_shuffled_and_written_twice_at_most(spark, data_dir, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def recorded(step):
+        return lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or step(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded(checkpoint))
+    monkeypatch.setattr(frame, "write", property(recorded(write)))
+    landed = read_line_table(spark, data_dir, "trip_file_lines")
+    fares.run_fare_boosted(spark, landed, learner=BoostedRegression(rounds=1))
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
 
 
 def test_copies_of_one_vector_are_spread_over_tasks(spark, large_tables):

@@ -8,12 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace import schemas
+from millrace.ml.boosting import BoostedRegression
+from millrace.ml.saved import load_model
 from millrace.plans.loans.upkeep import LabelTable, MergeCounts, ReportTable
 from millrace.plans.network.traffic import apply_flow_logs, device_hour_table
 from millrace.plans.trips.archive import TripArchive
+from millrace.plans.trips.fares import train_fare_model
+from millrace.plans.trips.features import fare_examples
 from millrace.sources.tables import read_table, stream_table
 from millrace.sources.text import stream_lines
 from millrace.storage.commits import CommitLog
+from millrace.storage.table import StoredTable
 from millrace.streaming import jobs
 from millrace.streaming.replay import replay_table
 from tests.odd_rows import flow, line, report, trip
@@ -110,6 +115,8 @@ def test_a_label_refresh_writes_only_the_loans_that_landed(spark, tmp_path, rows
     landed = rows_of("loan_performance", report(1, december, 4, 9.0))
     with stopped():
         table.refresh(landed)
+    with stopped(after_commit=True):
+        table.refresh(landed)
     table.refresh(landed)
     expected = [(1, january, 1, 9.0, "changed"), (1, december, 1, 9.0, "new"), (2, january, 0, 9.0, "same")]
     assert_same_rows(table.read(), expected)
@@ -127,10 +134,24 @@ def test_the_trip_stream_resumes_with_the_new_files(spark, tmp_path):
 
 def test_the_endpoint_stream_resumes_with_the_new_files(spark, tmp_path, land, labels):
     output = str(tmp_path / "out")
-    for uid in "ab":
+    for uid, after_commit in (("a", False), ("b", True)):
         flows = land("flows", flow(uid, None, "m1", "m2"))
+        with stopped(after_commit):
+            jobs.forward_known_endpoints(flows, labels, output).awaitTermination()
         jobs.forward_known_endpoints(flows, labels, output).awaitTermination()
-    assert_same_rows(spark.read.parquet(output).select("uid", "device"), [("a", "none"), ("b", "none")])
+    forwarded = StoredTable(spark, output).read()
+    assert_same_rows(forwarded.select("uid", "device"), [("a", "none"), ("b", "none")])
+
+
+def test_a_restarted_scoring_stream_agrees_with_the_saved_model(spark, data_dir, tmp_path, land):
+    stored, model, output = read_table(spark, data_dir, "trips"), tmp_path / "model", str(tmp_path / "out")
+    train_fare_model(stored, model, learner=BoostedRegression(rounds=2))
+    arriving = stored.take(200)
+    for delivery in (arriving[:120], arriving[120:]):
+        jobs.score_trips(land("trips", *delivery), model, output).awaitTermination()
+    at_once = load_model(spark, model).predict(fare_examples(spark.read.parquet(str(tmp_path / "in"))))
+    columns = "trip_id", "fare_amount", "prediction"
+    assert_same_rows(spark.read.parquet(output).select(*columns), at_once.select(*columns))
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
