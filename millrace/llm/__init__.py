@@ -4,6 +4,7 @@ A corpus is a DataFrame with an integer ``doc_id``, a ``text`` and, where sites
 ``source``. Unless an operator says otherwise:
 
 - a null text is read as an empty one, and a text of any length is read whole;
+- bytes that are not UTF-8 are read as U+FFFD;
 - every input row, repeated or without an id, gives its own result row;
 - an empty table gives an empty result with the usual columns;
 - other columns are ignored or carried along, and a result column replaces one of the same name.

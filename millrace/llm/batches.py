@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from millrace.functions.names import ColumnOrName
-from millrace.llm.columns import text_or_empty
+from millrace.llm.columns import valid_text
 
 SLICE_BYTES = 2 << 20
 TABLE_SIZE = 0x10000
@@ -47,7 +47,7 @@ def map_texts(
         ]
         return pa.concat_arrays(results or [pa.array([], arrow_type)])
 
-    return F.arrow_udf(run, spark_type)(text_or_empty(text), *others)
+    return F.arrow_udf(run, spark_type)(valid_text(text), *others)
 
 
 def character_table(translate: Callable[[str], str]) -> np.ndarray:

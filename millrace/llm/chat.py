@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.columns import text_or_empty
+from millrace.llm.columns import valid_text
 from millrace.operators.joins import lookup_measured
 from millrace.operators.ranking import number_rows
 from millrace.storage.scratch import materialize_counted
 
 TURNS_PER_PART = 1000
 
-_REFERENCE = re.compile(r"&#([0-9]{1,7});")
+_NUMBERED_CHARACTER = re.compile(r"&#([0-9]{1,7});")
 _ESCAPE_LEVELS = 4
 _ROWS_PER_BATCH = 256
 _FORMATTED = (
@@ -122,7 +122,7 @@ CHATML = ChatTemplate()
 
 
 def unescape(field: str) -> str:
-    return _REFERENCE.sub(lambda found: chr(min(int(found[1]), sys.maxunicode)), field)
+    return _NUMBERED_CHARACTER.sub(lambda found: chr(min(int(found[1]), sys.maxunicode)), field)
 
 
 def format_conversations(
@@ -138,9 +138,10 @@ def format_conversations(
     over tasks and comes as parts numbered from 0, whose texts join up to its rendering.
 
     Every row is a turn, repeats included. They are ordered by ``turn``, null last, then by role and
-    text. A null role or text is empty, and the rows without a ``conv_id`` form one conversation.
+    text. A null role or text is empty, and the rows without a ``conv_id`` form one conversation. No
+    text is cut, however long, and an empty table gives no conversations.
     """
-    role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    role, text = valid_text("role").alias("role"), valid_text().alias("text")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("key"),
         F.struct(F.isnull("turn").alias("no_turn"), "turn", role, text).alias("row"),

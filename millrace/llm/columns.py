@@ -14,6 +14,11 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(column(text).cast("string"), F.lit(""))
 
 
+def valid_text(text: ColumnOrName = "text") -> Column:
+    """:func:`text_or_empty` for Python, with U+FFFD in place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def document_key() -> Column:
     """What tells documents apart: id and text. It is never null, and sorts by id with null last."""
     return F.struct(

@@ -59,6 +59,8 @@ class Benchmark:
 
         ``n_hit`` of its ``n_words`` lie inside some window, at the code point ``spans``. ``item_ids`` lists
         the items found, in order. It is ``contaminated`` if at least ``contaminated_percent`` are hit.
+        Texts are scanned whole, repeated rows alike, and columns that have these names are replaced. An
+        empty benchmark hits nothing.
         """
         fields = {name: itemgetter(name) for name in ("n_words", "n_hit", "item_ids", "spans")}
         return self._scan(docs, **fields, contaminated=self._is_contaminated)

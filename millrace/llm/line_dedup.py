@@ -72,7 +72,8 @@ def remove_boilerplate(
 
     Lines end at line feeds and are compared without the white space around them. Blank lines stay, a
     null text stays null, and a text that loses all its lines becomes empty. All rows without a site
-    count as one more site. Repeated rows add nothing to a spread and are cleaned alike.
+    count as one more site. Repeated rows add nothing to a spread and are cleaned alike. Other columns
+    are carried along, an earlier ``n_removed`` is replaced, and an empty table stays empty.
     """
     occurrences = materialize(line_occurrences(docs, site))
     boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash")

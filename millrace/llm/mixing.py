@@ -31,7 +31,8 @@ class Mixture:
     A source's words miss its target by at most half a document, and no document is taken more than
     ``ceil(max_epochs)`` times. The choice depends on ids, texts and the seed alone. Rows without a
     source form one source. A null text has no words, and a source without words gives nothing. Rows equal
-    in id, text and source are all counted, and are taken together like one long document.
+    in id, text and source are all counted, and are taken together like one long document. Other columns
+    play no part, and an empty corpus gives an empty mix.
     """
 
     sizes: DataFrame

@@ -97,7 +97,8 @@ class PiiTagger:
         """Add ``spans`` in text order: ``kind``, ``start``, ``end`` (code points) and ``by_pattern``.
 
         All pattern matches are listed, and the tagger's spans that overlap none of them. A null or empty
-        text has no spans.
+        text has no spans, and a long one is decoded whole. Every row is tagged, repeats included, and an
+        earlier ``spans`` column is replaced.
         """
         return with_fields(docs, self._found(), spans=lambda found: found["spans"])
 

@@ -88,7 +88,11 @@ class QualityClassifier:
         return cls(tuple(features), gaussian(0), gaussian(1))
 
     def score(self, statistics: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of being good. Null and empty texts are scored by their zero counts."""
+        """Add or replace ``score``, the chance of being good, in every row; equal texts get equal scores.
+
+        Null and empty texts are scored by their zero counts. However far a text lies from both classes,
+        its score stays between 0 and 1.
+        """
         names = [f"x{at}" for at in range(len(self.features))]
 
         def chance(features: Column) -> Column:

@@ -81,6 +81,7 @@ class DecisionList:
         """Add ``base_failed``, ``kept`` and ``rejected_by`` to the rows of ``with_statistics``.
 
         Null and empty texts fail the base rule. ``rejected_by`` is null unless a learned rule decides.
+        Every row is judged, repeats included, and columns that have these names are replaced.
         """
         failed, rule = base_failed(), self.first_rule()
         return statistics.withColumns(

@@ -18,6 +18,7 @@ from millrace.llm.simhash import near_duplicate_groups
 from millrace.llm.statistics import with_statistics
 from millrace.llm.token_store import TokenStore
 from millrace.sources.tables import read_table
+from millrace.storage.folder import Folder
 from millrace.storage.scratch import materialize, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -26,6 +27,8 @@ QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 WORD_BUDGET = 1.5
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to ORC; read back its position, length and checksum."""
@@ -50,7 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that five or more sources share."""
-    return remove_boilerplate(read_table(spark, data_dir, "documents")).select("doc_id", "text", "n_removed")
+    return remove_boilerplate(read_documents(spark, data_dir)).select("doc_id", "text", "n_removed")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
-    return plan_mix(read_table(spark, data_dir, "documents")).report()
+    return plan_mix(read_documents(spark, data_dir)).report()
 
 
 def personal_data_report(docs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -104,6 +107,13 @@ def personal_data_report(docs: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table. One whose files are too small to give each core a split is dealt out."""
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, data_dir).size_of("documents.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if is_small else docs
+
+
 def stored_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return training_labels(read_table(spark, data_dir, "labels"), name)
 
@@ -119,7 +129,7 @@ def write_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _statistics(spark: SparkSession, data_dir: str) -> DataFrame:

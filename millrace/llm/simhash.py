@@ -47,6 +47,7 @@ def near_duplicate_groups(
 
     Fingerprints link at up to ``max_distance`` differing bits, and a component is named by the smallest
     id that links reach; it is null only if all its ids are. Texts without words share one component.
+    Repeated rows each get a result row, other columns are ignored, and an empty table gives no rows.
     """
     prints = _document_prints(docs, shingle_words)
     members = _components(prints, max_distance)

@@ -17,6 +17,8 @@ def with_statistics(docs: DataFrame, text: ColumnOrName = "text") -> DataFrame:
     - ``word_chars``, and of these ``n_symbols``, ``n_letters`` and ``n_capitals``, in code points;
     - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier one;
     - ``n_repeat_words``: words inside a run of five that the text holds more than once.
+
+    A text of any length is measured whole. Columns that have these names are replaced.
     """
     text = text_or_empty(text)
 

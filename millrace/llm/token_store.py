@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import slices
-from millrace.llm.columns import text_or_empty
+from millrace.llm.columns import valid_text
 from millrace.llm.tokenization import Encoder
 from millrace.operators.joins import broadcast_if_small
 from millrace.storage.commits import published, publishing
@@ -49,10 +49,12 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode every whole text, close it with ``end_id`` and publish the files at ``folder``.
 
-        A null or empty text is the end id alone. Every row is written: null ids come last, and rows with
-        one id follow each other in the order of their texts' hashes. With ``literal_special_tokens``, a
-        special token's string in a text is encoded as ordinary text. Without ``shards``, the session's
-        shuffle settings size the files.
+        With ``literal_special_tokens``, a special token's string in a text is encoded as ordinary text.
+        Without ``shards``, the session's shuffle settings size the files.
+
+        A null or empty text is the end id alone, and a long one is never cut. Every row is written: null
+        ids come last, and rows with one id follow each other in the order of their texts' hashes. Other
+        columns are ignored, and an empty table gives an empty store.
         """
         spark = docs.sparkSession
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -99,7 +101,7 @@ def _ordered_shards(docs: DataFrame, shards: int | None) -> DataFrame:
     order = F.asc_nulls_last("doc_id"), F.col("text_hash")
     # With the input partition as the last range key, even the copies of one row can be cut apart.
     return (
-        docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+        docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
         .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*([shards] if shards else []), *order, "origin")
         .sortWithinPartitions(*order)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import SLICE_BYTES, map_texts
-from millrace.llm.columns import logistic, text_or_empty, unused_name, with_fields
+from millrace.llm.columns import logistic, unused_name, valid_text, with_fields
 from millrace.llm.labels import bounded_sample
 from millrace.llm.lexicon import MAX_TERMS, Lexicon, WordSplitter, learn_lexicon
 from millrace.storage.scratch import materialize, scratch_scope
@@ -66,7 +66,7 @@ class ToxicityModel:
         is rejected.
         """
         chosen = F.broadcast(bounded_sample(labels.select("doc_id", "label"), "doc_id", max_examples))
-        labelled = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
+        labelled = docs.select("doc_id", valid_text().alias("text")).join(chosen, "doc_id")
         one_text = F.min("text").alias("text")
         per_id = labelled.groupBy("doc_id", "label").agg(one_text)
         with scratch_scope(docs.sparkSession):
@@ -84,13 +84,15 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and the ``matches`` behind it, with their code point ranges.
 
-        Null and empty texts have no matches, and so get the lowest score.
+        Null and empty texts have no matches, and so get the lowest score; long ones are read to their end.
+        Of terms that match a word equally well, the last in alphabetical order is named. Every row is
+        scored, repeats included, and keeps its other columns; any with these two names is replaced.
         """
         evidence = _evidence(self.lexicon)
         return with_fields(docs, evidence, score=self._score, matches=lambda found: found["matches"])
 
     def remove_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The documents that score below ``threshold``, unchanged."""
+        """The documents that score below ``threshold``, with all columns unchanged; none if none came."""
         score = unused_name(docs, "score")
         scored = with_fields(docs, _evidence(self.lexicon), **{score: self._score})
         return scored.where(F.col(score) < threshold).drop(score)
@@ -123,7 +125,7 @@ def _around(before: str, after: str) -> str:
 
 def _copy_sketch() -> Column:
     """The three smallest hashes of a text's long words, which its near copies mostly share."""
-    long_words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}{8,}"), 0))
+    long_words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}{8,}+"), 0))
     hashes = F.sort_array(F.transform(long_words, lambda word: F.xxhash64(word)))
     return F.slice(F.array_append(hashes, F.xxhash64("text")), 1, 3)
 
