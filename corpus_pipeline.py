@@ -3,41 +3,58 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the
 ``labels`` and ``benchmark`` tables. Its result is stored before the next one starts, so a lost executor
 never repeats an earlier stage.
+
+No stage alters a text or cuts a long one. All but the last carry any further columns along, whatever their
+names, and an empty table passes through as one.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import Benchmark
-from millrace.llm.queries import plan_mix, stored_labels, write_tokens
+from millrace.llm.queries import plan_mix, read_documents, stored_labels, write_tokens
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.llm.toxicity import ToxicityModel
+from millrace.session import build_session
 from millrace.sources.tables import read_table
-from millrace.storage.scratch import scratch_path
+from millrace.storage.scratch import materialize, scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score 0.5 or more."""
+    """Learn from the labelled documents, and drop all that score 0.5 or more. Null texts stay."""
     return ToxicityModel.fit(docs, stored_labels(spark, sf_dir, "toxic")).remove_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints link within 4 bits."""
+    """Keep the first document of each group whose fingerprints link within 4 bits.
+
+    Repeated rows are one group, and so are all null and empty texts. A null id counts as the last.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up 5 percent or more."""
+    """Drop the documents of which benchmark passages make up 5 percent or more. Null texts stay."""
     return Benchmark(read_table(spark, sf_dir, "benchmark")).remove_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its target. Repeats keep their id."""
+    """Repeat or leave out documents so that each source meets its target. Repeats keep their id.
+
+    Documents without a source form one source, and those without words are taken like any other.
+    """
     return plan_mix(docs).sample(docs)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids of every row to ORC, and return each one's place and checksum in the files."""
-    return write_tokens(docs).checksums()
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the token ids of every row to ORC, and return each one's place and checksum in the files.
+
+    A repeated document is written each time, and a null or empty text as the end id alone.
+    """
+    return write_tokens(docs, output).checksums()
 
 
 STAGES = [
@@ -49,11 +66,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``sf_dir``, and publish a ``TokenStore`` at ``output``.
+
+    Without ``output``, the token files last until the application ends.
+    """
+    docs, output = read_documents(spark, sf_dir), output or scratch_path(spark, "tokens")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = scratch_path(spark, name)
+        options = {"output": output} if stage is encode_tokens else {}
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir, **options), result)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder at which the token files are published")
+    options = parser.parse_args(argv)
+    written = run(build_session("corpus pipeline"), options.tables, options.output)
+    print(json.dumps(written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").first().asDict()))
+
+
+if __name__ == "__main__":
+    main()
