@@ -1,11 +1,13 @@
 """Each stage's decisions reach the token files. The insults and test items are made up for the tests."""
 
+import json
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 
 import corpus_pipeline
+from millrace.llm.token_store import TokenStore
 from millrace.sources.tables import read_table, table_path
 from millrace.storage.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, corpus, prose
@@ -55,9 +57,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(results):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
 
-def test_a_run_that_loses_its_shuffle_output_gives_the_same_files(spark, tables, results):
+def test_a_run_that_loses_its_shuffle_output_gives_the_same_files(spark, tables, results, tmp_path, capsys):
     with losing_shuffle_output(spark):
-        assert_same_rows(corpus_pipeline.run(spark, tables), results[-1])
+        corpus_pipeline.main([tables, str(tmp_path)])
+    assert json.loads(capsys.readouterr().out)["documents"] == results[-1].count()
+    assert_same_rows(TokenStore(spark, str(tmp_path)).checksums(), results[-1])
+
+
+def test_text_that_is_not_utf8_passes_all_stages(spark, tables):
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(x'6f6e6520ff2074776f') AS text", "'a' AS source")
+    for _, stage in corpus_pipeline.STAGES:
+        assert materialize(stage(spark, docs, tables)).count() > 0
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tables, no_docs):
