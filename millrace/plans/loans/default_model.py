@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from millrace.ml import metrics
 from millrace.ml.trees import BoostedClassification, TreeModel
+from millrace.operators.copies import arrange
 from millrace.operators.encoding import CategoryDictionary
 from millrace.operators.split import split_bernoulli, training_rows
 from millrace.plans.loans.delinquency import LOAN
 from millrace.plans.loans.training import LABEL, build_training_table
 from millrace.storage.commits import published, publishing
-from millrace.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def train_default_model(
     otherwise leak it into the test rows.
     """
     table = build_training_table(performance, acquisition, seller_names, keep_seller=True)
-    examples = materialize(split_bernoulli(table.rows, [LOAN], train_fraction))
+    examples, _ = arrange(split_bernoulli(table.rows, [LOAN], train_fraction))
     trees = learner.fit(training_rows(examples), LABEL, table.features)
     return DefaultModel(trees, table.dictionary), examples
 
