@@ -32,7 +32,7 @@ TREE_TABLE = (
 )
 
 # Residuals build on those of the tree before. So often they start afresh, which keeps the lineage short.
-_TREES_PER_CHAIN = 10
+_TREES_PER_CHAIN = 5
 _LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
