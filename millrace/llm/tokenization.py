@@ -1,7 +1,14 @@
-"""Token ids from a ``tokenizers`` definition, computed inside tasks."""
+"""Token ids from a ``tokenizers`` definition, computed inside tasks.
 
+Most of a tokenizer's time goes into words that it has seen before. A BPE with word ends drops white space
+and never looks across it, so for that kind each distinct word of a batch is encoded only once. The ids
+are the same as those of encoding the whole texts, which is what any other kind gets.
+"""
+
+import json
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
@@ -9,67 +16,98 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_IDS = pa.list_(pa.int32())
-_WORDS_PER_LINE = 64
-_WORDS_PER_CALL = 1 << 14
-_WORD_MARK = "\x01"
-_PROBE = " Th e  cat 's\t12 3 ,\n. e \N{COMBINING ACUTE ACCENT} \x0b\x0c\rÜber中 文 "
+# How a BPE with word ends prepares text: it is put in lower case, and a run of letters is one piece.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
+# These letters compose with no letter or ASCII character, so a run of them is prepared letter by letter.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_LEADING_RUN = rf"^({_LETTER}+)([[:punct:][:digit:]]*)$"
+_SPECIAL_TOKEN = re.compile(r"<\S*[a-z]\S*")
+_STRINGS_PER_CALL = 1 << 13
 
-class Encoder:
-    """Encodes whole texts, without added special tokens, and closes each with ``end_id``.
 
-    Where the tokenizer drops white space and never looks across it, each distinct word of a batch is
-    encoded only once. That gives the same ids several times faster.
-    """
+class Encoder:
+    """Encodes whole texts, without added special tokens, and closes each with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int, literal_special_tokens: bool = False):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._end_id = end_id
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = literal_special_tokens
-        self._mark, whole, *words = self._each([_WORD_MARK, _PROBE, *_PROBE.split()])
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self.by_word = (
-            len(self._mark) == 1
-            and whole == list(chain(*words))
-            and all(content.split() == [content] for content in added)
-        )
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = literal_special_tokens
+        self.by_word = _has_word_ends(tokenizer)
+        letters = re.findall(_LETTER, bytes(range(256)).decode("latin-1")) if self.by_word else []
+        self._prepared = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter.lower())[0][0] for letter in letters
+        }
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        lists = self._by_distinct_words(texts) if self.by_word else self._by_text(texts)
+        if self.by_word:
+            lists = _by_distinct_parts(texts, self._words)
+        else:
+            lists = _id_lists(self._each([text.as_py()]) for text in texts)
         offsets = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ids)
 
-    def _by_text(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([np.array(self._each([text.as_py()])[0], np.int32) for text in texts], _IDS)
+    def _words(self, words: pa.Array) -> pa.ListArray:
+        """``Word``, ``word,`` and ``word.`` share one run of letters."""
+        parted = pc.utf8_lower(pc.replace_substring_regex(words, _LEADING_RUN, r"\1 \2"))
+        is_plain = pc.not_equal(pc.find_substring(parted, " "), -1)
+        return _by_distinct_parts(pc.if_else(is_plain, parted, words), self._parts)
 
-    def _by_distinct_words(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        chunks = (
-            self._words(coded.dictionary[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(0, len(coded.dictionary), _WORDS_PER_CALL)
+    def _parts(self, parts: pa.Array) -> pa.ListArray:
+        """A run of letters goes straight to the tokenizer's model, and anything else through all of it."""
+        is_run = pc.match_substring_regex(parts, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+        encoded = _id_lists(
+            encode(strings[start : start + _STRINGS_PER_CALL].to_pylist())
+            for strings, encode in ((parts.filter(~is_run), self._each), (parts.filter(is_run), self._runs))
+            for start in range(0, len(strings), _STRINGS_PER_CALL)
         )
-        of_words = pa.concat_arrays([pa.array([], _IDS), *chunks]).take(coded.indices)
-        return pa.ListArray.from_arrays(of_words.offsets.take(words.offsets), of_words.values)
-
-    def _words(self, words: Sequence[str]) -> pa.ListArray:
-        """The ids of each word. Many go in one line, between marks, since every line has a fixed cost."""
-        lines = [
-            f" {_WORD_MARK} ".join([*words[start : start + _WORDS_PER_LINE], ""])
-            for start in range(0, len(words), _WORDS_PER_LINE)
-        ]
-        ids = np.fromiter(chain(*self._each(lines)), np.int32)
-        marks = np.flatnonzero(ids == self._mark[0])
-        if len(marks) != len(words):
-            return pa.array(self._each(words), _IDS)
-        offsets = np.append(0, marks - np.arange(len(marks))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
-
-    def _each(self, texts: Sequence[str]) -> list[list[int]]:
+        return encoded.take(is_run.argsort(kind="stable").argsort(kind="stable"))
+
+    def _runs(self, runs: list[str]) -> list[list[int]]:
+        tokenize, pieces = self._tokenizer.model.tokenize, " ".join(runs).translate(self._prepared)
+        return [[token.id for token in tokenize(piece)] for piece in pieces.split(" ")]
+
+    def _each(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _has_word_ends(tokenizer: Tokenizer) -> bool:
+    def steps(stage: object, name: str) -> list | None:
+        return json.loads(stage.__getstate__()).get(name) if stage is not None else None
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        steps(tokenizer.normalizer, "normalizers") == _NORMALIZERS
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _PRE_TOKENIZERS
+        and all(_SPECIAL_TOKEN.fullmatch(token.content) for token in added)
+    )
+
+
+def _by_distinct_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Cut the texts at ASCII white space, ``encode`` each distinct part once, and join up the ids."""
+    parts = pc.ascii_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    of_parts = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(of_parts.offsets.take(parts.offsets), of_parts.values)
+
+
+def _id_lists(batches: Iterable[list[list[int]]]) -> pa.ListArray:
+    lengths, ids = [np.zeros(1, np.int32)], [np.zeros(0, np.int32)]
+    for batch in batches:
+        lengths.append(np.fromiter(map(len, batch), np.int32))
+        ids.append(np.fromiter(chain.from_iterable(batch), np.int32))
+    return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(dtype=np.int32), np.concatenate(ids))
