@@ -1,5 +1,8 @@
 """Document statistics in Spark's own functions, computed row by row without a shuffle."""
 
+from collections.abc import Callable
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from millrace.llm.columns import WORD, bind, text_or_empty, with_fields
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
+# A window's hash and its position in the text share one 64-bit integer, which is cheap to sort.
+_POSITION_BITS = 31
+
 
 def with_statistics(docs: DataFrame, text: ColumnOrName = "text") -> DataFrame:
     """Add these counts, all 0 for a null or empty text. Words are what ASCII white space separates.
@@ -22,52 +28,72 @@ def with_statistics(docs: DataFrame, text: ColumnOrName = "text") -> DataFrame:
     """
     text = text_or_empty(text)
 
-    def characters(character_class: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"[{character_class}]+", ""))
+    def counts(words: Column, lines: Column, unusual: Column) -> Column:
+        def characters_outside(character_class: str) -> Column:
+            return F.length(F.regexp_replace(unusual, f"[{character_class}]+", ""))
 
-    def counts(words: Column, lines: Column) -> Column:
+        word_chars = F.length(F.concat_ws("", words))
         values = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": characters(SYMBOLS),
-            "n_letters": characters(r"\p{L}\p{M}"),
-            "n_capitals": characters(r"\p{Lu}"),
+            "word_chars": word_chars,
+            "n_symbols": characters_outside(f"^{SYMBOLS}"),
+            "n_letters": word_chars - characters_outside(r"\p{L}\p{M}\s"),
+            "n_capitals": characters_outside(r"\P{Lu}"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return with_fields(docs, bind(F.array(words, lines), lambda both: counts(both[0], both[1])))
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # Prose is mostly small letters and spaces. Characters are classified in the little that is left.
+        "unusual": F.regexp_replace(text, r"[\p{Ll} ]+", ""),
+    }
+    parsed = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return with_fields(docs, bind(parsed, lambda bound: counts(*(bound[name] for name in parts))))
 
 
 def _repeated_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS)))
+    """Hashes rule out most windows. The rest are compared by their words, so a collision never counts."""
+
+    def words_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("window"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        repeated = _with_twins(F.transform(_colliding_positions(hashes), spelled_out), itemgetter("window"))
+        return F.when(all_differ, 0).otherwise(bind(F.sort_array(repeated["start"]), _words_covered))
+
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*words_at(start)))
+    return F.when(F.size(words) > WINDOW_WORDS, bind(hashes, covered)).otherwise(0)
 
-    def covered(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(_repeated_starts(windows), _words_covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, bind(windows, covered)).otherwise(0)
+def _colliding_positions(hashes: Column) -> Column:
+    """The positions of the hashes that share their leading bits with another."""
+    mask = (1 << _POSITION_BITS) - 1
+    packed = F.transform(hashes, lambda value, at: value.bitwiseAND(~mask) + at)
+    twins = _with_twins(packed, lambda value: value.bitwiseAND(~mask))
+    return F.transform(twins, lambda value: value.bitwiseAND(mask).cast("int"))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The ascending positions of the windows that, once sorted, lie beside an equal one."""
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that, once sorted, lie beside one with the same ``key``."""
 
-    def with_twin(ordered: Column) -> Column:
+    def keep(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
 
-        return F.filter(ordered, has_twin)["start"]
+        return F.filter(ordered, has_twin)
 
-    entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    return F.sort_array(bind(F.sort_array(entries), with_twin))
+    return bind(F.sort_array(entries), keep)
 
 
 def _words_covered(starts: Column) -> Column:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 import pytest
@@ -40,7 +41,10 @@ def mixed(spark):
     return materialize(with_statistics(docs).drop("text")), labels
 
 
-def test_statistics_agree_with_brute_force(spark):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_statistics_agree_with_brute_force(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(-(2**40)))
     draws = random.Random(0)
     pieces = ["a ", "a ", "b ", "b\n", "\n", "#😀\t", "\r"]
     rows = [(at, "".join(draws.choices(pieces, k=at % 60)), None) for at in range(400)] + ODD_ROWS
@@ -48,6 +52,18 @@ def test_statistics_agree_with_brute_force(spark):
     assert_same_rows(found, [(doc_id, *base_statistics(text or "")) for doc_id, text, _ in rows])
 
 
+def test_letters_and_capitals_are_counted_in_every_script(spark):
+    draws = random.Random(1)
+    rows = [(at, "".join(draws.choices("aZéÉжЖ中ǅ𐐀𐐨\u0301\xa0 \t\n7#.", k=at)), None) for at in range(60)]
+    rows += ODD_ROWS
+
+    def count(text, *kinds):
+        return sum(category(char).startswith(kinds) for char in text or "")
+
+    found = with_statistics(corpus(spark, rows)).select("doc_id", "n_letters", "n_capitals")
+    assert_same_rows(found, [(doc_id, count(text, "L", "M"), count(text, "Lu")) for doc_id, text, _ in rows])
+
+
 def test_rules_cover_each_kind_of_junk_and_hold_for_new_documents(mixed):
     statistics, labels = mixed
     rules = learn_rules(statistics, labels)
