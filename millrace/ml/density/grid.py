@@ -18,12 +18,12 @@ from millrace.ml.density.points import FINGERPRINT, PointSet
 
 MAX_AXES = 12
 MAX_SAMPLE_VALUES = 5_000_000
+ROUNDING_MARGIN = 1 + 1e-9
 
 # Shuffling a vector, and placing it along one axis, take about as long as this many comparisons.
 _COMPARISONS_PER_COPY = 1000
 _COMPARISONS_PER_AXIS = 50
 _WIDTHS_IN_RADII = [2.0**power for power in range(1, 15)]
-_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Grid:
 
         More points call for more axes or narrower cells. The choice affects speed, never results.
         """
-        reach = radius * _ROUNDING_MARGIN
+        reach = radius * ROUNDING_MARGIN
         if points.size <= _COMPARISONS_PER_COPY:
             return cls((), 2 * reach, reach)
         wanted = min(int(6 * math.sqrt(points.size)), max(MAX_SAMPLE_VALUES // points.width, 100))

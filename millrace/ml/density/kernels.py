@@ -12,6 +12,13 @@ LINKS = pa.schema({"graph": pa.int32(), "point": pa.int64(), "partner": pa.int64
 DENSITIES = pa.schema(
     {"point": pa.int64(), "degree": pa.int64(), "nearest": pa.int64(), "distance": pa.float64()}
 )
+BOXES = pa.schema(
+    {
+        **dict.fromkeys(["cell", "block", "weight", "any_step", "every_step"], pa.int64()),
+        **dict.fromkeys(["low", "high"], pa.list_(pa.float64())),
+        "reach": pa.float64(),
+    }
+)
 
 _ROWS_PER_PRODUCT = 256
 _COLUMNS_PER_PRODUCT = 4096
@@ -57,6 +64,25 @@ def find_densities(table: pa.Table, width: int, radius: float) -> pa.Table:
     return pa.table(list(arrays), schema=DENSITIES)
 
 
+def find_box(table: pa.Table, width: int, radius: float) -> pa.Table:
+    """A block's bounding box and weight. No point of it has its nearest neighbor beyond ``reach``."""
+    tile = _Tile(table, width)
+    # Any pair bounds the distance to the nearest, whichever cell answers for it.
+    unstepped = table.drop_columns("stepped").append_column("stepped", [np.zeros_like(tile.stepped)])
+    nearest = find_densities(unstepped, width, radius)["distance"].to_numpy()
+    box = {
+        "cell": tile.cells[0],
+        "block": table["low_block"][0].as_py(),
+        "weight": tile.weights.sum(),
+        "any_step": np.bitwise_or.reduce(tile.stepped),
+        "every_step": np.bitwise_and.reduce(tile.stepped),
+        "low": tile.vectors.min(axis=0),
+        "high": tile.vectors.max(axis=0),
+        "reach": nearest.max() if len(nearest) == tile.size else radius,
+    }
+    return pa.Table.from_pylist([box], BOXES)
+
+
 class _Tile:
     def __init__(self, table: pa.Table, width: int):
         table = table.sort_by([(name, "ascending") for name in ("second", "cell", "point")])

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
+from millrace.ml.density.boxes import settle_by_boxes
 from millrace.ml.density.kernels import DENSITIES, find_densities
 from millrace.ml.density.points import FINGERPRINT, PointSet
-from millrace.ml.density.tiles import BLOCK_SIZE, Tiling, block_pair_tiles, run_tiles
+from millrace.ml.density.tiles import BLOCK_SIZE, Tiling, run_tiles
 
 
 def count_neighbors(
@@ -17,14 +18,11 @@ def count_neighbors(
     The nearest row is the closest other one within the radius, the smallest id on ties; both
     columns are null if there is none.
     """
-    tiling, width = Tiling(points, radius, crowded_above=block_size), points.width
-    tiles = tiling.ordinary_tiles()
-    if tiling.crowd is not None:
-        tiles = tiles.unionByName(block_pair_tiles(tiling.crowd, block_size))
+    candidate = F.when(F.isnotnull("nearest"), F.struct("distance", "nearest"))
     others = (
-        run_tiles(tiles, lambda tile: find_densities(tile, width, radius), DENSITIES)
+        _partial_densities(points, radius, block_size)
         .groupBy("point")
-        .agg(F.sum("degree").alias("degree"), F.min(F.struct("distance", "nearest")).alias("best"))
+        .agg(F.sum("degree").alias("degree"), F.min(candidate).alias("best"))
     )
     identity, repeated = column(row_id), F.col("weight") > 1
     distinct = points.points.drop("vector")
@@ -42,3 +40,16 @@ def count_neighbors(
         F.when(repeated, twin).otherwise(F.col("best.nearest")).alias("nearest_row_id"),
         F.when(repeated, 0.0).otherwise(F.col("best.distance")).alias("nearest_distance"),
     )
+
+
+def _partial_densities(points: PointSet, radius: float, block_size: int) -> DataFrame:
+    """Parts of each point's ``degree``. Those that come from a tile name the ``nearest`` point in it."""
+    tiling, width = Tiling(points, radius, crowded_above=block_size), points.width
+
+    def search(tiles: DataFrame) -> DataFrame:
+        return run_tiles(tiles, lambda tile: find_densities(tile, width, radius), DENSITIES)
+
+    if tiling.crowd is None:
+        return search(tiling.ordinary_tiles())
+    tiles, enclosed = settle_by_boxes(tiling.crowd, width, radius, block_size)
+    return search(tiling.ordinary_tiles().unionByName(tiles)).unionByName(enclosed, allowMissingColumns=True)

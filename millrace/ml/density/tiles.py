@@ -1,7 +1,7 @@
 """Grid cells as units of work of bounded size.
 
-Ordinary cells are packed together into tiles. A crowded cell is cut into blocks by hash, and each
-pair of blocks that has to be compared is a tile of its own.
+Ordinary cells are packed together into tiles. A crowded cell is cut into blocks, and each pair of blocks
+that has to be compared is a tile of its own. Clustering cuts by hash; ``boxes`` cuts by position.
 """
 
 import math
@@ -47,7 +47,7 @@ class Tiling:
 
     def ordinary_tiles(self) -> DataFrame:
         """Whole cells, about a thousand points to a tile."""
-        return _tiles(self._ordinary, F.pmod("cell", F.lit(self._tile_count)), F.lit(-1), F.lit(-1))
+        return as_tiles(self._ordinary, F.pmod("cell", F.lit(self._tile_count)), F.lit(-1), F.lit(-1))
 
     def pair_block_size(self, at_least: int) -> int:
         """The block size for :func:`block_pair_tiles`, which copies each point once per block of its cell.
@@ -79,14 +79,14 @@ def block_pair_tiles(crowd: DataFrame, block_size: int) -> DataFrame:
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
-    return _tiles(paired, F.col("cell"), F.col("block"), F.col("other"))
+    return as_tiles(paired, F.col("cell"), F.col("block"), F.col("other"))
 
 
 def probe_tiles(crowd: DataFrame, block_size: int) -> DataFrame:
     """Two independent cuts of each crowded cell into blocks, each block compared with itself."""
     blocks = F.ceil(F.col("cell_size") / block_size)
     block = F.col("cut") * blocks + F.pmod(F.xxhash64("cut", "point"), blocks)
-    return _tiles(crowd.withColumn("cut", F.explode(F.lit([0, 1]))), F.col("cell"), block, block)
+    return as_tiles(crowd.withColumn("cut", F.explode(F.lit([0, 1]))), F.col("cell"), block, block)
 
 
 def run_tiles(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], result: pa.Schema) -> DataFrame:
@@ -96,7 +96,8 @@ def run_tiles(tiles: DataFrame, kernel: Callable[[pa.Table], pa.Table], result:
     )
 
 
-def _tiles(placed: DataFrame, tile: Column, block: Column, other: Column) -> DataFrame:
+def as_tiles(placed: DataFrame, tile: Column, block: Column, other: Column) -> DataFrame:
+    """Address each point, which lies in ``block``, to the tile that compares that block with ``other``."""
     return placed.select(
         tile.alias("tile"),
         F.least(block, other).cast("bigint").alias("low_block"),

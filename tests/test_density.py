@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.ml.density.boxes import settle_by_boxes
 from millrace.ml.density.dbscan import Dbscan
 from millrace.ml.density.grid import Grid
 from millrace.ml.density.neighbors import count_neighbors
@@ -119,14 +120,27 @@ def test_a_tile_wider_than_one_product(spark):
     assert_same_rows(counts.groupBy("neighbors").count(), [(3, 2), (4, 2), (5, 8996)])
 
 
-@pytest.mark.parametrize("block_size", [100, 4096])
-def test_neighbor_counts(points, vectors, narrow_grid, block_size):
+def brute_force_neighbors(vectors):
     expected = []
     for row, apart in enumerate(distances(vectors)):
         others = [(apart[other], other) for other in np.flatnonzero(apart <= 3) if other != row]
         distance, nearest = min(others, default=(None, None))
         expected.append((row, len(others) + 1, nearest, distance))
-    assert_same_rows(count_neighbors(points, "id", 3, block_size), expected)
+    return expected
+
+
+@pytest.mark.parametrize("block_size", [100, 4096])
+def test_neighbor_counts(points, vectors, narrow_grid, block_size):
+    assert_same_rows(count_neighbors(points, "id", 3, block_size), brute_force_neighbors(vectors))
+
+
+def test_boxes_settle_most_pairs_of_a_dense_region(spark, narrow_grid):
+    """A lattice with copies and tied distances, a little wider than the radius and across a cell's edge."""
+    vectors = np.random.default_rng(5).integers(0, 80, (4000, 3)) * [1 / 32, 1 / 32, 0]
+    points = point_set(spark, vectors)
+    assert_same_rows(count_neighbors(points, "id", 3, 60), brute_force_neighbors(vectors))
+    crowd = Tiling(points, 3, crowded_above=60).crowd
+    assert settle_by_boxes(crowd, 3, 3, 60).tiles.count() < block_pair_tiles(crowd, 60).count() / 4
 
 
 def test_several_radii_share_one_search(points, vectors, narrow_grid):
