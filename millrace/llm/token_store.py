@@ -26,7 +26,7 @@ STRIPE_BYTES = 32 << 20
 ROWS_PER_INDEX_ENTRY = 1000
 
 _SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
-_ENCODE_BYTES = 16 << 20
+_ENCODE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,8 @@ class TokenStore:
                 encoder = encoder or Encoder(definition.value, end_id, literal_special_tokens)
                 for part in slices(batch["text"], _ENCODE_BYTES):
                     ids = encoder.encode(batch["text"][part])
+                    # Arrow would otherwise keep the freed word arrays, several times the texts' size.
+                    pa.default_memory_pool().release_unused()
                     offsets = ids.offsets.to_numpy().astype(np.int64) + written
                     written = offsets[-1]
                     yield pa.record_batch(
