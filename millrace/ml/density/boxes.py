@@ -2,15 +2,15 @@
 
 Two blocks whose boxes lie more than the radius apart have no neighbors in each other. Two whose boxes lie
 wholly within it are all neighbors, and are counted by their weights (Gray and Moore, NIPS 2000). Points
-are compared only where the radius cuts through a pair of boxes, or where one box may hold the nearest
-neighbor of a point in the other. The fewer dimensions a region really fills, the more this saves.
+are compared only where the radius cuts through a pair of boxes and, to find the nearest, in a thin layer
+where two boxes touch. The fewer dimensions a region really fills, the more this saves.
 """
 
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.ml.density.grid import ROUNDING_MARGIN
@@ -21,41 +21,58 @@ from millrace.operators.ranking import number_rows
 from millrace.storage.scratch import materialize, scratch_path, scratch_scope
 
 _CURVE_AXES = 6
-_CURVE_BITS = 10
-_BLOCKS_PER_TASK = 32
+_CURVE_BITS = 8
 _BLOCK = ["cell", "block"]
 
 
 class BlockPairs(NamedTuple):
-    """The ``tiles`` left to compare, and per ``point`` the ``degree`` that ``enclosed`` blocks give it."""
+    """What is left of a crowd's pairs.
+
+    Attributes:
+        tiles: tiles to be compared in full.
+        enclosed: per ``point``, the ``degree`` that blocks wholly within the radius give it.
+        borders: tiles whose pairs are counted in ``enclosed``, but may hold a point's nearest neighbor.
+    """
 
     tiles: DataFrame
     enclosed: DataFrame
+    borders: DataFrame
 
 
 def settle_by_boxes(crowd: DataFrame, width: int, radius: float, block_size: int) -> BlockPairs:
     """Account for every near pair of a ``Tiling``'s crowd once, in a tile or in a count."""
-    blocks, block = _blocks_by_position(crowd, width, block_size), F.col("block")
-    alone = as_tiles(blocks, F.col("cell"), block, block)
-    boxes = materialize(run_tiles(alone, lambda tile: find_box(tile, width, radius), BOXES))
-    pairs = materialize(_near_boxes(boxes, radius))
-    compared = blocks.join(pairs.where(~F.col("is_settled")).select(*_BLOCK, "other"), _BLOCK)
-    counted = pairs.where("is_settled").groupBy(*_BLOCK).agg(F.sum("other_weight").alias("degree"))
+    blocks, cell, block = _blocks_by_position(crowd, width, block_size), F.col("cell"), F.col("block")
+    boxes = run_tiles(as_tiles(blocks, cell, block, block), lambda tile: find_box(tile, width, radius), BOXES)
+    pairs = materialize(_near_boxes(materialize(boxes), radius))
+    counted = pairs.where("is_enclosed").groupBy(*_BLOCK).agg(F.sum("other_weight").alias("degree"))
+    sent = blocks.join(pairs, _BLOCK).where(
+        "greatest(side.low - vector[side.axis], vector[side.axis] - side.high) <= margin"
+    )
     return BlockPairs(
-        as_tiles(compared, F.col("cell"), block, F.col("other")),
-        blocks.join(counted, _BLOCK).select("point", "degree"),
+        tiles=as_tiles(sent.where("NOT is_enclosed"), cell, block, F.col("other")),
+        enclosed=blocks.join(counted, _BLOCK).select("point", "degree"),
+        borders=as_tiles(sent.where("is_enclosed"), cell, block, F.col("other")),
     )
 
 
 def _blocks_by_position(crowd: DataFrame, width: int, block_size: int) -> DataFrame:
-    """Add ``block``, from 0 in each cell: a run of points along a Z-order curve over its widest axes."""
+    """Add ``block``, from 0 in each cell: a stretch of a Z-order curve over the cell's widest axes.
+
+    Each run of ``block_size`` points is cut where the curve makes its longest jump, and a block reaches
+    from one cut to the next. Boxes then hardly overlap.
+    """
+    curve, run = F.col("curve"), F.expr(f"position div {block_size}")
+    first, last = (end(curve).over(Window.partitionBy("cell", run)) for end in (F.min, F.max))
+    block = run + (curve.bitwiseXOR(first) > curve.bitwiseXOR(last)).cast("int")
+    steps = F.shiftleft(F.col("stepped").cast("bigint"), _CURVE_AXES * _CURVE_BITS)
     result = scratch_path(crowd.sparkSession, "blocks")
     with scratch_scope(crowd.sparkSession):
-        framed = lookup_measured(crowd, _widest_axes(crowd), ["cell"])
-        on_curve = framed.withColumn("curve", _z_order(min(width, _CURVE_AXES))).drop("axes")
-        order = "stepped", "curve", "point"
-        numbered = number_rows(on_curve, "cell", order, "block", _BLOCKS_PER_TASK * block_size)
-        return materialize(numbered.withColumn("block", F.expr(f"block div {block_size}")), result)
+        on_curve = lookup_measured(crowd, _widest_axes(crowd), ["cell"]).select(
+            "cell", "point", (steps + _z_order(min(width, _CURVE_AXES))).alias("curve")
+        )
+        numbered = number_rows(on_curve, "cell", ["curve", "point"], "position")
+        members = numbered.select("cell", "point", F.coalesce(block, run).alias("block"))
+        return materialize(crowd.join(members, ["cell", "point"]), result)
 
 
 def _widest_axes(crowd: DataFrame) -> DataFrame:
@@ -86,30 +103,42 @@ def _z_order(axes: int) -> Column:
 
 
 def _near_boxes(boxes: DataFrame, radius: float) -> DataFrame:
-    """Each block with every ``other`` that may hold a neighbor, and whether its weight settles the pair."""
+    """Each block with every ``other`` that may hold a neighbor.
+
+    Only points within ``margin`` of the other's box need to meet it. ``side`` is that box's range along
+    the axis that rules out the most.
+    """
 
     def length(first: str, second: str) -> Column:
         """The length of the vector that has, along each axis, the larger of two differences or else 0."""
-        side = f"greatest(own.{first}[at] - that.{second}[at], that.{first}[at] - own.{second}[at], 0D)"
-        squares = f"transform(own.low, (x, at) -> pow({side}, 2))"
+        difference = f"greatest(own.{first}[at] - that.{second}[at], that.{first}[at] - own.{second}[at], 0D)"
+        squares = f"transform(own.low, (x, at) -> pow({difference}, 2))"
         return F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
 
-    gap, span = F.col("gap"), F.col("span")
-    box = F.struct("low", "high", "weight", "any_step", "every_step", "reach")
-    own = boxes.select(*_BLOCK, box.alias("own"), F.explode(F.sequence(F.lit(0), "block")).alias("other"))
-    is_settled = (
-        F.expr("block != other AND own.any_step & that.any_step = 0")
-        & (span * ROUNDING_MARGIN <= radius)
-        & (gap > F.greatest("own.reach", "that.reach") * ROUNDING_MARGIN)
-    )
-    both_ways = F.array(
-        F.expr("struct(block, other, that.weight AS other_weight)"),
-        F.expr("struct(other AS block, block AS other, own.weight AS other_weight)"),
-    )
+    overlap = "least(own.high[at], that.high[at]) - greatest(own.low[at], that.low[at])"
+    share = f"coalesce(try_divide({overlap}, own.high[at] - own.low[at]), 1)"
+    side = f"named_struct('share', {share}, 'axis', at, 'low', that.low[at], 'high', that.high[at])"
+    all_meet_here = F.expr("block != other AND own.any_step & that.any_step = 0")
+    margin = F.when(F.col("is_enclosed"), F.greatest("own.reach", "that.reach")).otherwise(radius)
     return (
-        own.join(boxes.select("cell", F.col("block").alias("other"), box.alias("that")), ["cell", "other"])
+        _box_pairs(boxes)
         .where("own.every_step & that.every_step = 0")
-        .withColumns({"gap": length("low", "high"), "span": length("high", "low")})
-        .where(gap <= radius * ROUNDING_MARGIN)
-        .select("cell", is_settled.alias("is_settled"), F.inline(F.array_distinct(both_ways)))
+        .where(length("low", "high") <= radius * ROUNDING_MARGIN)
+        .withColumn("is_enclosed", all_meet_here & (length("high", "low") * ROUNDING_MARGIN <= radius))
+        .select(
+            *(*_BLOCK, "other", "is_enclosed"),
+            F.col("that.weight").alias("other_weight"),
+            (margin * ROUNDING_MARGIN).alias("margin"),
+            F.expr(f"array_min(transform(own.low, (x, at) -> {side}))").alias("side"),
+        )
+    )
+
+
+def _box_pairs(boxes: DataFrame) -> DataFrame:
+    """The ``own`` box of each block beside ``that`` of each ``other`` block in its cell, itself included."""
+    box = F.struct("low", "high", "weight", "any_step", "every_step", "reach")
+    last_blocks = boxes.groupBy("cell").agg(F.max("block").alias("last_block"))
+    own = lookup_measured(boxes, last_blocks, ["cell"]).select(
+        *_BLOCK, box.alias("own"), F.explode(F.sequence(F.lit(0), "last_block")).alias("other")
     )
+    return own.join(boxes.select("cell", F.col("block").alias("other"), box.alias("that")), ["cell", "other"])

@@ -51,5 +51,9 @@ def _partial_densities(points: PointSet, radius: float, block_size: int) -> Data
 
     if tiling.crowd is None:
         return search(tiling.ordinary_tiles())
-    tiles, enclosed = settle_by_boxes(tiling.crowd, width, radius, block_size)
-    return search(tiling.ordinary_tiles().unionByName(tiles)).unionByName(enclosed, allowMissingColumns=True)
+    tiles, enclosed, borders = settle_by_boxes(tiling.crowd, width, radius, block_size)
+    return (
+        search(tiling.ordinary_tiles().unionByName(tiles))
+        .unionByName(search(borders).drop("degree"), allowMissingColumns=True)
+        .unionByName(enclosed, allowMissingColumns=True)
+    )

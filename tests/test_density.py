@@ -140,7 +140,8 @@ def test_boxes_settle_most_pairs_of_a_dense_region(spark, narrow_grid):
     points = point_set(spark, vectors)
     assert_same_rows(count_neighbors(points, "id", 3, 60), brute_force_neighbors(vectors))
     crowd = Tiling(points, 3, crowded_above=60).crowd
-    assert settle_by_boxes(crowd, 3, 3, 60).tiles.count() < block_pair_tiles(crowd, 60).count() / 4
+    tiles, _, borders = settle_by_boxes(crowd, 3, 3, 60)
+    assert tiles.count() + borders.count() < block_pair_tiles(crowd, 60).count() / 4
 
 
 def test_several_radii_share_one_search(points, vectors, narrow_grid):
