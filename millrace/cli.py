@@ -9,7 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.catalog import all_queries
-from millrace.ml.trees import RandomForest
+from millrace.ml.forest import RandomForest
 from millrace.plans.clusters.matrix import run_matrix_clustering
 from millrace.plans.loans.training import run_loan_etl
 from millrace.plans.loans.upkeep import LabelTable, ReportTable

@@ -104,19 +104,19 @@ class BoostedTrees:
         return cls.from_table(spark.read.schema(TREE_TABLE).parquet(f"{folder}/trees"), features)
 
     def _nodes(self) -> Nodes:
-        ids = [(number, at) for number, tree in enumerate(self.trees) for at in tree]
+        ids = [(number, at) for number, tree in enumerate(self.trees) for at in sorted(tree)]
         places = {node: place for place, node in enumerate(ids)}
 
         def fields(number: int, at: int) -> tuple:
             node = self.trees[number][at]
             if node.feature_name is None:
-                return [places[number, at]] * 2, 0, 0.0, node.leaf_value
-            children = [places[number, 2 * at], places[number, 2 * at + 1]]
-            return children, self.features.index(node.feature_name), node.threshold, 0.0
+                return places[number, at], node.leaf_value, 0, np.inf
+            return places[number, 2 * at], 0.0, self.features.index(node.feature_name), node.threshold
 
         roots = np.array([places[number, 1] for number in range(len(self.trees))])
-        arrays = map(np.array, zip(*(fields(*node) for node in ids)))
-        return Nodes(roots, *arrays, depth=max(map(max, self.trees)).bit_length() - 1)
+        child, *arrays = map(np.array, zip(*(fields(*node) for node in ids)))
+        depth = max(map(max, self.trees)).bit_length() - 1
+        return Nodes(roots, child, np.arange(len(ids)), *arrays, depth)
 
 
 @dataclass(frozen=True)

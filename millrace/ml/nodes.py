@@ -1,4 +1,4 @@
-"""Fitted regression trees as arrays, for scores that Spark ML's own models do not give."""
+"""Regression trees as flat arrays, small enough to hold and to send out at millions of nodes."""
 
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -14,56 +14,77 @@ from millrace.ml.arrays import as_lists, as_matrix
 
 @dataclass(frozen=True)
 class Nodes:
-    """A row goes to a node's first child if its ``feature`` is at most the ``threshold``.
+    """Each node has a ``child``, a ``value`` and a ``test``, which picks a ``feature`` and a ``threshold``.
 
-    Both children of a leaf are the leaf itself, and no leaf lies below ``depth``.
+    A row goes to the child if its feature is at most the threshold, and otherwise to the node after it.
+    A leaf is its own child, with a threshold that nothing exceeds. No leaf lies below ``depth``.
     """
 
     roots: np.ndarray
-    children: np.ndarray
+    child: np.ndarray
+    test: np.ndarray
+    value: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    value: np.ndarray
     depth: int
 
+    @property
+    def totalNumNodes(self) -> int:
+        """The nodes of all trees, under the name that Spark ML's ensembles use."""
+        return len(self.child)
+
     def total(self, features: Column, width: int) -> Column:
         """The sum over all trees of the leaf that a row reaches."""
-        return self._map(features, width, lambda levels: self.value[_last(levels)].cumsum(axis=1)[:, -1:])[0]
+        return _map(features, width, lambda columns: sum(self.leaf_values(columns))[None])[0]
 
     def totals_by_tree(self, features: Column, width: int) -> Column:
         """For each number of trees from 1, the :meth:`total` of so many."""
-        return self._map(features, width, lambda levels: self.value[_last(levels)].cumsum(axis=1))
+        return _map(features, width, lambda columns: np.cumsum(list(self.leaf_values(columns)), axis=0))
 
     def means_by_depth(self, features: Column, width: int) -> Column:
         """For each depth from 0, the mean value of the trees cut off there."""
-        return self._map(
-            features, width, lambda levels: np.column_stack([self.value[at].mean(axis=1) for at in levels])
-        )
+
+        def means(columns: np.ndarray) -> np.ndarray:
+            paths = (np.stack(list(self._levels(columns, root))) for root in self.roots)
+            return sum(map(self.value.take, paths)) / len(self.roots)
+
+        return _map(features, width, means)
 
     def sizes_by_depth(self) -> list[tuple[int, int]]:
         """For each depth from 0, its nodes and the leaves among them."""
         sizes, level = [], self.roots
         for _ in range(self.depth + 1):
-            is_leaf = self.children[level, 0] == level
+            is_leaf = self.child[level] == level
             sizes.append((len(level), int(is_leaf.sum())))
-            level = self.children[level[~is_leaf]].ravel()
+            lower = self.child[level[~is_leaf]]
+            level = np.concatenate([lower, lower + 1])
         return sizes
 
-    def _map(self, features: Column, width: int, summarize: Callable[[Iterator], np.ndarray]) -> Column:
-        def run(batch: pa.Array) -> pa.Array:
-            return as_lists(summarize(self._levels(as_matrix(batch, width))))
+    def leaf_values(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the value of the leaf that each row reaches. ``columns`` has a line per feature."""
+        return (self.value.take(self.leaves(columns, root)) for root in self.roots)
+
+    def leaves(self, columns: np.ndarray, root: int) -> np.ndarray:
+        """The leaf that each row reaches from ``root``."""
+        return deque(self._levels(columns, root), maxlen=1)[0]
 
-        return F.arrow_udf(run, "array<double>")(features)
+    def descend(self, columns: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The node that each row reaches one level below the one it is ``at``."""
+        test = self.test.take(at).astype(np.intp)
+        places = np.multiply(self.feature.take(test), len(at), dtype=np.intp)
+        places += np.arange(len(at))
+        return np.add(self.child.take(at), columns.take(places) > self.threshold.take(test), dtype=np.intp)
 
-    def _levels(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """Depth by depth, the node that each row has reached in each tree."""
-        at, row_starts = np.tile(self.roots, (len(matrix), 1)), np.arange(0, matrix.size, matrix.shape[1])
+    def _levels(self, columns: np.ndarray, root: int) -> Iterator[np.ndarray]:
+        at = np.full(columns.shape[1], root, np.intp)
         yield at
         for _ in range(self.depth):
-            is_above = matrix.take(row_starts[:, None] + self.feature.take(at)) > self.threshold.take(at)
-            at = self.children.take(2 * at + is_above)
+            at = self.descend(columns, at)
             yield at
 
 
-def _last(levels: Iterator[np.ndarray]) -> np.ndarray:
-    return deque(levels, maxlen=1)[0]
+def _map(features: Column, width: int, score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def run(batch: pa.Array) -> pa.Array:
+        return as_lists(score(np.ascontiguousarray(as_matrix(batch, width).T)).T)
+
+    return F.arrow_udf(run, "array<double>")(features)

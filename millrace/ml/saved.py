@@ -5,11 +5,14 @@ import json
 from pyspark.sql import SparkSession
 
 from millrace.ml.boosting import BoostedTrees
+from millrace.ml.forest import Forest
 from millrace.ml.trees import TreeModel
 from millrace.storage.commits import published
 from millrace.storage.folder import Folder
 
+_OWN_TYPES = {kind.__name__: kind for kind in (BoostedTrees, Forest)}
 
-def load_model(spark: SparkSession, path: str) -> BoostedTrees | TreeModel:
+
+def load_model(spark: SparkSession, path: str) -> BoostedTrees | Forest | TreeModel:
     kind = json.loads(Folder(spark, published(spark, path)).read_text("model.json"))["type"]
-    return (BoostedTrees if kind == BoostedTrees.__name__ else TreeModel).load(spark, path)
+    return _OWN_TYPES.get(kind, TreeModel).load(spark, path)

@@ -1,4 +1,4 @@
-"""Training rows for Spark ML's trees, and what a job does when there are none."""
+"""Training rows for tree models, and what a job does when there are none."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -24,10 +24,10 @@ class NoTrainingRows(ValueError):
     """No row has a label to learn from, so there is no model."""
 
 
-def labelled_vectors(
-    rows: DataFrame, label: str, features: Sequence[str], key: Sequence[str] | None, work_per_row: int = 1
+def labelled_arrays(
+    rows: DataFrame, label: str, features: Sequence[str], key: Sequence[str] | None
 ) -> DataFrame:
-    """``row_key``, ``label`` and the feature vector of the rows that have a label.
+    """``row_key``, ``label`` and the ``features`` array of the rows that have a label.
 
     Rows that come from ``arrange`` are used as they lie. Others are arranged first, by ``key`` if given.
     """
@@ -37,9 +37,16 @@ def labelled_vectors(
     labelled = rows.where(is_finite(label))
     if ROW_KEY not in rows.columns:
         needed = dict.fromkeys([*(key or ()), label, *features])
-        labelled, _ = arrange(labelled.select(*map(column, needed)), key, work_per_row)
-    vector = array_to_vector(feature_array(features)).alias(VECTOR)
-    return labelled.select(ROW_KEY, column(label).cast("double").alias("label"), vector)
+        labelled, _ = arrange(labelled.select(*map(column, needed)), key)
+    return labelled.select(ROW_KEY, column(label).cast("double").alias("label"), feature_array(features))
+
+
+def labelled_vectors(
+    rows: DataFrame, label: str, features: Sequence[str], key: Sequence[str] | None
+) -> DataFrame:
+    """:func:`labelled_arrays` with the features as a vector, for Spark ML."""
+    examples = labelled_arrays(rows, label, features, key)
+    return examples.select(ROW_KEY, "label", array_to_vector(column("features")).alias(VECTOR))
 
 
 def empty_without_training(schema: str) -> Callable[[Query], Query]:

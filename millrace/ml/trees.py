@@ -1,27 +1,28 @@
-"""Random forests and boosted classifiers on Spark ML, fitted from and applied to named columns."""
+"""Random forests, and boosted classifiers on Spark ML, fitted from and applied to named columns."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.names import column
 from millrace.ml.features import feature_array
-from millrace.ml.nodes import Nodes
+from millrace.ml.forest import RandomForest
 from millrace.ml.training import VECTOR, NoTrainingRows, labelled_vectors
 from millrace.operators.cleaning import require_columns
 from millrace.operators.split import DEFAULT_SEED
 from millrace.storage.commits import published, publishing
 from millrace.storage.folder import Folder
-from millrace.storage.scratch import scratch_path, scratch_scope
 
+__all__ = ["BoostedClassification", "RandomForest", "TreeLearner", "TreeModel"]
+
+# Forests that were saved in Spark ML's format still load and predict.
 _MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestRegressionModel)}
 
 
@@ -57,19 +58,6 @@ class TreeModel:
             {"probability": 1 / (1 + F.exp(-2 * margin)), "prediction": (margin > 0).cast("double")}
         )
 
-    def nodes(self, spark: SparkSession) -> Nodes:
-        """All nodes of a forest with their mean labels. Its settings bound their number, not the data."""
-        with scratch_scope(spark):
-            self.ensemble.save(folder := scratch_path(spark, "forest"))
-            saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-            split = "greatest(split.featureIndex, 0)", "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)"
-            table = saved.selectExpr("treeID", "id", "leftChild", "rightChild", *split, "prediction")
-            columns = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")]).columns
-        _, ids, left, right, *fields = (values.to_numpy() for values in columns)
-        places = np.arange(len(ids))
-        children = np.column_stack([np.where(to < 0, places, places - ids + to) for to in (left, right)])
-        return Nodes(places[ids == 0], children, *fields, self.ensemble.getMaxDepth())
-
     def save(self, spark: SparkSession, path: str) -> None:
         description = {
             "type": type(self.ensemble).__name__,
@@ -102,44 +90,15 @@ class TreeLearner:
 
         Missing features count as -1. A unique ``key`` spares counting the copies of each row.
         """
-        examples = labelled_vectors(rows, label, features, key, self.trees_per_pass)
+        examples = labelled_vectors(rows, label, features, key)
         if not (count := examples.count()):
             raise NoTrainingRows(f"no row has a finite {label}")
         return TreeModel(list(features), self._estimator().setFeaturesCol(VECTOR).fit(examples), count)
 
-    @property
-    def trees_per_pass(self) -> int:
-        return 1
-
     def _estimator(self) -> Estimator:
         raise NotImplementedError
 
 
-@dataclass(frozen=True)
-class RandomForest(TreeLearner):
-    """Regression trees on bootstrap samples, with every feature eligible at every split."""
-
-    trees: int = 40
-    depth: int = 16
-    bins: int = 16
-    seed: int = DEFAULT_SEED
-
-    def _estimator(self) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            featureSubsetStrategy="all",
-            # Rows remember their nodes, so the growing trees are not sent out again for every level.
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-
-    @property
-    def trees_per_pass(self) -> int:
-        return self.trees
-
-
 @dataclass(frozen=True)
 class BoostedClassification(TreeLearner):
     """Gradient boosting with logistic loss for labels of 0 and 1."""

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from millrace.ml import metrics
 from millrace.ml.boosting import BoostedRegression, BoostedTrees
 from millrace.ml.features import feature_array, feature_names
+from millrace.ml.forest import Forest, RandomForest
 from millrace.ml.saved import load_model
 from millrace.ml.training import NoTrainingRows
-from millrace.ml.trees import RandomForest, TreeModel
 from millrace.operators.copies import ROW_KEY, arrange
 from millrace.operators.profile import RowCounter
 from millrace.operators.split import TEST, TRAIN, held_out_rows, split_exact, training_rows
@@ -41,7 +41,7 @@ MONEY_FEATURES = ("extra", "tip_amount", "total_amount")
 HOLDOUT_LEARNER = BoostedRegression(rounds=100, min_loss_reduction=1)
 
 Learner = BoostedRegression | RandomForest
-FareModel = BoostedTrees | TreeModel
+FareModel = BoostedTrees | Forest
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions import calendar
 from millrace.ml import metrics
 from millrace.ml.boosting import TREE_TABLE, BoostedRegression
+from millrace.ml.forest import RandomForest
 from millrace.ml.training import empty_without_training
-from millrace.ml.trees import RandomForest
 from millrace.operators import profile, split
 from millrace.plans.trips import fares, features, reports
 from millrace.plans.trips.archive import TripArchive
