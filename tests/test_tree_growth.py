@@ -3,11 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.ml.saved import load_model
 from millrace.ml.trees import RandomForest
 from millrace.operators.copies import ROW_KEY, arrange
-from tests.support import assert_same_rows, settings
+from millrace.plans.trips import fares
+from millrace.sources.delimited import write_csv
+from tests.support import assert_same_rows, count_jobs, settings
 
 FEATURES = ["a", "b", "c"]
 
@@ -40,3 +43,13 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(spark, rows):
     assert_same_rows(predicted(rows, 10_000), expected)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
         assert_same_rows(predicted(rows.repartition(3), 300), expected)
+
+
+def test_deep_levels_of_the_fare_forest_take_no_further_passes(spark, rows, tmp_path):
+    write_csv(rows.select(*FEATURES, F.col("y").alias("fare_amount")), str(tmp_path))
+
+    def jobs(depth):
+        learner = RandomForest(depth=depth)
+        return count_jobs(spark, lambda: fares.run_fare_forest(spark, str(tmp_path), learner))
+
+    assert jobs(16) <= jobs(3) + 2
