@@ -1,10 +1,13 @@
 """Forests and boosted trees against brute force, and what it costs to grow them."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.ml import binning
 from millrace.ml.saved import load_model
 from millrace.ml.trees import RandomForest
 from millrace.operators.copies import ROW_KEY, arrange
@@ -53,3 +56,29 @@ def test_deep_levels_of_the_fare_forest_take_no_further_passes(spark, rows, tmp_
         return count_jobs(spark, lambda: fares.run_fare_forest(spark, str(tmp_path), learner))
 
     assert jobs(16) <= jobs(3) + 2
+
+
+def test_every_forest_node_takes_the_best_split_of_its_bootstrap_sample(spark, rows):
+    learner = RandomForest(trees=2, depth=7, task_rows=500)
+    nodes, table = learner.fit(rows.drop(ROW_KEY), "y", FEATURES, ["id"]).nodes(spark), rows.toPandas()
+    columns, labels = table[FEATURES].to_numpy().T, table.y.to_numpy()
+    is_low = columns[nodes.feature] <= nodes.threshold[:, None]
+    poisson = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+
+    def error(weights):
+        return weights @ (labels - np.average(labels, weights=weights)) ** 2 if weights.any() else 0
+
+    def check(node, weights, depth):
+        assert nodes.value[node] == pytest.approx(np.average(labels, weights=weights), abs=1e-9)
+        errors = [error(weights * low) + error(weights * ~low) for low in is_low]
+        if nodes.child[node] == node:
+            assert depth == learner.depth or min(errors) == pytest.approx(error(weights))
+        else:
+            assert errors[nodes.test[node]] == pytest.approx(min(errors))
+            check(nodes.child[node], weights * is_low[nodes.test[node]], depth + 1)
+            check(nodes.child[node] + 1, weights * ~is_low[nodes.test[node]], depth + 1)
+
+    for root, seed in zip(nodes.roots, binning.tree_seeds(spark, learner.seed, learner.trees)):
+        repeats = poisson.searchsorted((binning.draws(table[ROW_KEY].to_numpy(), seed, 16) + 0.5) / 2**16)
+        assert (repeats.mean(), repeats.var()) == pytest.approx((1, 1), abs=0.08)
+        check(root, repeats, 0)
