@@ -1,29 +1,31 @@
-"""Gradient boosting with squared error (Friedman, 2001) on Spark ML's decision trees.
+"""Gradient boosting with squared error (Friedman, 2001) on histograms.
 
-Spark ML's own boosting takes its first tree at full weight, and cannot ask a split for an absolute saving.
-So here it grows one tree at a time on the residuals, and each tree is pruned and shrunk before the next.
+The rows are binned once and cached with their residuals. Each level of a tree is one pass over that
+round's sample, in which the executors sum histograms; their size depends on the settings alone.
 """
 
 import json
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.ml import binning
+from millrace.ml.binning import Bins, Block, where
 from millrace.ml.features import feature_array
+from millrace.ml.growth import Growth, histogram, label_unit, summed_over
 from millrace.ml.nodes import Nodes
-from millrace.ml.training import VECTOR, NoTrainingRows, labelled_vectors
+from millrace.ml.training import NoTrainingRows, labelled_arrays
 from millrace.operators.cleaning import require_columns
-from millrace.operators.copies import ROW_KEY
 from millrace.operators.split import DEFAULT_SEED
 from millrace.storage.commits import published, publishing
 from millrace.storage.folder import Folder
+from millrace.storage.scratch import checkpoint_root
 
 TREE_TABLE = (
     "round_no int, train_rows bigint, base double, node_id array<int>, feature_name array<string>,"
@@ -31,9 +33,12 @@ TREE_TABLE = (
     " loss_reduction array<double>, leaf_value array<double>"
 )
 
-# Residuals build on those of the tree before. So often they start afresh, which keeps the lineage short.
-_TREES_PER_CHAIN = 5
-_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# The cached residuals are rewritten after so many trees; until then, each sample subtracts the newest itself.
+_TREES_PER_UPDATE = 5
+# A checkpoint keeps the lineage of those updates short.
+_TREES_PER_CHECKPOINT = 50
+# However small the row sample, so much of the rows drawn for the bin edges serves each round.
+_MIN_EDGE_SHARE = 0.1
 
 
 class Node(NamedTuple):
@@ -140,6 +145,8 @@ class BoostedRegression:
     def __post_init__(self):
         if self.rounds < 1 or not 0 < self.row_sample <= 1:
             raise ValueError("boosting takes at least one round, and a row sample above 0 and up to 1")
+        if not 0 <= self.depth <= 30 or self.bins < 2:
+            raise ValueError("boosting takes a depth between 0 and 30, and at least two bins")
 
     def fit(
         self, rows: DataFrame, label: str, features: Sequence[str], key: Sequence[str] | None = None
@@ -148,73 +155,103 @@ class BoostedRegression:
 
         A unique ``key`` spares counting the copies of each row.
         """
-        examples = cached = labelled_vectors(rows, label, features, key).persist()
+        examples = labelled_arrays(rows, label, features, key)
+        measures = F.count("*"), F.avg("label"), F.min("label"), F.max("label")
+        count, base, least, most = examples.agg(*measures).first()
+        if not count:
+            raise NoTrainingRows(f"no row has a finite {label}")
+        checkpoint_root(rows.sparkSession)
+        seeds = binning.tree_seeds(rows.sparkSession, self.seed, self.rounds)
+        bins_by_round = self._bins_by_round(examples, count, len(features), seeds)
+        fine = Bins.union(bins_by_round)
+        residuals = binning.binned_blocks(examples.withColumn("label", F.col("label") - base), count, fine)
+        model, newest, held = BoostedTrees(list(features), count, base, []), (), [binning.cached(residuals)]
+        # No residual is ever further from 0 than this.
+        reach = max(most - base, base - least)
         try:
-            count, base = examples.agg(F.count("*"), F.avg("label")).first()
-            if not count:
-                raise NoTrainingRows(f"no row has a finite {label}")
-            model, residuals = BoostedTrees(list(features), count, base, []), _less(examples, F.lit(base))
-            for number in range(self.rounds):
-                if number and number % _TREES_PER_CHAIN == 0:
-                    residuals = _less(examples, model.prediction(vector_to_array(F.col(VECTOR))))
-                stale, cached = cached, residuals.persist()
-                tree, residuals = self._next_tree(cached, model, number)
-                model.trees.append(tree)
-                stale.unpersist()
+            for number, (seed, bins) in enumerate(zip(seeds, bins_by_round)):
+                if len(newest) == _TREES_PER_UPDATE:
+                    residuals, newest = residuals.map(partial(_less, newest)), ()
+                    held.append(binning.cached(residuals))
+                    if number % _TREES_PER_CHECKPOINT == 0:
+                        residuals.checkpoint()
+                growth = Growth(bins, label_unit(reach, count, binning.BLOCK_ROWS))
+                draw = partial(_sample, seed, self.row_sample, newest, bins.locate(fine.edges), growth.unit)
+                held.append(binning.cached(residuals.map(draw)))
+                self._grow(growth, held[-1])
+                held.pop().unpersist()
+                if len(held) > 1:
+                    held.pop(0).unpersist()
+                model.trees.append(self._listed(growth, model.features))
+                newest += (self._steps(growth, fine),)
+                reach += np.abs(newest[-1].value).max()
             return model
         finally:
-            cached.unpersist()
-
-    def _next_tree(self, residuals: DataFrame, model: BoostedTrees, number: int) -> tuple[Tree, DataFrame]:
-        """A tree for a fresh sample of the residuals, and the residuals that it leaves."""
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"{self.seed}/{number}"), ROW_KEY), 11)
-        is_sampled = draw < int(self.row_sample * 2**53)
-        may_be_empty = (1 - self.row_sample) ** model.train_rows > 0
-        if may_be_empty and residuals.where(is_sampled).isEmpty():
-            return {1: self._leaf(0, 0.0)}, _less(residuals, F.lit(0.0))
-        grown = DecisionTreeRegressor(
-            featuresCol=VECTOR,
-            predictionCol="",
-            leafCol="leaf",
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            minInfoGain=self.min_loss_reduction / model.train_rows,
-            seed=self.seed + number,
-        ).fit(residuals.where(is_sampled))
-        routed = grown.transform(residuals)
-        leaf_rows = dict(routed.where(is_sampled).groupBy("leaf").count().collect())
-        tree, steps = self._pruned(grown.toDebugString, leaf_rows, model.features)
-        step = F.get(F.from_json(F.lit(json.dumps(steps)), "array<double>"), F.col("leaf").cast("int"))
-        return tree, _less(routed, step)
-
-    def _pruned(
-        self, listing: str, leaf_rows: Mapping[float, int], features: Sequence[str]
-    ) -> tuple[Tree, list[float]]:
-        """Spark's tree without the splits that save too little, and what each of its own leaves adds."""
-        entries, sizes = _LISTED_NODE.finditer(listing), (rows for _, rows in sorted(leaf_rows.items()))
-
-        def subtree(at: int) -> tuple[Tree, list[float]]:
-            feature, threshold, mean = next(entries).groups()
-            if mean:
-                leaf = self._leaf(next(sizes), float(mean))
-                return {at: leaf}, [leaf.leaf_value]
-            (lower, lower_steps), (upper, upper_steps) = subtree(2 * at), subtree(2 * at + 1)
-            left, right = lower[2 * at], upper[2 * at + 1]
-            rows, gap = left.sample_rows + right.sample_rows, right.mean_residual - left.mean_residual
-            mean = left.mean_residual + gap * right.sample_rows / rows
-            saved = gap**2 * left.sample_rows * right.sample_rows / rows
-            if saved < self.min_loss_reduction:
-                leaf = self._leaf(rows, mean)
-                return {at: leaf}, [leaf.leaf_value] * (len(lower_steps) + len(upper_steps))
-            split = Node(features[int(feature)], float(threshold), rows, mean, saved, None)
-            return {at: split, **lower, **upper}, lower_steps + upper_steps
-
-        return subtree(1)
-
-    def _leaf(self, rows: int, mean: float) -> Node:
-        return Node(None, None, rows, mean, None, self.learning_rate * mean)
-
-
-def _less(rows: DataFrame, amount: Column) -> DataFrame:
-    return rows.select(ROW_KEY, (F.col("label") - amount).alias("label"), VECTOR)
+            for blocks in held:
+                blocks.unpersist()
+
+    def _bins_by_round(self, examples: DataFrame, count: int, width: int, seeds: list[int]) -> list[Bins]:
+        """Every round has the quantiles of its own sample, so together the trees cut finer than one can."""
+        share = max(self.row_sample, _MIN_EDGE_SHARE)
+        columns, keys = binning.edge_sample(examples, binning.EDGE_ROWS / share / count, width, self.seed)
+        return [Bins.of_quantiles(columns[:, _is_sampled(keys, seed, share)], self.bins) for seed in seeds]
+
+    def _grow(self, growth: Growth, sample: RDD) -> None:
+        nodes, histograms = growth.roots, _level_histograms(sample, growth, growth.roots, 0)
+        growth.weigh_roots(histograms)
+        for depth in range(1, self.depth + 1):
+            children = growth.split(nodes, histograms, self.min_leaf_rows, self.min_loss_reduction)
+            if depth == self.depth or not len(children):
+                break
+            # Only the smaller child is counted. The other one is what that leaves of their parent.
+            smaller = np.arange(0, len(children), 2) + growth.sums[0, children].reshape(-1, 2).argmin(axis=1)
+            counted = _level_histograms(sample, growth, children[smaller], depth)
+            histograms = (histograms[:, growth.child[nodes] != nodes] - counted).repeat(2, axis=1)
+            histograms[:, smaller], nodes = counted, children
+
+    def _listed(self, growth: Growth, features: Sequence[str]) -> Tree:
+        tree, ids, means = {}, {0: 1}, growth.routes(self.depth).value.tolist()
+        for place, (child, test, mean) in enumerate(zip(growth.child.tolist(), growth.test, means)):
+            at, rows = ids[place], int(growth.sums[0, place])
+            if child == place:
+                tree[at] = Node(None, None, rows, mean, None, self.learning_rate * mean)
+            else:
+                name, threshold = features[growth.bins.feature[test]], float(growth.bins.threshold[test])
+                tree[at] = Node(name, threshold, rows, mean, float(growth.saved[place]), None)
+                ids[child], ids[child + 1] = 2 * at, 2 * at + 1
+        return tree
+
+    def _steps(self, growth: Growth, fine: Bins) -> Nodes:
+        """What a tree adds to the prediction, for rows in the ``fine`` bins."""
+        routes, cuts = growth.routes(self.depth), np.concatenate(fine.locate(growth.bins.edges))
+        return replace(routes, value=self.learning_rate * routes.value, threshold=cuts)
+
+
+def _is_sampled(keys: np.ndarray, seed: int, share: float) -> np.ndarray:
+    return binning.draws(keys, seed, 53) < int(share * 2**53)
+
+
+def _less(trees: Sequence[Nodes], block: Block) -> Block:
+    located, residuals, *others = block
+    for tree in trees:
+        residuals = residuals - next(tree.leaf_values(located))
+    return located, residuals, *others
+
+
+def _sample(
+    seed: int, share: float, newest: Sequence[Nodes], coarser: Sequence[np.ndarray], unit: float, block: Block
+) -> Block:
+    """The rows of one round in its own bins, with their current residuals in whole units."""
+    located, residuals = _less(newest, where(_is_sampled(block[2], seed, share), *block[:2]))
+    return np.stack([table.take(own) for table, own in zip(coarser, located)]), np.rint(residuals / unit)
+
+
+def _level_histograms(sample: RDD, growth: Growth, nodes: np.ndarray, depth: int) -> np.ndarray:
+    routes, slots, widths = growth.routes(depth), growth.slots(nodes), growth.bins.widths
+
+    def measure(block: Block) -> np.ndarray:
+        located, residuals = block
+        own = slots.take(routes.leaves(located, 0))
+        return histogram(widths, len(nodes), *where(own >= 0, located, own, residuals))
+
+    return summed_over(sample, measure)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.ml import binning
+from millrace.ml.boosting import BoostedRegression
 from millrace.ml.saved import load_model
 from millrace.ml.trees import RandomForest
 from millrace.operators.copies import ROW_KEY, arrange
@@ -82,3 +83,17 @@ def test_every_forest_node_takes_the_best_split_of_its_bootstrap_sample(spark, r
         repeats = poisson.searchsorted((binning.draws(table[ROW_KEY].to_numpy(), seed, 16) + 0.5) / 2**16)
         assert (repeats.mean(), repeats.var()) == pytest.approx((1, 1), abs=0.08)
         check(root, repeats, 0)
+
+
+def test_a_boosted_tree_takes_one_job_a_level(spark, rows):
+    def jobs(rounds):
+        return count_jobs(spark, lambda: BoostedRegression(rounds, depth=3).fit(rows, "y", FEATURES))
+
+    assert jobs(7) <= jobs(1) + 6 * 3 + 2
+
+
+def test_each_round_samples_by_the_hash_of_the_row_key(rows):
+    model = BoostedRegression(3, depth=1, seed=7).fit(rows, "y", FEATURES)
+    for number, tree in enumerate(model.trees):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"7/{number}"), ROW_KEY), 11)
+        assert tree[1].sample_rows == rows.where(draw < int(0.6 * 2**53)).count()
