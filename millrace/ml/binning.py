@@ -39,9 +39,9 @@ class Bins:
         self.threshold = np.concatenate(edges)
 
     @classmethod
-    def of_quantiles(cls, columns: np.ndarray, count: int) -> "Bins":
-        """At most ``count`` bins of about equal size for each feature."""
-        return cls([np.append(_thresholds(values, count), np.inf) for values in columns])
+    def of_quantiles(cls, columns: np.ndarray, count: int, shift: float = 0.0) -> "Bins":
+        """At most ``count`` bins of about equal size for each feature, moved by ``shift`` of a bin."""
+        return cls([np.append(_thresholds(values, count, shift), np.inf) for values in columns])
 
     @classmethod
     def union(cls, several: Sequence["Bins"]) -> "Bins":
@@ -117,13 +117,13 @@ def draws(keys: np.ndarray, seed: int, bits: int) -> np.ndarray:
     return ((state ^ state >> 32) >> (64 - bits)).view(np.int64)
 
 
-def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
+def _thresholds(values: np.ndarray, bins: int, shift: float) -> np.ndarray:
     """Midpoints between distinct values. Quantiles that fall on one value move on to the next ones."""
     distinct, counts = np.unique(values, return_counts=True)
     midpoints = distinct[:-1] / 2 + distinct[1:] / 2
     if len(distinct) > bins:
         steps, centers = np.arange(1, bins), (counts.cumsum() - counts / 2)[1:]
-        nearest = centers.searchsorted(steps * len(values) / bins, side="right")
+        nearest = centers.searchsorted((steps + shift) * len(values) / bins, side="right")
         chosen = np.maximum.accumulate(nearest - steps) + steps
         midpoints = midpoints[chosen[chosen < len(midpoints)]]
     return np.unique(midpoints)

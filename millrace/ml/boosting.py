@@ -37,8 +37,8 @@ TREE_TABLE = (
 _TREES_PER_UPDATE = 5
 # A checkpoint keeps the lineage of those updates short.
 _TREES_PER_CHECKPOINT = 50
-# However small the row sample, so much of the rows drawn for the bin edges serves each round.
-_MIN_EDGE_SHARE = 0.1
+# Each round places its bin edges by about this share of one pool of rows, so that rounds rarely share them.
+_EDGE_SHARE = 0.1
 
 
 class Node(NamedTuple):
@@ -192,9 +192,15 @@ class BoostedRegression:
 
     def _bins_by_round(self, examples: DataFrame, count: int, width: int, seeds: list[int]) -> list[Bins]:
         """Every round has the quantiles of its own sample, so together the trees cut finer than one can."""
-        share = max(self.row_sample, _MIN_EDGE_SHARE)
-        columns, keys = binning.edge_sample(examples, binning.EDGE_ROWS / share / count, width, self.seed)
-        return [Bins.of_quantiles(columns[:, _is_sampled(keys, seed, share)], self.bins) for seed in seeds]
+        pool_rows = binning.EDGE_ROWS / _EDGE_SHARE
+        columns, keys = binning.edge_sample(examples, pool_rows / count, width, self.seed)
+        share = min(max(self.row_sample, _EDGE_SHARE), binning.EDGE_ROWS / max(len(keys), 1))
+        # Estimated quantiles are staggered, or no round would ever cut inside the outermost ones.
+        spread = float(count * self.row_sample > binning.EDGE_ROWS)
+        return [
+            Bins.of_quantiles(columns[:, _is_sampled(keys, seed, share)], self.bins, spread * seed / 2**63)
+            for seed in seeds
+        ]
 
     def _grow(self, growth: Growth, sample: RDD) -> None:
         nodes, histograms = growth.roots, _level_histograms(sample, growth, growth.roots, 0)

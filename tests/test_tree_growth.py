@@ -97,3 +97,22 @@ def test_each_round_samples_by_the_hash_of_the_row_key(rows):
     for number, tree in enumerate(model.trees):
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"7/{number}"), ROW_KEY), 11)
         assert tree[1].sample_rows == rows.where(draw < int(0.6 * 2**53)).count()
+
+
+def test_late_rounds_see_true_residuals_without_reading_the_table_again(spark, rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = rows.mapInArrow(counted, rows.schema)
+    BoostedRegression(1, depth=1).fit(watched, "y", FEATURES)
+    for_one_round = reads.value
+    model = BoostedRegression(57, depth=1, row_sample=1).fit(watched, "y", FEATURES)
+    assert reads.value == 2 * for_one_round
+    root, lower = model.trees[-1][1], model.trees[-1][2]
+    staged = model.staged_predict(rows.where(F.col(root.feature_name) <= root.threshold))
+    expected = staged.where("round_no = 56").selectExpr("count(*)", "avg(y - prediction)").first()
+    assert (lower.sample_rows, lower.mean_residual) == pytest.approx(expected, abs=1e-9)
