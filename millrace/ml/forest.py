@@ -3,6 +3,9 @@
 Large nodes are split from histograms, with one pass over the rows for a level of all trees. The rows of
 the other nodes are shuffled once, by node, and a task grows each of them to full depth. So the driver
 never sees the histograms of the many deep nodes, only some 14 bytes for each finished one.
+
+A larger table has more levels of large nodes. To keep their passes cheap, each counts only the smaller
+side of a split, and picks its rows from bitsets instead of walking every row down from the root.
 """
 
 import json
@@ -34,6 +37,7 @@ _MAX_REPEATS, _DRAW_BITS = 8, 16
 _REPEAT_BOUNDS = np.cumsum([2**_DRAW_BITS / math.e / math.factorial(times) for times in range(_MAX_REPEATS)])
 
 _NODES_AT_ONCE = 512
+_MAX_BITSETS = 256
 _NODES_PER_SAVED_ROW = 65_536
 _NODE_FIELDS = "child", "test", "value"
 
@@ -153,9 +157,14 @@ class RandomForest:
                 break
             is_large = top.sums[0, children] > self.task_rows
             unfinished |= dict.fromkeys(children[~is_large].tolist(), depth)
-            if not len(nodes := children[is_large]):
+            if not is_large.any():
                 break
-            histograms = _level_histograms(blocks, top, seeds, nodes, depth)
+            of_parents = histograms[:, top.child[nodes] != nodes].repeat(2, axis=1)[:, is_large]
+            pairs, nodes = children.reshape(-1, 2), children[is_large]
+            smaller = (pairs[:, 0] + top.sums[0, pairs].argmin(axis=1)).repeat(2)[is_large]
+            counted, places = np.unique(smaller, return_inverse=True)
+            of_smaller = _level_histograms(blocks, top, seeds, counted, depth)[:, places]
+            histograms = np.where((nodes == smaller)[:, None], of_smaller, of_parents - of_smaller)
         return unfinished
 
     def _subtrees(
@@ -166,11 +175,11 @@ class RandomForest:
             return {}
         # Dealing the nodes out by falling size gives the partitions similar loads.
         nodes = np.array(sorted(unfinished, key=lambda node: -top.sums[0, node]))
-        routes, slots = top.routes(max(unfinished.values())), top.slots(nodes)
+        sampler = _Sampler(top, seeds, nodes, max(unfinished.values()))
         bins, unit, levels = top.bins, top.unit, [self.depth - unfinished[node] for node in nodes]
 
         def deal(block: Block) -> Iterator[tuple[int, tuple[bytes, int]]]:
-            for located, own, labels, repeats in _samples(block, routes, slots, seeds):
+            for located, own, labels, repeats in sampler.samples(block):
                 order = own.astype(np.min_scalar_type(len(levels))).argsort(kind="stable")
                 for rows in np.split(order, np.flatnonzero(np.diff(own.take(order))) + 1):
                     piece = pickle.dumps([array.take(rows, axis=-1) for array in (located, labels, repeats)])
@@ -187,25 +196,69 @@ class RandomForest:
         return dict(blocks.flatMap(deal).groupByKey(tasks, int).map(finish).collect())
 
 
-def _samples(block: Block, routes: Nodes, slots: np.ndarray, seeds: list[int]) -> Iterator[Block]:
-    """Tree by tree, the bins, slots, labels and repeats of the sampled rows whose node has a slot."""
-    repeats_by_draw = _REPEAT_BOUNDS.searchsorted(np.arange(2**_DRAW_BITS) + 0.5).astype(np.uint8)
-    for root, seed in zip(routes.roots, seeds):
-        repeats = repeats_by_draw.take(binning.draws(block[2], seed, _DRAW_BITS))
-        located, labels, repeats = where(repeats > 0, *block[:2], repeats)
-        own = slots.take(routes.leaves(located, root))
-        if (is_wanted := own >= 0).any():
-            yield where(is_wanted, located, own, labels, repeats)
+class _Sampler:
+    """Finds the bootstrap samples of some leaves of the growing trees, none of them below ``depth``."""
+
+    def __init__(self, top: Growth, seeds: list[int], nodes: np.ndarray, depth: int):
+        self.routes, self.slots, self.seeds = top.routes(depth), top.slots(nodes), seeds
+        self.is_on_way = np.isin(np.arange(len(top.child)), _ancestry(top, nodes, depth))
+        self.repeats = _REPEAT_BOUNDS.searchsorted(np.arange(2**_DRAW_BITS) + 0.5).astype(np.uint8)
+
+    def samples(self, block: Block) -> Iterator[Block]:
+        """Tree by tree, the bins, slots, labels and repeats of the sampled rows in those leaves."""
+        all_located, labels, keys = block
+        cells = zip(self.routes.feature, self.routes.threshold)
+        low_rows = np.stack([np.packbits(all_located[feature] <= number) for feature, number in cells])
+        for root, seed in zip(self.routes.roots, self.seeds):
+            if not self.is_on_way[root]:
+                continue
+            rows, at, depth = self._narrowed(low_rows, root)
+            repeats = self.repeats.take(binning.draws(keys.take(rows), seed, _DRAW_BITS))
+            rows, at, repeats = where(repeats > 0, rows, at, repeats)
+            located = all_located.take(rows, axis=1)
+            for _ in range(depth, self.routes.depth):
+                at = self.routes.descend(located, at)
+            own = self.slots.take(at)
+            if (is_wanted := own >= 0).any():
+                yield where(is_wanted, located, own, labels.take(rows), repeats)
+
+    def _narrowed(self, low_rows: np.ndarray, root: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The rows that are on the way to a wanted leaf, their nodes, and the depth they were followed to.
+
+        ``low_rows`` has a bitset for each test. Where a level is too wide, walking the rows is cheaper.
+        """
+        # Every row passes the last test, whose bin has no upper edge.
+        nodes, inside, depth = np.array([root]), low_rows[-1:], 0
+        while depth < self.routes.depth and len(nodes) <= _MAX_BITSETS:
+            lower, low = self.routes.child[nodes], inside & low_rows[self.routes.test[nodes]]
+            goes_low = self.is_on_way[lower]
+            goes_high = (lower != nodes) & self.is_on_way.take(lower + 1, mode="clip")
+            nodes = np.concatenate([lower[goes_low], lower[goes_high] + 1])
+            inside, depth = np.concatenate([low[goes_low], inside[goes_high] ^ low[goes_high]]), depth + 1
+        filled = np.flatnonzero(inside != 0)
+        bits = np.flatnonzero(np.unpackbits(inside.take(filled)).view(bool))
+        (line, byte), places = np.divmod(filled, inside.shape[1]), bits >> 3
+        return (byte << 3).take(places) | bits & 7, nodes.take(line).take(places), depth
+
+
+def _ancestry(top: Growth, nodes: np.ndarray, depth: int) -> np.ndarray:
+    """A line for ``nodes`` and for each of the ``depth`` generations above. A root is its own parent."""
+    parent, lines = np.arange(len(top.child)), [nodes]
+    inner = np.flatnonzero(top.child != parent)
+    parent[top.child[inner]] = parent[top.child[inner] + 1] = inner
+    for _ in range(depth):
+        lines.append(parent[lines[-1]])
+    return np.stack(lines)
 
 
 def _level_histograms(
     blocks: RDD, top: Growth, seeds: list[int], nodes: np.ndarray, depth: int
 ) -> np.ndarray:
-    routes, slots, widths = top.routes(depth), top.slots(nodes), top.bins.widths
+    sampler, widths = _Sampler(top, seeds, nodes, depth), top.bins.widths
 
     def measure(block: Block) -> np.ndarray:
         sums = np.zeros((2, len(nodes), sum(widths)), np.int64)
-        for located, own, labels, repeats in _samples(block, routes, slots, seeds):
+        for located, own, labels, repeats in sampler.samples(block):
             first, end, weights = own.min(), own.max() + 1, repeats.astype(float)
             amounts = labels * weights
             sums[:, first:end] += histogram(widths, end - first, located, own - first, amounts, weights)

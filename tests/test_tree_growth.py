@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.ml import binning
+from millrace.ml import binning, forest
 from millrace.ml.boosting import BoostedRegression
 from millrace.ml.saved import load_model
 from millrace.ml.trees import RandomForest
@@ -59,6 +59,31 @@ def test_deep_levels_of_the_fare_forest_take_no_further_passes(spark, rows, tmp_
     assert jobs(16) <= jobs(3) + 2
 
 
+def test_a_forest_pass_below_the_roots_counts_at_most_half_of_the_rows(rows, monkeypatch):
+    counted, summed_over = [], forest.summed_over
+
+    def watched(blocks, measure):
+        sums = summed_over(blocks, measure)
+        counted.append(sums[0].sum())
+        return sums
+
+    monkeypatch.setattr(forest, "summed_over", watched)
+    RandomForest(trees=3, depth=6, task_rows=100).fit(rows, "y", FEATURES)
+    assert len(counted) == 6
+    assert max(counted[1:]) <= counted[0] / 2
+
+
+def test_levels_of_many_large_nodes_grow_the_same_forest(rows):
+    smooth = rows.withColumn("y", F.expr("a + b + c"))
+    in_passes, in_tasks = (
+        RandomForest(trees=2, depth=13, task_rows=task_rows).fit(smooth, "y", FEATURES)
+        for task_rows in (3, 10_000)
+    )
+    assert in_passes.ensemble.sizes_by_depth()[10][0] > 600
+    assert in_passes.ensemble.sizes_by_depth() == in_tasks.ensemble.sizes_by_depth()
+    assert_same_rows(in_passes.predict(rows), in_tasks.predict(rows))
+
+
 def test_every_forest_node_takes_the_best_split_of_its_bootstrap_sample(spark, rows):
     learner = RandomForest(trees=2, depth=7, task_rows=500)
     nodes, table = learner.fit(rows.drop(ROW_KEY), "y", FEATURES, ["id"]).nodes(spark), rows.toPandas()
