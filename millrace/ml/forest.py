@@ -173,27 +173,34 @@ class RandomForest:
         """Bring the sampled rows of each unfinished node together, and grow it there."""
         if not unfinished:
             return {}
-        # Dealing the nodes out by falling size gives the partitions similar loads.
-        nodes = np.array(sorted(unfinished, key=lambda node: -top.sums[0, node]))
-        sampler = _Sampler(top, seeds, nodes, max(unfinished.values()))
+        # Each task gets a run of neighboring nodes, so that a block sends it one piece for a whole tree.
+        # With a piece for each node, their number would grow with the square of the rows.
+        deepest = max(unfinished.values())
+        ancestry = _ancestry(top, np.array(list(unfinished)), deepest)
+        nodes = ancestry[0, np.lexsort(ancestry)]
+        cores, sizes = blocks.context.defaultParallelism, top.sums[0, nodes]
+        tasks = min(len(nodes), cores * -(-int(sizes.sum()) // (cores * 8 * self.task_rows)))
+        task_of_slot = (sizes.cumsum() - sizes) * tasks // sizes.sum()
+        sampler, slot_type = _Sampler(top, seeds, nodes, deepest), np.min_scalar_type(len(nodes))
         bins, unit, levels = top.bins, top.unit, [self.depth - unfinished[node] for node in nodes]
 
         def deal(block: Block) -> Iterator[tuple[int, tuple[bytes, int]]]:
             for located, own, labels, repeats in sampler.samples(block):
-                order = own.astype(np.min_scalar_type(len(levels))).argsort(kind="stable")
-                for rows in np.split(order, np.flatnonzero(np.diff(own.take(order))) + 1):
-                    piece = pickle.dumps([array.take(rows, axis=-1) for array in (located, labels, repeats)])
+                sample = located, own.astype(slot_type), labels, repeats
+                order = sample[1].argsort(kind="stable")
+                for task, rows in _runs(task_of_slot.take(own), order):
+                    piece = pickle.dumps([array.take(rows, axis=-1) for array in sample])
                     # Bins use few of their bits, which the shuffle's own codec does not exploit.
-                    yield int(own[rows[0]]), (pa.compress(piece, "zstd", asbytes=True), len(piece))
+                    yield task, (pa.compress(piece, "zstd", asbytes=True), len(piece))
 
-        def finish(group: tuple[int, Iterable[tuple[bytes, int]]]) -> tuple[int, Subtree]:
-            slot, pieces = group
-            block = binning.joined([pickle.loads(pa.decompress(*piece, "zstd")) for piece in pieces])
-            return int(nodes[slot]), _subtree(Growth(bins, unit), block, levels[slot])
+        def finish(pieces: Iterable[tuple[bytes, int]]) -> Iterator[tuple[int, Subtree]]:
+            unpacked = (pickle.loads(pa.decompress(*piece, "zstd")) for piece in pieces)
+            located, own, labels, repeats = binning.joined(list(unpacked))
+            for slot, rows in _runs(own, own.argsort(kind="stable")):
+                block = tuple(array.take(rows, axis=-1) for array in (located, labels, repeats))
+                yield int(nodes[slot]), _subtree(Growth(bins, unit), block, levels[slot])
 
-        cores, rows = blocks.context.defaultParallelism, int(top.sums[0, nodes].sum())
-        tasks = min(len(nodes), cores * -(-rows // (cores * 8 * self.task_rows)))
-        return dict(blocks.flatMap(deal).groupByKey(tasks, int).map(finish).collect())
+        return dict(blocks.flatMap(deal).groupByKey(tasks, int).values().flatMap(finish).collect())
 
 
 class _Sampler:
@@ -251,6 +258,12 @@ def _ancestry(top: Growth, nodes: np.ndarray, depth: int) -> np.ndarray:
     return np.stack(lines)
 
 
+def _runs(groups: np.ndarray, order: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with its rows, given an ``order`` of the rows that keeps every group together."""
+    for rows in np.split(order, np.flatnonzero(np.diff(groups.take(order))) + 1):
+        yield int(groups[rows[0]]), rows
+
+
 def _level_histograms(
     blocks: RDD, top: Growth, seeds: list[int], nodes: np.ndarray, depth: int
 ) -> np.ndarray:

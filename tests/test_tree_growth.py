@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from millrace.ml import binning, forest
@@ -84,6 +85,20 @@ def test_levels_of_many_large_nodes_grow_the_same_forest(rows):
     assert_same_rows(in_passes.predict(rows), in_tasks.predict(rows))
 
 
+def test_a_forest_shuffles_a_piece_for_each_task_rather_than_each_node(rows, monkeypatch):
+    shuffles, group_by_key = [], RDD.groupByKey
+
+    def watched(pieces, tasks, *rest):
+        shuffles.append((pieces.count(), tasks))
+        return group_by_key(pieces, tasks, *rest)
+
+    monkeypatch.setattr(RDD, "groupByKey", watched)
+    learner = RandomForest(trees=3, depth=9, task_rows=150)
+    learner.fit(rows.coalesce(1), "y", FEATURES)
+    ((pieces, tasks),) = shuffles
+    assert pieces < tasks + learner.trees
+
+
 def test_every_forest_node_takes_the_best_split_of_its_bootstrap_sample(spark, rows):
     learner = RandomForest(trees=2, depth=7, task_rows=500)
     nodes, table = learner.fit(rows.drop(ROW_KEY), "y", FEATURES, ["id"]).nodes(spark), rows.toPandas()
